@@ -1,0 +1,28 @@
+"""Stock-ledger reports over the tables in a folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight.operators import ledger
+from tillsight.sources import load
+
+
+def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed running balance of every movement."""
+    return ledger.stock_ledger(load(spark, root, "stock_movements"))
+
+
+def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows and product quantities that disagree with the recomputed ledger."""
+    return ledger.ledger_audit(load(spark, root, "stock_movements"), load(spark, root, "products"))
+
+
+def recomputed_low_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Active products low on stock by the recomputed ledger."""
+    return ledger.recomputed_low_stock(load(spark, root, "stock_movements"), load(spark, root, "products"))
+
+
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Intervals with recomputed stock at or below zero."""
+    return ledger.stockout_periods(load(spark, root, "stock_movements"))
