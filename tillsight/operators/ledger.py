@@ -120,8 +120,7 @@ def stockout_periods(movements: DataFrame) -> DataFrame:
     m = unique_movements(movements.select("id", "product_id", "quantity", "created_at")) \
         .withColumn("_one", F.lit(1))
     keys, order, bucket = ["product_id"], ["created_at", "id"], hour_bucket("created_at")
-    led = running(m, keys, order, "quantity", "bal", bucket)
-    led = running(led, keys, order, "_one", "_nth", bucket)
+    led = running(m, keys, order, ["quantity", "_one"], ["bal", "_nth"], bucket)
     before = F.col("bal") - F.col("quantity")
     low = F.col("bal") <= 0
     led = led.withColumn("_start", (low & ((F.col("_nth") == 1) | (before > 0))).cast("int")) \

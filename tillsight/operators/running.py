@@ -4,8 +4,9 @@ A plain ``sum().over(Window.partitionBy(key).orderBy(t))`` sends every row of a
 task. Here each key's ordered rows are cut into contiguous buckets (a column that never
 decreases along the order, such as the hour of the event time): the running aggregate is taken
 inside each (key, bucket) window, the buckets' totals are aggregated per key over earlier
-buckets (one small row per bucket), and the two are combined. Sum and max are associative, so
-the result equals the single-window one while no task holds more than one bucket of one key.
+buckets (one small row per bucket), and the two are combined. Sum, max and min are
+associative, so the result equals the single-window one while no task holds more than one
+bucket of one key.
 """
 
 from __future__ import annotations
@@ -17,33 +18,41 @@ _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def hour_bucket(ts_col: str) -> Column:
-    """Default bucket: the hour of an event-time column (seconds since the epoch / 3600)."""
+    """Default bucket: the hour of an event-time column."""
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(3_600_000_000))
 
 
-def running(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-            bucket: Column, how: str = "sum", inclusive: bool = True) -> DataFrame:
+def running(df: DataFrame, keys: list[str], order: list[str], value: str | list[str],
+            out: str | list[str], bucket: Column, how: str = "sum", inclusive: bool = True) -> DataFrame:
     """Add ``out`` = aggregate of ``value`` over the key's rows up to this one in ``order``.
 
+    ``value`` and ``out`` may be lists to compute several running aggregates in one pass.
     ``bucket`` must not decrease along ``order`` within a key. With ``inclusive`` false the
-    current row is left out (rows strictly before it). Null values are ignored, as in SQL.
+    current row is left out (rows strictly before it). Nulls are ignored; a row with nothing
+    before it gets null.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     agg = _AGGS[how]
     b = "_bucket"
     d = df.withColumn(b, bucket)
     frame_end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    inside = d.withColumn("_in", agg(value).over(w_in))
-    totals = d.groupBy(*keys, b).agg(agg(value).alias("_bt"))
+    inside = d.select("*", *[agg(v).over(w_in).alias(f"_in{i}") for i, v in enumerate(values)])
+    totals = d.groupBy(*keys, b).agg(*[agg(v).alias(f"_bt{i}") for i, v in enumerate(values)])
     w_prev = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     renamed = [f"_k{i}" for i in range(len(keys))]
     offsets = totals.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(b).alias("_ob"),
-                            agg("_bt").over(w_prev).alias("_off"))
+                            *[agg(f"_bt{i}").over(w_prev).alias(f"_off{i}") for i in range(len(values))])
     cond = [inside[k].eqNullSafe(offsets[r]) for k, r in zip(keys, renamed)] + [inside[b] == offsets["_ob"]]
     joined = inside.join(offsets, cond).drop(*renamed, "_ob")
-    if how == "sum":
-        combined = F.when(F.col("_in").isNull() & F.col("_off").isNull(), F.lit(None)) \
-            .otherwise(F.coalesce("_in", F.lit(0)) + F.coalesce("_off", F.lit(0)))
-    else:
-        combined = (F.greatest if how == "max" else F.least)("_in", "_off")
-    return joined.withColumn(out, combined).drop(b, "_in", "_off")
+    exprs = []
+    for i, o in enumerate(outs):
+        a, c = F.col(f"_in{i}"), F.col(f"_off{i}")
+        if how == "sum":
+            exprs.append(F.when(a.isNull() & c.isNull(), F.lit(None))
+                         .otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(c, F.lit(0))).alias(o))
+        else:
+            exprs.append((F.greatest if how == "max" else F.least)(a, c).alias(o))
+    tmp = [f"_in{i}" for i in range(len(values))] + [f"_off{i}" for i in range(len(values))]
+    return joined.select("*", *exprs).drop(b, *tmp)

@@ -111,8 +111,8 @@ def session_capacity_breaches(sessions: DataFrame, staff: DataFrame) -> DataFram
                     "user_id", F.lit(0).alias("st"), F.lit(1).alias("en"))
     ev = starts.unionByName(ends)
     order = ["t", "kind", "id"]
-    ev = running(ev, ["role"], order, "st", "starts_before", hour_bucket("t"), inclusive=False)
-    ev = running(ev, ["role"], order, "en", "ends_before", hour_bucket("t"), inclusive=False)
+    ev = running(ev, ["role"], order, ["st", "en"], ["starts_before", "ends_before"], hour_bucket("t"),
+                 inclusive=False)
     out = ev.filter(F.col("kind") == 1).select(
         F.col("id").alias("session_id"), "user_id", "role", F.col("t").alias("login_at"),
         (F.coalesce("starts_before", F.lit(0)) - F.coalesce("ends_before", F.lit(0)))
