@@ -1,0 +1,257 @@
+"""Batch jobs: read the shop tables of a folder, apply a batch of requests or a housekeeping
+rule, write the resulting tables below an output folder, and return a summary.
+
+Every job is rerunnable: outputs are keyed by the batch (or the instant) and written with
+dynamic partition overwrite, new ids are derived from the input, so a rerun after a stop
+replaces what the stopped run wrote instead of adding to it. Intermediate results are
+checkpointed to the shared folder named by ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillsight.functions.params import instant, ts
+from tillsight.functions.text import html_escape, kes
+from tillsight.operators import carts as C
+from tillsight.operators import ledger, products as P, sales_reports as sr, stock as S
+from tillsight.operators.quality import broken_rules
+from tillsight.plans.defaults import AS_OF, SINCE
+from tillsight.session import run_dir
+from tillsight.sources import load
+from tillsight.sources.schemas import SCHEMAS, SHOP_TABLES, TIME_COLUMNS
+from tillsight.sources.sinks import read_if_present, table_dir, with_day, write_partitions, write_whole
+from tillsight.sources.tables import table_path
+
+
+def _key(value) -> str:
+    """A folder-safe key for an instant or batch name."""
+    if not isinstance(value, str) or re.match(r"^\d{4}-\d{2}-\d{2}", value):
+        return instant(value).strftime("%Y%m%dT%H%M%SZ")
+    return re.sub(r"[^A-Za-z0-9_.-]", "_", value)
+
+
+# ---------------------------------------------------------------- ingest
+
+def check_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Fail when the file's columns or types differ from the declared schema."""
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    if found != declared:
+        diff = sorted(set(found.items()) ^ set(declared.items()), key=str)
+        raise ValueError(f"{name}: schema differs from the declared one: {diff}")
+
+
+def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Load the nine shop extracts, drop whole-row repeats, quarantine rule breakers, write
+    clean tables partitioned by the UTC date of their main time column."""
+    parts = []
+    for name in SHOP_TABLES:
+        path = table_path(root, name)
+        check_schema(spark, path, name)
+        raw = load(spark, root, name)
+        rows = raw.distinct().withColumn("_rules", broken_rules(raw, name)).checkpoint(eager=True)
+        clean, part = with_day(rows.filter(F.size("_rules") == 0).drop("_rules"), TIME_COLUMNS[name])
+        write_partitions(clean, table_dir(out_dir, name), part)
+        bad, part_q = with_day(rows.filter(F.size("_rules") > 0).withColumnRenamed("_rules", "broken_rules"),
+                               TIME_COLUMNS[name])
+        write_partitions(bad, table_dir(out_dir, f"quarantine/{name}"), part_q)
+        n = raw.agg(F.count("*")).scalar()
+        d = rows.agg(F.count("*")).scalar()
+        q = rows.agg(F.count_if(F.size("_rules") > 0)).scalar()
+        parts.append(spark.range(1).select(
+            F.lit(name).alias("table_name"), n.alias("rows_read"), (n - d).alias("rows_repeated"),
+            q.alias("rows_quarantined"), (d - q).alias("rows_written")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- carts
+
+def post_cart_batch(spark: SparkSession, root: str, out_dir: str, batch: str = "carts") -> DataFrame:
+    """Post a batch of carts: allocate stock first come first served and write every record.
+
+    A cart gets one answer: carts decided by another batch (listed in ``processed_carts``) are
+    skipped, so a cart is never posted twice; rerunning the same batch rewrites its own
+    partition.
+    """
+    carts = load(spark, root, "carts")
+    done = read_if_present(spark, table_dir(out_dir, "processed_carts"))
+    if done is not None:
+        carts = carts.join(done.filter(F.col("batch") != _key(batch)).select("cart_id"), "cart_id", "left_anti")
+    post = C.post_sales(carts, load(spark, root, "products"), load(spark, root, "receipts"),
+                        load(spark, root, "receipt_lines"), load(spark, root, "payments"),
+                        load(spark, root, "stock_movements"), load(spark, root, "audit_logs"))
+    tag = F.lit(_key(batch))
+    outputs = {"receipts": post.receipts, "receipt_lines": post.receipt_lines, "payments": post.payments,
+               "stock_movements": post.stock_movements, "audit_logs": post.audit_logs,
+               "rejected_carts": post.rejected_carts, "dropped_lines": post.dropped_lines,
+               "cart_results": post.carts}
+    for name, df in outputs.items():
+        write_partitions(df.withColumn("batch", tag), table_dir(out_dir, name), ["batch"])
+    write_whole(post.products, table_dir(out_dir, f"products/batch={_key(batch)}"))
+    write_partitions(post.carts.select("cart_id", "status", "receipt_number").withColumn("batch", tag),
+                     table_dir(out_dir, "processed_carts"), ["batch"])
+    return spark.read.parquet(table_dir(out_dir, "cart_results")).filter(F.col("batch") == _key(batch)).drop("batch")
+
+
+# ---------------------------------------------------------------- stock changes
+
+def apply_stock_changes(spark: SparkSession, root: str, out_dir: str, batch: str = "stock_changes") -> DataFrame:
+    """Apply a batch of admin stock changes; write ledger, audit, quantities and rejects."""
+    products = load(spark, root, "products")
+    res = S.resolve_stock_changes(load(spark, root, "stock_changes"), products).changes.checkpoint(eager=True)
+    rec = S.stock_change_records(res, products, load(spark, root, "stock_movements"),
+                                 load(spark, root, "audit_logs"))
+    tag = F.lit(_key(batch))
+    for name in ("stock_movements", "audit_logs", "rejected_changes", "summary"):
+        write_partitions(rec[name].withColumn("batch", tag), table_dir(out_dir, name), ["batch"])
+    write_whole(rec["products"], table_dir(out_dir, f"products/batch={_key(batch)}"))
+    return spark.read.parquet(table_dir(out_dir, "summary")).filter(F.col("batch") == _key(batch)).drop("batch")
+
+
+# ---------------------------------------------------------------- catalogue requests
+
+def apply_product_requests(spark: SparkSession, root: str, out_dir: str, batch: str = "product_requests") -> DataFrame:
+    """Apply create, update and deactivate requests in time order and upsert the catalogue."""
+    res = P.apply_requests(load(spark, root, "product_requests"), load(spark, root, "products"),
+                           movements=load(spark, root, "stock_movements"), audit=load(spark, root, "audit_logs"))
+    tag = F.lit(_key(batch))
+    summary = res.requests.select(
+        "request_id", "op", F.when(F.col("ok"), "applied").otherwise("rejected").alias("status"),
+        F.when(F.col("op") != "create", F.col("product_id")).alias("product_id"))
+    rejected = res.requests.filter(~F.col("ok")).select("request_id", "op", "product_id", "reason", "requested_at")
+    for name, df in {"stock_movements": res.movements, "audit_logs": res.audit, "rejected_requests": rejected,
+                     "request_results": summary}.items():
+        write_partitions(df.withColumn("batch", tag), table_dir(out_dir, name), ["batch"])
+    write_whole(res.products, table_dir(out_dir, f"products/batch={_key(batch)}"))
+    return (spark.read.parquet(table_dir(out_dir, "request_results"))
+            .filter(F.col("batch") == _key(batch)).drop("batch"))
+
+
+# ---------------------------------------------------------------- dashboard
+
+def dashboard_reports(spark: SparkSession, root: str, as_of) -> dict[str, DataFrame]:
+    """Every admin dashboard figure at ``as_of`` with the page's default parameters."""
+    products, receipts = load(spark, root, "products"), load(spark, root, "receipts")
+    sessions, staff = load(spark, root, "staff_sessions"), load(spark, root, "staff")
+    return {
+        "summary": sr.admin_summary(products, receipts, sessions, staff, as_of),
+        "active_users": sr.active_users(sessions, staff, as_of),
+        "sales_summary": sr.sales_summary(receipts, as_of, 7),
+        "top_products": sr.top_products(load(spark, root, "receipt_lines"), receipts, as_of, 10),
+        "low_stock": sr.low_stock(products),
+        "cashier_performance": sr.cashier_performance(staff, receipts, sessions, as_of),
+        "recent_sales": sr.recent_sales(receipts, staff, load(spark, root, "payments"), as_of, 20),
+    }
+
+
+def publish_dashboard(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF) -> DataFrame:
+    """Write each dashboard report to its own table, tagged with as_of (a rerun replaces it)."""
+    key = _key(as_of)
+    counts = []
+    for name, df in dashboard_reports(spark, root, as_of).items():
+        write_partitions(df.withColumn("as_of", F.lit(key)), table_dir(out_dir, name), ["as_of"])
+        written = spark.read.parquet(table_dir(out_dir, name)).filter(F.col("as_of") == key)
+        counts.append(written.agg(F.count("*").alias("rows_written")).select(
+            F.lit(name).alias("report"), "rows_written"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+# ---------------------------------------------------------------- sessions
+
+def purge_expired_sessions(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rewrite the session table without sessions that expired before as_of."""
+    s = load(spark, root, "staff_sessions").distinct().checkpoint(eager=True)
+    gone = F.col("expires_at") < ts(as_of)
+    write_whole(s.filter(~gone), table_dir(out_dir, "staff_sessions"))
+    return s.agg(F.count_distinct(F.when(gone, F.col("id"))).alias("removed"),
+                 F.count_distinct(F.when(~gone, F.col("id"))).alias("kept"))
+
+
+# ---------------------------------------------------------------- export
+
+def sales_report(receipts: DataFrame, staff: DataFrame, since, as_of) -> DataFrame:
+    """Receipts of [since, as_of] as text: UTC time, escaped cashier name, 'KES 1,234.50'."""
+    r = receipts.filter((F.col("created_at") >= ts(since)) & (F.col("created_at") <= ts(as_of))) \
+        .dropDuplicates(["id"])
+    names = staff.select(F.col("id").alias("cashier_id"), "full_name")
+    return (r.join(names, "cashier_id", "left")
+            .select("id", "created_at", "receipt_number",
+                    F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("sale_time"),
+                    F.coalesce(html_escape(F.col("full_name")), F.lit("")).alias("cashier"),
+                    kes(F.col("total_amount")).alias("amount"), "status")
+            .orderBy(F.desc("created_at"), F.desc("id"))
+            .select("receipt_number", "sale_time", "cashier", "amount", "status"))
+
+
+def export_sales_report(spark: SparkSession, root: str, out_dir: str, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Write the period's sales report as CSV with a header; an export of the same period is replaced."""
+    report = sales_report(load(spark, root, "receipts"), load(spark, root, "staff"), since, as_of)
+    path = table_dir(out_dir, f"export/sales_{_key(since)}_{_key(as_of)}")
+    report.write.mode("overwrite").option("header", True).csv(path)
+    return report
+
+
+# ---------------------------------------------------------------- ledger
+
+def rebuild_stock_balances(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Recompute stock on hand from the ledger; write corrected quantities and a review list."""
+    products = load(spark, root, "products")
+    diff = ledger.stock_discrepancies(load(spark, root, "stock_movements"), products).checkpoint(eager=True)
+    fixed = (products.join(diff.select(F.col("product_id").alias("id"), "ledger_quantity"), "id")
+             .withColumn("quantity", F.when(F.col("ledger_quantity") >= 0, F.col("ledger_quantity").cast("int"))
+                         .otherwise(F.col("quantity")))
+             .drop("ledger_quantity"))
+    write_whole(fixed, table_dir(out_dir, "products"))
+    write_whole(diff.filter(F.col("ledger_quantity") < 0), table_dir(out_dir, "negative_stock_review"))
+    return diff
+
+
+# ---------------------------------------------------------------- (spark, folder) forms
+
+def _out(spark: SparkSession, label: str) -> str:
+    return run_dir(spark, label)
+
+
+def ingest_pos_tables_run(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest into a fresh folder under the shared folder."""
+    return ingest_pos_tables(spark, root, _out(spark, "ingest"))
+
+
+def post_cart_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Post the cart batch into a fresh folder under the shared folder."""
+    return post_cart_batch(spark, root, _out(spark, "carts"))
+
+
+def apply_stock_changes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the stock changes into a fresh folder under the shared folder."""
+    return apply_stock_changes(spark, root, _out(spark, "stock"))
+
+
+def apply_product_requests_run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the catalogue requests into a fresh folder under the shared folder."""
+    return apply_product_requests(spark, root, _out(spark, "catalogue"))
+
+
+def publish_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the dashboard at the default instant into a fresh folder."""
+    return publish_dashboard(spark, root, _out(spark, "dashboard"))
+
+
+def purge_expired_sessions_run(spark: SparkSession, root: str) -> DataFrame:
+    """Purge sessions expired at the default instant into a fresh folder."""
+    return purge_expired_sessions(spark, root, _out(spark, "sessions"))
+
+
+def export_sales_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Export the default period's sales report into a fresh folder."""
+    return export_sales_report(spark, root, _out(spark, "export"))
+
+
+def rebuild_stock_balances_run(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild stock balances into a fresh folder."""
+    return rebuild_stock_balances(spark, root, _out(spark, "balances"))
