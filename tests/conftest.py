@@ -6,6 +6,9 @@ import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+# Python workers (pandas state functions) import the package from the repository root.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
 
 
 @pytest.fixture(scope="session")
