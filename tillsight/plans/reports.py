@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import catalog, sales_reports as sr, sessions as ss
+from tillsight.operators import catalog, forecast, sketches, sales_reports as sr, sessions as ss
 from tillsight.plans.defaults import (AS_OF, LOGIN_NAME, RECEIPT_SEARCH_TEXT, SCANNED_CODE,
                                       SEARCH_TEXT, SINCE, VIEWER_ID)
 from tillsight.sources import load
@@ -185,3 +185,29 @@ def touch_sessions(spark: SparkSession, root: str) -> DataFrame:
 def client_ip(spark: SparkSession, root: str) -> DataFrame:
     """Client address per session and audited request."""
     return ss.client_ip(load(spark, root, "staff_sessions"), load(spark, root, "audit_logs"))
+
+
+def approx_daily_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products sold per day."""
+    return sketches.approx_daily_distinct_products(load(spark, root, "receipt_lines"), load(spark, root, "receipts"))
+
+
+def basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt total quantiles per month."""
+    return sketches.basket_value_quantiles(load(spark, root, "receipts"))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with at least 1% of units sold."""
+    return sketches.approx_top_products(load(spark, root, "receipt_lines"), load(spark, root, "receipts"))
+
+
+def approx_distinct_payers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct mobile-money payers per month."""
+    return sketches.approx_distinct_payers(load(spark, root, "payments"))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day demand forecast per product."""
+    return forecast.demand_forecast(load(spark, root, "receipt_lines"), load(spark, root, "receipts"),
+                                    load(spark, root, "products"), load(spark, root, "stock_movements"), AS_OF)
