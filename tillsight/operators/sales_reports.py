@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.params import clamp, day_start, instant, ts, utc_date, utc_day
 from tillsight.operators.common import (completed_between, lines_of_receipts, top_distinct,
                                         zero_if_null)
+from tillsight.operators.running import hour_bucket, running
 
 DEC = "decimal(22,2)"
 
@@ -365,3 +366,40 @@ def sales_search(receipts: DataFrame, staff: DataFrame, q: str, as_of) -> DataFr
             .select("id", "receipt_number", "cashier_id", "cashier_username", "cashier_name",
                     "total_amount", "status", "created_at")
             .orderBy(F.desc("created_at"), F.desc("id")))
+
+
+def shift_reconciliation(shifts: DataFrame, payments: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
+    """Per shift opened by as_of: opening cash plus cash taken in [opened_at, end) vs closing cash.
+
+    Cash taken in a shift is C(end) - C(opened_at), with C(t) the cashier's completed cash
+    payments before t. C is read off one running sum per cashier over a timeline merging
+    payments and shift boundaries (boundaries sort before payments at the same instant), so
+    overlapping shifts cost nothing extra and no shift is paired with payments.
+    """
+    t = ts(as_of)
+    s = shifts.filter(F.col("opened_at") <= t).select(
+        F.col("id").alias("shift_id"), "cashier_id", "opened_at",
+        F.coalesce("closed_at", t).alias("shift_end"), "opening_cash", "closing_cash")
+    r = receipts.select(F.col("id").alias("sale_id"), "cashier_id").dropDuplicates(["sale_id"])
+    cash = (payments.filter((F.col("payment_method") == "cash") & (F.col("status") == "completed"))
+            .select("id", "sale_id", "amount", "created_at").dropDuplicates(["id"])
+            .join(r, "sale_id").filter(F.col("cashier_id").isNotNull()))
+    marks = s.select("cashier_id", F.col("opened_at").alias("t"), F.lit(0).alias("kind"),
+                     "shift_id", F.lit("open").alias("edge"), F.lit(None).cast("decimal(12,2)").alias("amount"))
+    marks = marks.unionByName(s.select("cashier_id", F.col("shift_end").alias("t"), F.lit(0).alias("kind"),
+                                       "shift_id", F.lit("end").alias("edge"),
+                                       F.lit(None).cast("decimal(12,2)").alias("amount")))
+    pays = cash.select("cashier_id", F.col("created_at").alias("t"), F.lit(1).alias("kind"),
+                       F.lit(None).cast("bigint").alias("shift_id"), F.lit(None).cast("string").alias("edge"),
+                       "amount")
+    line = running(marks.unionByName(pays), ["cashier_id"], ["t", "kind"], "amount", "cum", hour_bucket("t"))
+    at = line.filter(F.col("kind") == 0).groupBy("shift_id").agg(
+        F.sum(F.when(F.col("edge") == "open", F.coalesce("cum", F.lit(0)))).alias("c_open"),
+        F.sum(F.when(F.col("edge") == "end", F.coalesce("cum", F.lit(0)))).alias("c_end"))
+    j = s.join(at, "shift_id", "left")
+    taken = F.coalesce(F.col("c_end") - F.col("c_open"), F.lit(0)).cast(DEC)
+    taken = F.when(F.col("shift_end") > F.col("opened_at"), taken).otherwise(F.lit(0).cast(DEC))
+    expected = (F.col("opening_cash") + taken).cast(DEC)
+    return j.select("shift_id", "cashier_id", "opened_at", "shift_end", "opening_cash",
+                    taken.alias("cash_taken"), expected.alias("expected_cash"), "closing_cash",
+                    (F.col("closing_cash") - expected).cast(DEC).alias("difference"))

@@ -211,3 +211,9 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day demand forecast per product."""
     return forecast.demand_forecast(load(spark, root, "receipt_lines"), load(spark, root, "receipts"),
                                     load(spark, root, "products"), load(spark, root, "stock_movements"), AS_OF)
+
+
+def shift_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Cash expected against declared per cashier shift."""
+    return sr.shift_reconciliation(load(spark, root, "cashier_shifts"), load(spark, root, "payments"),
+                                   load(spark, root, "receipts"), AS_OF)
