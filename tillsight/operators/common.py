@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 COMPLETED = "completed"
 
+# De-duplication note: rows equal in id are byte-identical copies, so ``distinct()`` over the
+# projected columns keeps one row per id. It aggregates on the row's own columns with a hash
+# aggregate, where keeping the first value of each string column per id would need a sort.
+
 
 def completed_between(receipts: DataFrame, start=None, end=None) -> DataFrame:
     """Receipts with status exactly 'completed' and start <= created_at <= end (either open).
@@ -30,12 +34,12 @@ def lines_of_receipts(lines: DataFrame, receipts_unique: DataFrame,
                       receipt_cols: list[str]) -> DataFrame:
     """Lines joined to already de-duplicated receipts, one row per line id.
 
-    The join partitions lines by sale_id; copies of a line share their sale_id, so the
-    de-duplication on (sale_id, id) after the join reuses that partitioning and adds no
-    shuffle of the largest table.
+    Copies of a line are identical rows with the same sale_id, so de-duplicating after the join
+    needs no extra shuffle when the join itself partitioned lines by sale_id, and one shuffle
+    when the receipts side was broadcast.
     """
     r = receipts_unique.select(F.col("id").alias("sale_id"), *receipt_cols)
-    return lines.join(r, "sale_id").dropDuplicates(["sale_id", "id"])
+    return lines.join(r, "sale_id").distinct()
 
 
 def top_distinct(df: DataFrame, key: str, order: list[Column], n: int) -> DataFrame:

@@ -24,7 +24,7 @@ def weekly_units(lines: DataFrame, receipts: DataFrame, as_of, weeks: int) -> Da
     end = instant(as_of)
     start = end - dt.timedelta(weeks=weeks)
     r = (completed_between(receipts, F.lit(start), ts(end)).filter(F.col("created_at") > F.lit(start))
-         .select("id", "created_at").dropDuplicates(["id"]))
+         .select("id", "created_at").distinct())
     ln = lines.filter(F.col("product_id").isNotNull()).select("id", "sale_id", "product_id", "quantity")
     sold = lines_of_receipts(ln, r, ["created_at"])
     age = F.floor((F.unix_micros(ts(end)) - F.unix_micros("created_at")) / F.lit(7 * 86400 * 1_000_000)).cast("int")

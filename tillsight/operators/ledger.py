@@ -15,7 +15,7 @@ from tillsight.operators.running import hour_bucket, running
 
 def unique_movements(movements: DataFrame) -> DataFrame:
     """Movements, one row per id (replayed deliveries are identical copies)."""
-    return movements.dropDuplicates(["id"])
+    return movements.distinct()
 
 
 def id_bucket(df: DataFrame, col: str = "id", rows_per_bucket: int = 1 << 17) -> Column:

@@ -29,7 +29,7 @@ def completed_since(receipts: DataFrame, since, as_of) -> DataFrame:
     """Completed receipts with since <= created_at <= as_of, one row per id."""
     return (completed_between(receipts, ts(since), ts(as_of))
             .select("id", "receipt_number", "cashier_id", "total_amount", "created_at")
-            .dropDuplicates(["id"]))
+            .distinct())
 
 
 def sales_summary(receipts: DataFrame, as_of, days: int | None = 7) -> DataFrame:
@@ -41,7 +41,7 @@ def sales_summary(receipts: DataFrame, as_of, days: int | None = 7) -> DataFrame
     n = clamp(days, 7, 1, 90)
     start = day_start(utc_day(as_of) - dt.timedelta(days=n - 1))
     r = (completed_between(receipts, F.lit(start), ts(as_of))
-         .select("id", "created_at", "total_amount").dropDuplicates(["id"]))
+         .select("id", "created_at", "total_amount").distinct())
     return (r.groupBy(utc_date("created_at").alias("sale_date"))
             .agg(F.count("*").cast("int").alias("transactions"),
                  F.sum("total_amount").cast(DEC).alias("sales"))
@@ -68,7 +68,7 @@ def live_sessions(sessions: DataFrame, as_of) -> DataFrame:
     """Sessions with login_at <= as_of < expires_at, one row per session id."""
     t = ts(as_of)
     return (sessions.filter((F.col("login_at") <= t) & (F.col("expires_at") > t))
-            .dropDuplicates(["id"]))
+            .distinct())
 
 
 def _live_by_role(sessions: DataFrame, staff: DataFrame, as_of) -> DataFrame:
@@ -96,7 +96,7 @@ def admin_summary(products: DataFrame, receipts: DataFrame, sessions: DataFrame,
         F.count("*").alias("total_products"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_stock"))
     today = (completed_between(receipts, F.lit(start), F.lit(end))
-             .select("id", "total_amount").dropDuplicates(["id"])
+             .select("id", "total_amount").distinct()
              .agg(zero_if_null(F.sum("total_amount")).alias("today_sales"),
                   F.count("*").alias("today_transactions")))
     users = active_users(sessions, staff, as_of)
@@ -118,7 +118,7 @@ def top_products(lines: DataFrame, receipts: DataFrame, as_of, limit: int | None
     """
     n = clamp(limit, 10, 1, 50)
     start = day_start(utc_day(as_of) - dt.timedelta(days=30))
-    r = (completed_between(receipts, F.lit(start), ts(as_of)).select("id").dropDuplicates(["id"]))
+    r = (completed_between(receipts, F.lit(start), ts(as_of)).select("id").distinct())
     ln = lines_of_receipts(lines.select("id", "sale_id", "product_id", "product_name", "quantity",
                                         "total_price"), r, [])
     return (ln.groupBy("product_id", "product_name")
@@ -149,7 +149,7 @@ def recent_sales(receipts: DataFrame, staff: DataFrame, payments: DataFrame, as_
     head = top_distinct(r, "id", [F.desc("created_at"), F.desc("id")], n)
     pay = payments.select(F.col("sale_id").alias("id"), F.col("id").alias("payment_id"),
                           "payment_method", F.col("status").alias("payment_status"))
-    pay = pay.join(F.broadcast(head.select("id")), "id", "left_semi").dropDuplicates(["payment_id"])
+    pay = pay.join(F.broadcast(head.select("id")), "id", "left_semi").distinct()
     cashier = staff.select(F.col("id").alias("cashier_id"), F.col("username").alias("cashier_username"),
                            F.col("full_name").alias("cashier_name"))
     return (head.join(cashier, "cashier_id", "left").join(pay, "id", "left")
@@ -163,7 +163,7 @@ def cashier_performance(staff: DataFrame, receipts: DataFrame, sessions: DataFra
     """Every cashier (active or not) with today's completed sales and a live-session flag."""
     start, end = _today_bounds(as_of)
     today = (completed_between(receipts, F.lit(start), F.lit(end))
-             .select("id", "cashier_id", "total_amount").dropDuplicates(["id"])
+             .select("id", "cashier_id", "total_amount").distinct()
              .groupBy(F.col("cashier_id").alias("id"))
              .agg(F.count("*").cast("int").alias("today_transactions"),
                   F.sum("total_amount").alias("today_sales")))
@@ -188,12 +188,20 @@ def _viewer_filter(receipts: DataFrame, staff: DataFrame, viewer_id: int) -> Dat
 
 
 def sales_history_page(receipts: DataFrame, staff: DataFrame, viewer_id: int, as_of,
-                       limit: int | None = 50, offset: int | None = 0) -> DataFrame:
-    """One page of receipt history, newest first: admins see all, others their own."""
+                       limit: int | None = 50, offset: int | None = 0, after: tuple | None = None) -> DataFrame:
+    """One page of receipt history, newest first: admins see all, others their own.
+
+    ``offset`` skips rows as the page does; for deep pages pass ``after`` = (created_at, id) of
+    the last row of the previous page instead (keyset paging), which filters at the scan rather
+    than ordering all skipped rows.
+    """
     n = clamp(limit, 50, 1, 100)
     skip = max(0, int(offset or 0))
     r = receipts.filter(F.col("created_at") <= ts(as_of)).select(
         "id", "receipt_number", "cashier_id", "total_amount", "status", "created_at")
+    if after is not None:
+        last_at, last_id = ts(after[0]), F.lit(int(after[1]))
+        r = r.filter((F.col("created_at") < last_at) | ((F.col("created_at") == last_at) & (F.col("id") < last_id)))
     seen = _viewer_filter(r, staff, viewer_id)
     order = [F.desc("created_at"), F.desc("id")]
     page = top_distinct(seen, "id", order, skip + n).orderBy(*order).offset(skip)
@@ -211,7 +219,7 @@ def sales_for_viewer(staff: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
     receipts.
     """
     r = receipts.filter(F.col("created_at") <= ts(as_of)).select(
-        "id", "cashier_id", "total_amount").dropDuplicates(["id"])
+        "id", "cashier_id", "total_amount").distinct()
     per_cashier = r.groupBy("cashier_id").agg(F.count("*").alias("n"), F.sum("total_amount").alias("amt"))
     total = per_cashier.agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"))
     own = per_cashier.filter(F.col("cashier_id").isNotNull()).select(
@@ -229,7 +237,7 @@ def sales_for_viewer(staff: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
 def cashier_daily_sales(receipts: DataFrame, as_of) -> DataFrame:
     """Completed sales per (cashier, UTC day); null cashier is its own group."""
     r = (completed_between(receipts, None, ts(as_of))
-         .select("id", "cashier_id", "created_at", "total_amount").dropDuplicates(["id"]))
+         .select("id", "cashier_id", "created_at", "total_amount").distinct())
     g = r.groupBy("cashier_id", utc_date("created_at").alias("sale_date")).agg(
         F.count("*").alias("transactions"), F.sum("total_amount").cast(DEC).alias("sales"))
     return g.withColumn("average_sale",
@@ -243,11 +251,11 @@ def payment_mix(receipts: DataFrame, payments: DataFrame, as_of) -> DataFrame:
     with two payments never doubles the receipt total.
     """
     r = (completed_between(receipts, None, ts(as_of))
-         .select("id", "created_at", "total_amount").dropDuplicates(["id"]))
+         .select("id", "created_at", "total_amount").distinct())
     p = payments.filter((F.col("status") == "completed") &
                         F.col("payment_method").isin("cash", "mpesa", "card")).select(
         F.col("sale_id").alias("id"), F.col("id").alias("payment_id"), "payment_method", "amount")
-    joined = r.join(p, "id", "left").dropDuplicates(["id", "payment_id"])
+    joined = r.join(p, "id", "left").distinct()
 
     def method(name):
         return F.sum(F.when(F.col("payment_method") == name, F.col("amount")))
@@ -274,7 +282,7 @@ def period_totals(receipts: DataFrame, as_of) -> DataFrame:
         "month": day_start(today.replace(day=1)),
     }
     r = (completed_between(receipts, None, F.lit(t))
-         .select("id", "created_at", "total_amount").dropDuplicates(["id"]))
+         .select("id", "created_at", "total_amount").distinct())
     aggs = []
     for name, start in starts.items():
         inside = F.col("created_at") >= F.lit(start)
@@ -290,7 +298,7 @@ def product_margin(lines: DataFrame, receipts: DataFrame, products: DataFrame, s
     Units and revenue are summed per product before the product join, so the join sees one row
     per product.
     """
-    r = completed_between(receipts, ts(since), ts(as_of)).select("id").dropDuplicates(["id"])
+    r = completed_between(receipts, ts(since), ts(as_of)).select("id").distinct()
     ln = lines_of_receipts(lines.select("id", "sale_id", "product_id", "quantity", "total_price"), r, [])
     per = (ln.filter(F.col("product_id").isNotNull()).groupBy("product_id")
            .agg(F.sum("quantity").alias("units"), F.sum("total_price").cast(DEC).alias("revenue")))
@@ -309,7 +317,7 @@ def category_sales(lines: DataFrame, receipts: DataFrame, products: DataFrame, s
     blank categories fall into the null category.
     """
     r = (completed_between(receipts, ts(since), ts(as_of)).select("id", "created_at")
-         .dropDuplicates(["id"]))
+         .distinct())
     ln = lines_of_receipts(lines.select("id", "sale_id", "product_id", "quantity", "total_price"), r,
                            ["created_at"])
     cat = F.lower(F.regexp_replace(F.col("category"), r"^\s+|\s+$", ""))
@@ -329,14 +337,14 @@ def sale_detail(receipts: DataFrame, staff: DataFrame, lines: DataFrame, payment
     """
     item = F.struct("id", "product_id", "barcode", "product_name", "quantity", "unit_price",
                     "discount", "total_price")
-    items = (lines.dropDuplicates(["id"]).groupBy(F.col("sale_id").alias("id"))
+    items = (lines.distinct().groupBy(F.col("sale_id").alias("id"))
              .agg(F.array_sort(F.collect_list(item)).alias("items")))
     pay = F.struct("id", "payment_method", "amount", "status", "created_at", "completed_at")
-    pays = (payments.dropDuplicates(["id"]).groupBy(F.col("sale_id").alias("id"))
+    pays = (payments.distinct().groupBy(F.col("sale_id").alias("id"))
             .agg(F.array_sort(F.collect_list(pay)).alias("payments")))
     cashier = staff.select(F.col("id").alias("cashier_id"), F.col("username").alias("cashier_username"),
                            F.col("full_name").alias("cashier_name"))
-    head = receipts.dropDuplicates(["id"])
+    head = receipts.distinct()
     empty_items = F.array().cast(items.schema["items"].dataType)
     empty_pays = F.array().cast(pays.schema["payments"].dataType)
     return (head.join(cashier, "cashier_id", "left").join(items, "id", "left").join(pays, "id", "left")
@@ -362,7 +370,7 @@ def sales_search(receipts: DataFrame, staff: DataFrame, q: str, as_of) -> DataFr
     hit = has("receipt_number") | has("cashier_username") | has("cashier_name")
     if not text:
         hit = F.lit(False)
-    return (j.filter(hit).dropDuplicates(["id"])
+    return (j.filter(hit).distinct()
             .select("id", "receipt_number", "cashier_id", "cashier_username", "cashier_name",
                     "total_amount", "status", "created_at")
             .orderBy(F.desc("created_at"), F.desc("id")))
@@ -380,9 +388,9 @@ def shift_reconciliation(shifts: DataFrame, payments: DataFrame, receipts: DataF
     s = shifts.filter(F.col("opened_at") <= t).select(
         F.col("id").alias("shift_id"), "cashier_id", "opened_at",
         F.coalesce("closed_at", t).alias("shift_end"), "opening_cash", "closing_cash")
-    r = receipts.select(F.col("id").alias("sale_id"), "cashier_id").dropDuplicates(["sale_id"])
+    r = receipts.select(F.col("id").alias("sale_id"), "cashier_id").distinct()
     cash = (payments.filter((F.col("payment_method") == "cash") & (F.col("status") == "completed"))
-            .select("id", "sale_id", "amount", "created_at").dropDuplicates(["id"])
+            .select("id", "sale_id", "amount", "created_at").distinct()
             .join(r, "sale_id").filter(F.col("cashier_id").isNotNull()))
     marks = s.select("cashier_id", F.col("opened_at").alias("t"), F.lit(0).alias("kind"),
                      "shift_id", F.lit("open").alias("edge"), F.lit(None).cast("decimal(12,2)").alias("amount"))

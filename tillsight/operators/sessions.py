@@ -56,7 +56,7 @@ def session_list(sessions: DataFrame, staff: DataFrame, as_of) -> DataFrame:
 def expire_sessions(sessions: DataFrame, as_of) -> DataFrame:
     """Sessions removed (expired before as_of), live, and kept at as_of. One row."""
     t = ts(as_of)
-    s = sessions.select("id", "login_at", "expires_at").dropDuplicates(["id"])
+    s = sessions.select("id", "login_at", "expires_at").distinct()
     return s.agg(F.count_if(F.col("expires_at") < t).alias("removed"),
                  F.count_if((F.col("login_at") <= t) & (F.col("expires_at") > t)).alias("live"),
                  F.count_if(F.col("expires_at") >= t).alias("kept"))
@@ -65,7 +65,7 @@ def expire_sessions(sessions: DataFrame, as_of) -> DataFrame:
 def login_activity(audit: DataFrame, staff: DataFrame) -> DataFrame:
     """Logins and logouts per (user, UTC day) from the audit trail."""
     a = (audit.filter(F.col("action").isin("LOGIN", "LOGOUT"))
-         .select("id", "user_id", "action", "created_at").dropDuplicates(["id"]))
+         .select("id", "user_id", "action", "created_at").distinct())
     login = F.col("action") == "LOGIN"
     g = a.groupBy("user_id", utc_date("created_at").alias("activity_date")).agg(
         F.count_if(login).alias("logins"), F.count_if(~login).alias("logouts"),
@@ -77,7 +77,7 @@ def login_activity(audit: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def _role_sessions(sessions: DataFrame, staff: DataFrame) -> DataFrame:
-    s = sessions.select("id", "user_id", "login_at", "expires_at").dropDuplicates(["id"])
+    s = sessions.select("id", "user_id", "login_at", "expires_at").distinct()
     return s.join(_active_staff_roles(staff), "user_id")
 
 
@@ -128,9 +128,9 @@ def touch_sessions(sessions: DataFrame, audit: DataFrame) -> DataFrame:
     user's merged timeline (actions ordered after session ends at equal instants), bucketed by
     hour so a busy shared account is spread over many tasks.
     """
-    s = sessions.select("id", "user_id", "login_at", "expires_at", "last_activity").dropDuplicates(["id"])
+    s = sessions.select("id", "user_id", "login_at", "expires_at", "last_activity").distinct()
     a = (audit.filter(F.col("user_id").isNotNull()).select("id", "user_id", "created_at")
-         .dropDuplicates(["id"]))
+         .distinct())
     ev = s.select("user_id", F.col("expires_at").alias("t"), F.lit(0).alias("kind"),
                   F.col("id").alias("session_id"), F.lit(None).cast("timestamp").alias("act")).unionByName(
         a.select("user_id", F.col("created_at").alias("t"), F.lit(1).alias("kind"),
@@ -154,10 +154,10 @@ def client_ip(sessions: DataFrame, audit: DataFrame) -> DataFrame:
     """
     s = sessions.select(F.lit("session").alias("source"), F.col("id").alias("row_id"), "user_id",
                         F.col("login_at").alias("at"), F.col("ip_address").alias("recorded")
-                        ).dropDuplicates(["row_id"])
+                        ).distinct()
     a = audit.select(F.lit("audit").alias("source"), F.col("id").alias("row_id"), "user_id",
                      F.col("created_at").alias("at"), F.col("ip_address").alias("recorded")
-                     ).dropDuplicates(["row_id"])
+                     ).distinct()
     # Peer of an audited request: address of the user's latest login at or before it.
     sess_ip = s.select("user_id", "at", F.lit(0).alias("kind"), "recorded")
     ev = sess_ip.unionByName(a.select("user_id", "at", F.lit(1).alias("kind"),

@@ -21,22 +21,26 @@ QUANTILE_ACCURACY = 10000
 
 
 def _sold_lines(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    r = completed_between(receipts).select("id", "created_at").dropDuplicates(["id"])
+    r = completed_between(receipts).select("id", "created_at").distinct()
     ln = lines.filter(F.col("product_id").isNotNull()).select("id", "sale_id", "product_id", "quantity")
     return lines_of_receipts(ln, r, ["created_at"])
 
 
 def approx_daily_distinct_products(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Estimated distinct products sold per UTC day, with the exact receipt count."""
-    ln = _sold_lines(lines, receipts)
-    return ln.groupBy(utc_date("created_at").alias("sale_date")).agg(
-        F.approx_count_distinct("product_id", DISTINCT_RSD).cast("double").alias("distinct_products"),
-        F.count_distinct("sale_id").alias("receipts"))
+    ln = _sold_lines(lines, receipts).withColumn("sale_date", utc_date("created_at"))
+    # Two separate aggregates: a sketch per day (few, fixed-size buffers) and the exact receipt
+    # count from distinct (day, receipt) pairs. Combined in one aggregate, the distinct count
+    # would make Spark carry a sketch buffer per (day, receipt) group.
+    products = ln.groupBy("sale_date").agg(
+        F.approx_count_distinct("product_id", DISTINCT_RSD).cast("double").alias("distinct_products"))
+    per_day = ln.select("sale_date", "sale_id").distinct().groupBy("sale_date").agg(F.count("*").alias("receipts"))
+    return products.join(per_day, "sale_date")
 
 
 def basket_value_quantiles(receipts: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of completed receipt totals per UTC month."""
-    r = completed_between(receipts).select("id", "created_at", "total_amount").dropDuplicates(["id"])
+    r = completed_between(receipts).select("id", "created_at", "total_amount").distinct()
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     g = r.groupBy(F.trunc(utc_date("created_at"), "month").alias("month_start")).agg(
         F.count("*").alias("receipts"), q.alias("q"))
@@ -62,7 +66,7 @@ def approx_distinct_payers(payments: DataFrame) -> DataFrame:
     """Estimated distinct mobile-money payers per UTC month, by normalised phone number."""
     p = (payments.filter((F.col("payment_method") == "mpesa") & (F.col("status") == "completed"))
          .select("id", "created_at", canonical_phone(F.col("phone_number"), strict_prefix=False).alias("phone"))
-         .filter(F.col("phone").isNotNull()).dropDuplicates(["id"]))
+         .filter(F.col("phone").isNotNull()).distinct())
     return p.groupBy(F.trunc(utc_date("created_at"), "month").alias("month_start")).agg(
         F.approx_count_distinct("phone", DISTINCT_RSD).cast("double").alias("payers"),
         F.count("*").alias("payments"))

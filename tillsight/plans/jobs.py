@@ -54,19 +54,21 @@ def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame
         path = table_path(root, name)
         check_schema(spark, path, name)
         raw = load(spark, root, name)
-        rows = raw.distinct().withColumn("_rules", broken_rules(raw, name)).checkpoint(eager=True)
-        clean, part = with_day(rows.filter(F.size("_rules") == 0).drop("_rules"), TIME_COLUMNS[name])
+        # One pass: distinct whole rows with the number of copies of each, and the rules they break.
+        rows = (raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+                .withColumn("_rules", broken_rules(raw, name)).checkpoint(eager=True))
+        summary = rows.agg(F.sum("_copies").alias("n"), F.count("*").alias("d"),
+                           F.count_if(F.size("_rules") > 0).alias("q")).first()
+        clean, part = with_day(rows.filter(F.size("_rules") == 0).drop("_rules", "_copies"), TIME_COLUMNS[name])
         write_partitions(clean, table_dir(out_dir, name), part)
-        bad, part_q = with_day(rows.filter(F.size("_rules") > 0).withColumnRenamed("_rules", "broken_rules"),
-                               TIME_COLUMNS[name])
+        bad = rows.filter(F.size("_rules") > 0).drop("_copies").withColumnRenamed("_rules", "broken_rules")
+        bad, part_q = with_day(bad, TIME_COLUMNS[name])
         write_partitions(bad, table_dir(out_dir, f"quarantine/{name}"), part_q)
-        n = raw.agg(F.count("*")).scalar()
-        d = rows.agg(F.count("*")).scalar()
-        q = rows.agg(F.count_if(F.size("_rules") > 0)).scalar()
-        parts.append(spark.range(1).select(
-            F.lit(name).alias("table_name"), n.alias("rows_read"), (n - d).alias("rows_repeated"),
-            q.alias("rows_quarantined"), (d - q).alias("rows_written")))
-    return reduce(DataFrame.unionByName, parts)
+        n, d, q = int(summary["n"] or 0), int(summary["d"]), int(summary["q"])
+        parts.append((name, n, n - d, q, d - q))
+    schema = "table_name string, rows_read bigint, rows_repeated bigint, rows_quarantined bigint, rows_written bigint"
+    # Nine summary rows, one per table, gathered from the per-table aggregates above.
+    return spark.createDataFrame(parts, schema)
 
 
 # ---------------------------------------------------------------- carts
@@ -177,7 +179,7 @@ def purge_expired_sessions(spark: SparkSession, root: str, out_dir: str, as_of=A
 def sales_report(receipts: DataFrame, staff: DataFrame, since, as_of) -> DataFrame:
     """Receipts of [since, as_of] as text: UTC time, escaped cashier name, 'KES 1,234.50'."""
     r = receipts.filter((F.col("created_at") >= ts(since)) & (F.col("created_at") <= ts(as_of))) \
-        .dropDuplicates(["id"])
+        .distinct()
     names = staff.select(F.col("id").alias("cashier_id"), "full_name")
     return (r.join(names, "cashier_id", "left")
             .select("id", "created_at", "receipt_number",

@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "tillsight",
         builder = builder.master(master)
     conf = dict(REQUIRED_CONF)
     conf["spark.ui.enabled"] = "false"
+    # Remove checkpoint files of round-based jobs once their DataFrames are no longer referenced.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

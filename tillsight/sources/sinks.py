@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions present in ``df``."""
+    """Write ``df`` to ``path``, replacing only the partitions present in ``df``.
+
+    Rows are rebalanced on the partition columns first: adaptive execution then sizes the
+    write tasks from the data, coalescing small partitions and splitting large ones, so each
+    output partition gets a few well-sized files instead of one file per task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)

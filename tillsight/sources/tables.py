@@ -27,10 +27,10 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 def unique_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     """Drop replayed deliveries: rows equal in ``key`` are byte-identical copies.
 
-    Runs as a hash aggregate on the key with map-side partial aggregation, so copies inside a
-    partition collapse before the shuffle. Copies of one key are few, so there is no hot key.
+    So distinct whole rows are one row per key; the hash aggregate collapses copies inside a
+    partition before the shuffle, and copies of one key are few, so there is no hot key.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def load_unique(spark: SparkSession, root: str, name: str, key: str = "id") -> DataFrame:

@@ -113,9 +113,15 @@ def sold_lines_stream(spark, root, arrival_bound: str = "2 days", max_files=None
 
 
 def window_units(lines: DataFrame) -> DataFrame:
-    """Units per product in every 30-day window advancing by one UTC day."""
-    return (lines.groupBy(F.window("created_at", "30 days", "1 day"), "product_id")
-            .agg(F.sum("quantity").cast("bigint").alias("units"))
+    """Units per product in every 30-day window advancing by one UTC day.
+
+    Units are summed per (UTC day, product) first, so each day-product pair, not each line, is
+    expanded into the 30 windows containing it.
+    """
+    daily = (lines.groupBy(F.date_trunc("day", "created_at").alias("day"), "product_id")
+             .agg(F.sum("quantity").alias("units")))
+    return (daily.groupBy(F.window("day", "30 days", "1 day"), "product_id")
+            .agg(F.sum("units").cast("bigint").alias("units"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "product_id", "units"))
 
