@@ -46,9 +46,14 @@ def test_apply_stock_built(spark, catalogue):
 
 def check_stock(changes, products):
     want = change_model.apply_stock([r.asDict() for r in changes.collect()], [r.asDict() for r in products.collect()])
-    got = {r.change_id: (r.product_id, r.movement_type, r.quantity, r.status, r.quantity_before, r.quantity_after)
-           for r in S.apply_stock(changes, products).collect()}
-    assert got == want
+    cols = ("change_id", "product_id", "movement_type", "quantity", "status", "quantity_before", "quantity_after")
+    for window in (None, 0, 2):
+        # window 0: parallel rounds only; a tiny window: many exact passes between rounds
+        res = S.apply_stock(changes, products) if window is None else \
+            S.resolve_stock_changes(changes, products, window=window).changes.select(*cols)
+        got = {r.change_id: (r.product_id, r.movement_type, r.quantity, r.status, r.quantity_before,
+                             r.quantity_after) for r in res.collect()}
+        assert got == want, window
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -31,14 +31,65 @@ def change_type(col: str = "movement_type"):
     return F.when(F.col(col).isNull() | (F.col(col) == ""), F.lit("adjustment")).otherwise(F.col(col))
 
 
+WINDOW_STATE = "change_id long, state string"
+
+
+def _sequential_window(rows):
+    """Apply a window of changes one at a time, in (created_at, change_id) order.
+
+    Every change before the window is settled and folded into ``start``, so the walk equals
+    one-at-a-time processing for the window's changes.
+    """
+    import pandas as pd
+    frames = list(rows)
+    if not frames:
+        return
+    df = pd.concat(frames).sort_values(["created_at", "change_id"])
+    level = dict(zip(df["product_id"], df["start"]))
+    out = []
+    for cid, pid, q, state in zip(df["change_id"], df["product_id"], df["quantity"], df["state"]):
+        if state == "U":
+            state = "A" if level[pid] + q >= 0 else "R"
+        if state == "A":
+            level[pid] += q
+        out.append((int(cid), state))
+    yield pd.DataFrame(out, columns=["change_id", "state"])
+
+
+def _window_pass(c: DataFrame, width: int) -> DataFrame:
+    """Settle the ``width`` valid changes from the earliest undecided one in one ordered pass."""
+    key = F.struct("created_at", "change_id")
+    first = c.filter(F.col("state") == "U").agg(F.min(key).alias("k")).first()["k"]
+    if first is None:
+        return c
+    start = F.struct(F.lit(first["created_at"]).alias("created_at"),
+                     F.lit(first["change_id"]).cast("bigint").alias("change_id"))
+    valid = c.filter(F.col("_static").isNull())
+    window = valid.filter(key >= start).orderBy("created_at", "change_id").limit(width)
+    before = (valid.filter((key < start) & (F.col("state") == "A")).groupBy("product_id")
+              .agg(F.sum("quantity").alias("_applied")))
+    rows = (window.join(before, "product_id", "left")
+            .withColumn("start", F.col("stock") + F.coalesce("_applied", F.lit(0)))
+            .select("change_id", "product_id", "created_at", "quantity", "start", "state"))
+    decided = rows.repartition(1).mapInPandas(_sequential_window, WINDOW_STATE)
+    return _checkpoint(c.join(decided.withColumnRenamed("state", "_w"), "change_id", "left")
+                       .withColumn("state", F.coalesce("_w", "state")).drop("_w"))
+
+
 @dataclass
 class StockResult:
     changes: DataFrame   # change_id, product_id, movement_type, quantity, status, quantity_before, quantity_after, ...
     rounds: int
 
 
-def resolve_stock_changes(changes: DataFrame, products: DataFrame, max_rounds: int | None = None) -> StockResult:
-    """Status and before/after stock of every change."""
+def resolve_stock_changes(changes: DataFrame, products: DataFrame, max_rounds: int | None = None,
+                          window: int = 50_000) -> StockResult:
+    """Status and before/after stock of every change.
+
+    After every parallel round, the next ``window`` valid changes from the earliest undecided
+    one are settled exactly in one ordered pass (at most ``window`` rows in one task), so long
+    chains of dependent changes do not cost one round per link.
+    """
     p = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
                         F.lit(True).alias("_known"))
     c = changes.withColumn("movement_type", change_type()).join(p, "product_id", "left")
@@ -70,6 +121,8 @@ def resolve_stock_changes(changes: DataFrame, products: DataFrame, max_rounds: i
             "change_id", F.when(low + q >= 0, "A").when(high + q < 0, "R").alias("_new"))
         c = _checkpoint(c.join(verdict, "change_id", "left")
                         .withColumn("state", F.coalesce("_new", "state")).drop("_new"))
+        if window:
+            c = _window_pass(c, window)
     applied = F.col("state") == "A"
     v = c.withColumn("_a", F.when(applied, F.col("quantity")).otherwise(0))
     v = running(v, ["product_id"], ORDER, "_a", "_ab", bucket, inclusive=False)
