@@ -15,7 +15,7 @@ def canon(v):
     if hasattr(v, "asDict"):
         return tuple(canon(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, canon(x)) for k, x in v.items()))
+        return tuple(canon(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if isinstance(v, dt.datetime):

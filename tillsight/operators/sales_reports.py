@@ -332,16 +332,17 @@ def category_sales(lines: DataFrame, receipts: DataFrame, products: DataFrame, s
 def sale_detail(receipts: DataFrame, staff: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Receipt documents: header, cashier, lines and payments nested as arrays ordered by id.
 
-    Lines and payments are grouped per receipt (sort-based aggregation by sale id), then joined
-    to the header; a receipt with no lines or payments gets empty arrays.
+    Lines and payments are projected to the nested struct, de-duplicated (replayed copies are
+    identical) and grouped per receipt, then joined to the header; a receipt with no lines or
+    payments gets empty arrays. Sorting the structs orders them by id.
     """
     item = F.struct("id", "product_id", "barcode", "product_name", "quantity", "unit_price",
                     "discount", "total_price")
-    items = (lines.distinct().groupBy(F.col("sale_id").alias("id"))
-             .agg(F.array_sort(F.collect_list(item)).alias("items")))
+    items = (lines.select("sale_id", item.alias("i")).distinct().groupBy(F.col("sale_id").alias("id"))
+             .agg(F.array_sort(F.collect_list("i")).alias("items")))
     pay = F.struct("id", "payment_method", "amount", "status", "created_at", "completed_at")
-    pays = (payments.distinct().groupBy(F.col("sale_id").alias("id"))
-            .agg(F.array_sort(F.collect_list(pay)).alias("payments")))
+    pays = (payments.select("sale_id", pay.alias("p")).distinct().groupBy(F.col("sale_id").alias("id"))
+            .agg(F.array_sort(F.collect_list("p")).alias("payments")))
     cashier = staff.select(F.col("id").alias("cashier_id"), F.col("username").alias("cashier_username"),
                            F.col("full_name").alias("cashier_name"))
     head = receipts.distinct()

@@ -10,6 +10,7 @@ checkpointed to the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,10 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
         raise ValueError(f"{name}: schema differs from the declared one: {diff}")
 
 
-def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str, parallel_tables: int = 4) -> DataFrame:
     """Load the nine shop extracts, drop whole-row repeats, quarantine rule breakers, write
     clean tables partitioned by the UTC date of their main time column."""
-    parts = []
-    for name in SHOP_TABLES:
+    def ingest_one(name: str) -> tuple:
         path = table_path(root, name)
         check_schema(spark, path, name)
         raw = load(spark, root, name)
@@ -65,7 +65,11 @@ def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame
         bad, part_q = with_day(bad, TIME_COLUMNS[name])
         write_partitions(bad, table_dir(out_dir, f"quarantine/{name}"), part_q)
         n, d, q = int(summary["n"] or 0), int(summary["d"]), int(summary["q"])
-        parts.append((name, n, n - d, q, d - q))
+        return (name, n, n - d, q, d - q)
+
+    # The tables are independent: their jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        parts = list(pool.map(ingest_one, SHOP_TABLES))
     schema = "table_name string, rows_read bigint, rows_repeated bigint, rows_quarantined bigint, rows_written bigint"
     # Nine summary rows, one per table, gathered from the per-table aggregates above.
     return spark.createDataFrame(parts, schema)
@@ -154,12 +158,16 @@ def dashboard_reports(spark: SparkSession, root: str, as_of) -> dict[str, DataFr
 def publish_dashboard(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF) -> DataFrame:
     """Write each dashboard report to its own table, tagged with as_of (a rerun replaces it)."""
     key = _key(as_of)
-    counts = []
-    for name, df in dashboard_reports(spark, root, as_of).items():
+
+    def publish(item):
+        name, df = item
         write_partitions(df.withColumn("as_of", F.lit(key)), table_dir(out_dir, name), ["as_of"])
         written = spark.read.parquet(table_dir(out_dir, name)).filter(F.col("as_of") == key)
-        counts.append(written.agg(F.count("*").alias("rows_written")).select(
-            F.lit(name).alias("report"), "rows_written"))
+        return written.agg(F.count("*").alias("rows_written")).select(F.lit(name).alias("report"), "rows_written")
+
+    # Reports are independent small jobs; they are submitted together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(publish, dashboard_reports(spark, root, as_of).items()))
     return reduce(DataFrame.unionByName, counts)
 
 
