@@ -86,7 +86,7 @@ def resolve_stock_changes(changes: DataFrame, products: DataFrame, max_rounds: i
                           window: int = 50_000) -> StockResult:
     """Status and before/after stock of every change.
 
-    After every parallel round, the next ``window`` valid changes from the earliest undecided
+    Before every parallel round, the next ``window`` valid changes from the earliest undecided
     one are settled exactly in one ordered pass (at most ``window`` rows in one task), so long
     chains of dependent changes do not cost one round per link.
     """
@@ -102,6 +102,8 @@ def resolve_stock_changes(changes: DataFrame, products: DataFrame, max_rounds: i
     rounds = 0
     bucket = hour_bucket("created_at")
     while True:
+        if window:
+            c = _window_pass(c, window)
         if not c.filter(F.col("state") == "U").limit(1).count():
             break
         if max_rounds is not None and rounds >= max_rounds:
@@ -121,8 +123,6 @@ def resolve_stock_changes(changes: DataFrame, products: DataFrame, max_rounds: i
             "change_id", F.when(low + q >= 0, "A").when(high + q < 0, "R").alias("_new"))
         c = _checkpoint(c.join(verdict, "change_id", "left")
                         .withColumn("state", F.coalesce("_new", "state")).drop("_new"))
-        if window:
-            c = _window_pass(c, window)
     applied = F.col("state") == "A"
     v = c.withColumn("_a", F.when(applied, F.col("quantity")).otherwise(0))
     v = running(v, ["product_id"], ORDER, "_a", "_ab", bucket, inclusive=False)
