@@ -33,7 +33,8 @@ def id_bucket(df: DataFrame, col: str = "id", rows_per_bucket: int = 1 << 17) ->
 
 def stock_ledger(movements: DataFrame) -> DataFrame:
     """Running balance of every product by (created_at, id), ignoring recorded before/after."""
-    m = unique_movements(movements)
+    m = unique_movements(movements.select("id", "product_id", "created_at", "movement_type", "quantity",
+                                          "quantity_before", "quantity_after"))
     led = running(m, ["product_id"], ["created_at", "id"], "quantity", "balance_after",
                   hour_bucket("created_at"))
     after = F.col("balance_after").cast("bigint")
