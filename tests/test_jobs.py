@@ -90,3 +90,12 @@ def test_export_csv_has_header(spark, small, scratch):
     assert back.columns == ["receipt_number", "sale_time", "cashier", "amount", "status"]
     assert back.count() == len(rows)
     assert all(r.amount.startswith("KES ") for r in rows)
+
+
+def test_publish_dashboard_api_json(spark, small, scratch):
+    jobs.publish_dashboard(spark, small, scratch, api_json=True)
+    folder = os.path.join(scratch, "api", "summary")
+    part = [d for d in os.listdir(folder) if d.startswith("as_of=")][0]
+    back = spark.read.json(os.path.join(folder, part))
+    assert set(back.columns) == {"totalProducts", "totalStock", "todaySales", "todayTransactions",
+                                 "activeCashiers", "activeAdmins"}

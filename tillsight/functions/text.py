@@ -37,3 +37,9 @@ def contains_ci(haystack: Column, needle: str) -> Column:
 def trim_ws(col: Column) -> Column:
     """Trim edge white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
+def camel(name: str) -> str:
+    """snake_case -> camelCase, as the dashboard's JSON responses name their fields."""
+    head, *rest = name.split("_")
+    return head + "".join(w[:1].upper() + w[1:] for w in rest)

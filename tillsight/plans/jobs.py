@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.params import instant, ts
-from tillsight.functions.text import html_escape, kes
+from tillsight.functions.text import camel, html_escape, kes
 from tillsight.operators import carts as C
 from tillsight.operators import ledger, products as P, sales_reports as sr, stock as S
 from tillsight.operators.quality import broken_rules
@@ -155,13 +155,31 @@ def dashboard_reports(spark: SparkSession, root: str, as_of) -> dict[str, DataFr
     }
 
 
-def publish_dashboard(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF) -> DataFrame:
-    """Write each dashboard report to its own table, tagged with as_of (a rerun replaces it)."""
+def api_shape(df: DataFrame) -> DataFrame:
+    """A report as the dashboard's JSON responses shape it: camelCase field names, money as
+    numbers with two decimals."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "decimal":
+            c = F.round(c.cast("double"), 2)
+        cols.append(c.alias(camel(f.name)))
+    return df.select(*cols)
+
+
+def publish_dashboard(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF, api_json: bool = False) -> DataFrame:
+    """Write each dashboard report to its own table, tagged with as_of (a rerun replaces it).
+
+    With ``api_json`` each report is also written as JSON lines shaped like the dashboard's
+    responses, under ``api/<report>/as_of=<instant>``.
+    """
     key = _key(as_of)
 
     def publish(item):
         name, df = item
         write_partitions(df.withColumn("as_of", F.lit(key)), table_dir(out_dir, name), ["as_of"])
+        if api_json:
+            api_shape(df).write.mode("overwrite").json(table_dir(out_dir, f"api/{name}/as_of={key}"))
         written = spark.read.parquet(table_dir(out_dir, name)).filter(F.col("as_of") == key)
         return written.agg(F.count("*").alias("rows_written")).select(F.lit(name).alias("report"), "rows_written")
 
