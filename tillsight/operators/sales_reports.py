@@ -412,3 +412,39 @@ def shift_reconciliation(shifts: DataFrame, payments: DataFrame, receipts: DataF
     return j.select("shift_id", "cashier_id", "opened_at", "shift_end", "opening_cash",
                     taken.alias("cash_taken"), expected.alias("expected_cash"), "closing_cash",
                     (F.col("closing_cash") - expected).cast(DEC).alias("difference"))
+
+
+def sales_by_hour(receipts: DataFrame, since, as_of) -> DataFrame:
+    """Completed sales per ISO weekday (1 = Monday) and UTC hour over [since, as_of], with the
+    number of distinct days each slot covers, for planning till staffing."""
+    r = (completed_between(receipts, ts(since), ts(as_of))
+         .select("id", "created_at", "total_amount").distinct())
+    slot = r.select(((F.dayofweek("created_at") + 5) % 7 + 1).alias("weekday"),
+                    F.hour("created_at").alias("hour"), utc_date("created_at").alias("day"), "total_amount")
+    return (slot.groupBy("weekday", "hour")
+            .agg(F.count("*").alias("transactions"), F.sum("total_amount").cast(DEC).alias("sales"),
+                 F.count_distinct("day").alias("days"))
+            .withColumn("average_sale", F.round(F.col("sales") / F.col("transactions"), 2).cast(DEC))
+            .orderBy("weekday", "hour"))
+
+
+def cashier_voids(receipts: DataFrame, staff: DataFrame, since, as_of) -> DataFrame:
+    """Per cashier over [since, as_of]: completed, cancelled and refunded receipts and amounts,
+    and the share of rung-up value that was cancelled or refunded (a loss-prevention signal)."""
+    r = (receipts.filter((F.col("created_at") >= ts(since)) & (F.col("created_at") <= ts(as_of)))
+         .select("id", "cashier_id", "status", "total_amount").distinct())
+
+    def of(status):
+        return F.col("status") == status
+
+    g = r.groupBy("cashier_id").agg(
+        F.count_if(of("completed")).alias("completed"),
+        F.count_if(of("cancelled")).alias("cancelled"),
+        F.count_if(of("refunded")).alias("refunded"),
+        zero_if_null(F.sum(F.when(of("completed"), F.col("total_amount")))).alias("completed_amount"),
+        zero_if_null(F.sum(F.when(of("cancelled") | of("refunded"), F.col("total_amount")))).alias("voided_amount"))
+    rung = F.col("completed_amount") + F.col("voided_amount")
+    names = staff.select(F.col("id").alias("cashier_id"), "username")
+    return g.join(names, "cashier_id", "left").select(
+        "cashier_id", "username", "completed", "cancelled", "refunded", "completed_amount", "voided_amount",
+        F.when(rung > 0, F.round(F.col("voided_amount") / rung, 4).cast("double")).alias("voided_share"))

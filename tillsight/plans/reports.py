@@ -217,3 +217,13 @@ def shift_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Cash expected against declared per cashier shift."""
     return sr.shift_reconciliation(load(spark, root, "cashier_shifts"), load(spark, root, "payments"),
                                    load(spark, root, "receipts"), AS_OF)
+
+
+def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Completed sales per weekday and hour over the period."""
+    return sr.sales_by_hour(load(spark, root, "receipts"), SINCE, AS_OF)
+
+
+def cashier_voids(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled and refunded receipts per cashier over the period."""
+    return sr.cashier_voids(load(spark, root, "receipts"), load(spark, root, "staff"), SINCE, AS_OF)
