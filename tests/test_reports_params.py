@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 
 from tillsight.functions.params import clamp
 from tillsight.operators import catalog, sales_reports as sr
