@@ -134,13 +134,15 @@ def test_combined_built(spark, catalogue, requests_df):
     check_combined(requests_df, catalogue)
 
 
-def check_combined(requests, products):
+def check_combined(requests, products, windows=(50_000, 0, 2)):
     status, prods = model(requests, products, ("create", "update", "deactivate"))
-    res = P.apply_requests(requests, products)
-    got = {r.request_id: r.ok for r in res.requests.collect()}
-    assert got == {k: v in ("created", "applied", "deactivated") for k, v in status.items()}
-    cat = {r.id: (r.barcode, r.name, r.is_active, r.quantity) for r in res.products.collect()}
-    assert cat == {k: (p["barcode"], p["name"], p["is_active"], p["quantity"]) for k, p in prods.items()}
+    for window in windows:
+        # window 0: parallel rounds only; a tiny window: many exact passes between rounds
+        res = P.apply_requests(requests, products, window=window)
+        got = {r.request_id: r.ok for r in res.requests.collect()}
+        assert got == {k: v in ("created", "applied", "deactivated") for k, v in status.items()}, window
+        cat = {r.id: (r.barcode, r.name, r.is_active, r.quantity) for r in res.products.collect()}
+        assert cat == {k: (p["barcode"], p["name"], p["is_active"], p["quantity"]) for k, p in prods.items()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

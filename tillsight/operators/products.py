@@ -37,14 +37,77 @@ def _order_key():
     return F.struct(F.col("requested_at"), F.col("request_id"))
 
 
-def resolve_barcode_claims(holders: DataFrame, claims: DataFrame, max_rounds: int | None = None) -> DataFrame:
+CLAIM_STATE = "claim_id long, state string"
+
+
+def _claims_window(rows):
+    """Walk a window of barcode claims in order against who holds each barcode at its start."""
+    import pandas as pd
+    frames = list(rows)
+    if not frames:
+        return
+    df = pd.concat(frames)
+    holders: dict = {}
+    current: dict = {}
+    for r in df[df["kind"] == "holder"].itertuples(index=False):
+        holders.setdefault(r.barcode, set()).add(r.product_id)
+        current[r.product_id] = r.barcode
+    claims = df[df["kind"] == "claim"].sort_values(["requested_at", "request_id"])
+    out = []
+    for r in claims.itertuples(index=False):
+        state = r.state
+        if state == "U":
+            others = holders.get(r.barcode, set()) - {r.product_id}
+            state = "R" if others else "A"
+        if state == "A":
+            old = current.get(r.product_id)
+            if old is not None:
+                holders.get(old, set()).discard(r.product_id)
+            holders.setdefault(r.barcode, set()).add(r.product_id)
+            current[r.product_id] = r.barcode
+        out.append((int(r.claim_id), state))
+    yield pd.DataFrame(out, columns=["claim_id", "state"])
+
+
+def _claims_window_pass(holders: DataFrame, c: DataFrame, width: int) -> DataFrame:
+    """Settle the ``width`` claims from the earliest open one exactly, in one ordered task."""
+    first = c.filter(F.col("state") == "U").agg(F.min("t").alias("k")).first()["k"]
+    if first is None:
+        return c
+    start = F.struct(F.lit(first["requested_at"]).alias("requested_at"),
+                     F.lit(first["request_id"]).cast("bigint").alias("request_id"))
+    window = c.filter(F.col("t") >= start).orderBy("t").limit(width)
+    # Barcode of every product at the window start: its latest applied claim, else its own.
+    applied = (c.filter((F.col("t") < start) & (F.col("state") == "A")).groupBy("product_id")
+               .agg(F.max_by("barcode", "t").alias("_b")))
+    now = (holders.join(applied, "product_id", "full")
+           .select("product_id", F.coalesce("_b", "barcode").alias("barcode")))
+    relevant = window.select("barcode").distinct()
+    seeds = (now.join(relevant, "barcode", "left_semi")
+             .unionByName(now.join(window.select("product_id").distinct(), "product_id", "left_semi"))
+             .distinct())
+    rows = window.select(F.lit("claim").alias("kind"), "claim_id", "product_id", "barcode",
+                         F.col("t.requested_at").alias("requested_at"), F.col("t.request_id").alias("request_id"),
+                         "state").unionByName(
+        seeds.select(F.lit("holder").alias("kind"), F.lit(None).cast("bigint").alias("claim_id"), "product_id",
+                     "barcode", F.lit(None).cast("timestamp").alias("requested_at"),
+                     F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("string").alias("state")))
+    decided = rows.repartition(1).mapInPandas(_claims_window, CLAIM_STATE)
+    return _checkpoint(c.join(decided.withColumnRenamed("state", "_w"), "claim_id", "left")
+                       .withColumn("state", F.coalesce("_w", "state")).drop("_w"))
+
+
+def resolve_barcode_claims(holders: DataFrame, claims: DataFrame, max_rounds: int | None = None,
+                           window: int = 50_000) -> DataFrame:
     """Which barcode claims succeed when a claim fails if another product holds its barcode.
 
     ``holders``: (product_id, barcode) before any claim. ``claims``: (claim_id, product_id,
     barcode, t, ok) with ``t`` a sortable key and ``ok`` false for claims failing on their own.
     A product holds the barcode of its latest successful claim, or its initial one. Returns
     (claim_id, applied). Each round decides every claim whose possible conflicts are all
-    settled; the earliest open claim always is, so the rounds end.
+    settled; the earliest open claim always is, so the rounds end. Before each round the next
+    ``window`` claims from the earliest open one are settled exactly in one ordered pass, seeded
+    with the holders of the barcodes they involve.
     """
     # Initial holders sort before every claim.
     first = F.struct(F.lit(dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)).alias("requested_at"),
@@ -54,7 +117,11 @@ def resolve_barcode_claims(holders: DataFrame, claims: DataFrame, max_rounds: in
     c = _checkpoint(claims.select("claim_id", "product_id", "barcode", "t",
                                   F.when(F.col("ok"), F.lit("U")).otherwise(F.lit("R")).alias("state")))
     rounds = 0
-    while c.filter(F.col("state") == "U").limit(1).count():
+    while True:
+        if window:
+            c = _claims_window_pass(holders, c, window)
+        if not c.filter(F.col("state") == "U").limit(1).count():
+            break
         if max_rounds is not None and rounds >= max_rounds:
             break
         rounds += 1
@@ -162,7 +229,8 @@ def _create_values(base_id: int):
 
 
 def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "update", "deactivate"),
-                   movements: DataFrame | None = None, audit: DataFrame | None = None) -> RequestResult:
+                   movements: DataFrame | None = None, audit: DataFrame | None = None,
+                   window: int = 50_000) -> RequestResult:
     """Apply the catalogue requests of the given ops in time order, each seeing earlier ones."""
     r = requests.filter(F.col("op").isin(*ops))
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
@@ -188,7 +256,7 @@ def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "upd
         F.col("request_id").alias("claim_id"), F.col("_pid").alias("product_id"), claim_code.alias("barcode"),
         _order_key().alias("t"), F.col("_reason").isNull().alias("ok"))
     holders = products.select(F.col("id").alias("product_id"), "barcode")
-    verdict = resolve_barcode_claims(holders, claims)
+    verdict = resolve_barcode_claims(holders, claims, window=window)
     r = r.join(verdict.withColumnRenamed("claim_id", "request_id"), "request_id", "left")
     dup = F.when(is_create, "duplicate_barcode").otherwise("barcode_taken")
     final_reason = F.coalesce("_reason", F.when(F.col("applied") == F.lit(False), dup))
