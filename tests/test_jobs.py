@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import duck
 from tillsight.plans import jobs
 from tillsight.sources.schemas import SHOP_TABLES
+from tillsight.sources.sinks import read_latest
 
 
 @pytest.fixture(scope="module")
@@ -23,37 +24,37 @@ def test_ingest_counts_and_rerun(spark, small, scratch):
         row = first[name]
         assert (row.rows_read, row.rows_repeated) == (n, n - d)
         assert row.rows_written + row.rows_quarantined == d
-        assert spark.read.parquet(os.path.join(scratch, name)).count() == row.rows_written
+        assert read_latest(spark, os.path.join(scratch, name)).count() == row.rows_written
     jobs.ingest_pos_tables(spark, small, scratch)
     for name in SHOP_TABLES:
-        assert spark.read.parquet(os.path.join(scratch, name)).count() == first[name].rows_written
+        assert read_latest(spark, os.path.join(scratch, name)).count() == first[name].rows_written
     for name, row in first.items():
         if row.rows_quarantined:
-            q = spark.read.parquet(os.path.join(scratch, "quarantine", name))
+            q = read_latest(spark, os.path.join(scratch, "quarantine", name))
             assert "broken_rules" in q.columns and q.count() == row.rows_quarantined
 
 
 def test_post_cart_batch_rerun_posts_once(spark, small, scratch):
     a = {r.cart_id: r for r in jobs.post_cart_batch(spark, small, scratch, batch="b1").collect()}
-    receipts = spark.read.parquet(os.path.join(scratch, "receipts"))
+    receipts = read_latest(spark, os.path.join(scratch, "receipts"), ["batch"])
     n = receipts.count()
     assert n == sum(1 for r in a.values() if r.status == "accepted")
     jobs.post_cart_batch(spark, small, scratch, batch="b1")
-    assert spark.read.parquet(os.path.join(scratch, "receipts")).count() == n
+    assert read_latest(spark, os.path.join(scratch, "receipts"), ["batch"]).count() == n
     # A later batch over the same carts finds them posted and posts nothing again.
     jobs.post_cart_batch(spark, small, scratch, batch="b2")
-    again = spark.read.parquet(os.path.join(scratch, "receipts"))
+    again = read_latest(spark, os.path.join(scratch, "receipts"), ["batch"])
     assert again.filter("batch = 'b2'").count() == 0
-    lines = spark.read.parquet(os.path.join(scratch, "receipt_lines"))
+    lines = read_latest(spark, os.path.join(scratch, "receipt_lines"), ["batch"])
     assert lines.select("id").distinct().count() == lines.count()
 
 
 def test_apply_stock_changes_rerun(spark, small, scratch):
     s1 = sorted(tuple(r) for r in jobs.apply_stock_changes(spark, small, scratch).collect())
-    moves = spark.read.parquet(os.path.join(scratch, "stock_movements")).count()
+    moves = read_latest(spark, os.path.join(scratch, "stock_movements"), ["batch"]).count()
     s2 = sorted(tuple(r) for r in jobs.apply_stock_changes(spark, small, scratch).collect())
     assert s1 == s2
-    assert spark.read.parquet(os.path.join(scratch, "stock_movements")).count() == moves
+    assert read_latest(spark, os.path.join(scratch, "stock_movements"), ["batch"]).count() == moves
     assert moves == sum(r[3] for r in s1)
 
 
@@ -61,7 +62,7 @@ def test_apply_product_requests_outputs(spark, small, scratch):
     res = jobs.apply_product_requests(spark, small, scratch).collect()
     assert {r.status for r in res} <= {"applied", "rejected"}
     assert all(r.product_id is None for r in res if r.op == "create")
-    cat = spark.read.parquet(os.path.join(scratch, "products"))
+    cat = read_latest(spark, os.path.join(scratch, "products"), ["batch"])
     assert cat.select("id").distinct().count() == cat.count()
 
 
@@ -71,14 +72,15 @@ def test_publish_dashboard_replaces(spark, small, scratch):
     assert first == second
     assert first["summary"] == 1 and first["active_users"] == 1
     assert first["recent_sales"] <= 20 and first["top_products"] <= 10
-    assert spark.read.parquet(os.path.join(scratch, "summary")).count() == 1
+    assert read_latest(spark, os.path.join(scratch, "summary"), ["as_of"]).count() == 1
 
 
 def test_purge_twice_removes_nothing_more(spark, small, scratch):
     first = jobs.purge_expired_sessions(spark, small, scratch).first()
     kept_dir = os.path.join(scratch, "kept")
     os.makedirs(kept_dir)
-    os.symlink(os.path.join(scratch, "staff_sessions"), os.path.join(kept_dir, "staff_sessions.parquet"))
+    read_latest(spark, os.path.join(scratch, "staff_sessions")).write.parquet(
+        os.path.join(kept_dir, "staff_sessions.parquet"))
     second = jobs.purge_expired_sessions(spark, kept_dir, os.path.join(scratch, "again")).first()
     assert second.removed == 0 and second.kept == first.kept
 
@@ -86,7 +88,8 @@ def test_purge_twice_removes_nothing_more(spark, small, scratch):
 def test_export_csv_has_header(spark, small, scratch):
     rows = jobs.export_sales_report(spark, small, scratch).collect()
     folder = [d for d in os.listdir(os.path.join(scratch, "export"))][0]
-    back = spark.read.option("header", True).csv(os.path.join(scratch, "export", folder))
+    run = sorted(os.listdir(os.path.join(scratch, "export", folder)))[-1]
+    back = spark.read.option("header", True).csv(os.path.join(scratch, "export", folder, run))
     assert back.columns == ["receipt_number", "sale_time", "cashier", "amount", "status"]
     assert back.count() == len(rows)
     assert all(r.amount.startswith("KES ") for r in rows)
@@ -96,6 +99,7 @@ def test_publish_dashboard_api_json(spark, small, scratch):
     jobs.publish_dashboard(spark, small, scratch, api_json=True)
     folder = os.path.join(scratch, "api", "summary")
     part = [d for d in os.listdir(folder) if d.startswith("as_of=")][0]
-    back = spark.read.json(os.path.join(folder, part))
+    run = sorted(os.listdir(os.path.join(folder, part)))[-1]
+    back = spark.read.json(os.path.join(folder, part, run))
     assert set(back.columns) == {"totalProducts", "totalStock", "todaySales", "todayTransactions",
                                  "activeCashiers", "activeAdmins"}

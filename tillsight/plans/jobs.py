@@ -1,10 +1,11 @@
 """Batch jobs: read the shop tables of a folder, apply a batch of requests or a housekeeping
 rule, write the resulting tables below an output folder, and return a summary.
 
-Every job is rerunnable: outputs are keyed by the batch (or the instant) and written with
-dynamic partition overwrite, new ids are derived from the input, so a rerun after a stop
-replaces what the stopped run wrote instead of adding to it. Intermediate results are
-checkpointed to the shared folder named by ``spark.checkpoint.dir``.
+Every job is rerunnable: outputs are appended as a new run keyed by the batch (or the instant)
+and readers take the latest run (see :mod:`tillsight.sources.sinks`); new ids are derived from
+the input, so a rerun after a stop replaces what the stopped run wrote instead of adding to it,
+and no job deletes anything. Intermediate results are checkpointed to the shared folder named
+by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tillsight.plans.defaults import AS_OF, SINCE
 from tillsight.session import run_dir
 from tillsight.sources import load
 from tillsight.sources.schemas import SCHEMAS, SHOP_TABLES, TIME_COLUMNS
-from tillsight.sources.sinks import read_if_present, table_dir, with_day, write_partitions, write_whole
+from tillsight.sources.sinks import RUN, new_run_id, read_if_present, read_latest, table_dir, with_day, write_run
 from tillsight.sources.tables import table_path
 
 
@@ -50,6 +51,8 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
 def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str, parallel_tables: int = 4) -> DataFrame:
     """Load the nine shop extracts, drop whole-row repeats, quarantine rule breakers, write
     clean tables partitioned by the UTC date of their main time column."""
+    run_id = new_run_id()
+
     def ingest_one(name: str) -> tuple:
         path = table_path(root, name)
         check_schema(spark, path, name)
@@ -60,10 +63,10 @@ def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str, parallel_tab
         summary = rows.agg(F.sum("_copies").alias("n"), F.count("*").alias("d"),
                            F.count_if(F.size("_rules") > 0).alias("q")).first()
         clean, part = with_day(rows.filter(F.size("_rules") == 0).drop("_rules", "_copies"), TIME_COLUMNS[name])
-        write_partitions(clean, table_dir(out_dir, name), part)
+        write_run(clean, table_dir(out_dir, name), run_id, part)
         bad = rows.filter(F.size("_rules") > 0).drop("_copies").withColumnRenamed("_rules", "broken_rules")
         bad, part_q = with_day(bad, TIME_COLUMNS[name])
-        write_partitions(bad, table_dir(out_dir, f"quarantine/{name}"), part_q)
+        write_run(bad, table_dir(out_dir, f"quarantine/{name}"), run_id, part_q)
         n, d, q = int(summary["n"] or 0), int(summary["d"]), int(summary["q"])
         return (name, n, n - d, q, d - q)
 
@@ -85,23 +88,23 @@ def post_cart_batch(spark: SparkSession, root: str, out_dir: str, batch: str = "
     partition.
     """
     carts = load(spark, root, "carts")
-    done = read_if_present(spark, table_dir(out_dir, "processed_carts"))
+    key = _key(batch)
+    done = read_if_present(spark, table_dir(out_dir, "processed_carts"), ["batch"])
     if done is not None:
-        carts = carts.join(done.filter(F.col("batch") != _key(batch)).select("cart_id"), "cart_id", "left_anti")
+        carts = carts.join(done.filter(F.col("batch") != key).select("cart_id"), "cart_id", "left_anti")
     post = C.post_sales(carts, load(spark, root, "products"), load(spark, root, "receipts"),
                         load(spark, root, "receipt_lines"), load(spark, root, "payments"),
                         load(spark, root, "stock_movements"), load(spark, root, "audit_logs"))
-    tag = F.lit(_key(batch))
+    run_id = new_run_id()
     outputs = {"receipts": post.receipts, "receipt_lines": post.receipt_lines, "payments": post.payments,
                "stock_movements": post.stock_movements, "audit_logs": post.audit_logs,
                "rejected_carts": post.rejected_carts, "dropped_lines": post.dropped_lines,
-               "cart_results": post.carts}
+               "cart_results": post.carts, "products": post.products,
+               "processed_carts": post.carts.select("cart_id", "status", "receipt_number")}
     for name, df in outputs.items():
-        write_partitions(df.withColumn("batch", tag), table_dir(out_dir, name), ["batch"])
-    write_whole(post.products, table_dir(out_dir, f"products/batch={_key(batch)}"))
-    write_partitions(post.carts.select("cart_id", "status", "receipt_number").withColumn("batch", tag),
-                     table_dir(out_dir, "processed_carts"), ["batch"])
-    return spark.read.parquet(table_dir(out_dir, "cart_results")).filter(F.col("batch") == _key(batch)).drop("batch")
+        write_run(df, table_dir(out_dir, name), run_id, fixed={"batch": key})
+    return (read_latest(spark, table_dir(out_dir, "cart_results"), ["batch"])
+            .filter(F.col("batch") == key).drop("batch"))
 
 
 # ---------------------------------------------------------------- stock changes
@@ -112,11 +115,10 @@ def apply_stock_changes(spark: SparkSession, root: str, out_dir: str, batch: str
     res = S.resolve_stock_changes(load(spark, root, "stock_changes"), products).changes.checkpoint(eager=True)
     rec = S.stock_change_records(res, products, load(spark, root, "stock_movements"),
                                  load(spark, root, "audit_logs"))
-    tag = F.lit(_key(batch))
-    for name in ("stock_movements", "audit_logs", "rejected_changes", "summary"):
-        write_partitions(rec[name].withColumn("batch", tag), table_dir(out_dir, name), ["batch"])
-    write_whole(rec["products"], table_dir(out_dir, f"products/batch={_key(batch)}"))
-    return spark.read.parquet(table_dir(out_dir, "summary")).filter(F.col("batch") == _key(batch)).drop("batch")
+    key, run_id = _key(batch), new_run_id()
+    for name in ("stock_movements", "audit_logs", "rejected_changes", "summary", "products"):
+        write_run(rec[name], table_dir(out_dir, name), run_id, fixed={"batch": key})
+    return read_latest(spark, table_dir(out_dir, "summary"), ["batch"]).filter(F.col("batch") == key).drop("batch")
 
 
 # ---------------------------------------------------------------- catalogue requests
@@ -125,17 +127,16 @@ def apply_product_requests(spark: SparkSession, root: str, out_dir: str, batch:
     """Apply create, update and deactivate requests in time order and upsert the catalogue."""
     res = P.apply_requests(load(spark, root, "product_requests"), load(spark, root, "products"),
                            movements=load(spark, root, "stock_movements"), audit=load(spark, root, "audit_logs"))
-    tag = F.lit(_key(batch))
+    key, run_id = _key(batch), new_run_id()
     summary = res.requests.select(
         "request_id", "op", F.when(F.col("ok"), "applied").otherwise("rejected").alias("status"),
         F.when(F.col("op") != "create", F.col("product_id")).alias("product_id"))
     rejected = res.requests.filter(~F.col("ok")).select("request_id", "op", "product_id", "reason", "requested_at")
     for name, df in {"stock_movements": res.movements, "audit_logs": res.audit, "rejected_requests": rejected,
-                     "request_results": summary}.items():
-        write_partitions(df.withColumn("batch", tag), table_dir(out_dir, name), ["batch"])
-    write_whole(res.products, table_dir(out_dir, f"products/batch={_key(batch)}"))
-    return (spark.read.parquet(table_dir(out_dir, "request_results"))
-            .filter(F.col("batch") == _key(batch)).drop("batch"))
+                     "request_results": summary, "products": res.products}.items():
+        write_run(df, table_dir(out_dir, name), run_id, fixed={"batch": key})
+    return (read_latest(spark, table_dir(out_dir, "request_results"), ["batch"])
+            .filter(F.col("batch") == key).drop("batch"))
 
 
 # ---------------------------------------------------------------- dashboard
@@ -171,16 +172,17 @@ def publish_dashboard(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF,
     """Write each dashboard report to its own table, tagged with as_of (a rerun replaces it).
 
     With ``api_json`` each report is also written as JSON lines shaped like the dashboard's
-    responses, under ``api/<report>/as_of=<instant>``.
+    responses, under ``api/<report>/as_of=<instant>/run=<id>`` (the latest run is current).
     """
-    key = _key(as_of)
+    key, run_id = _key(as_of), new_run_id()
 
     def publish(item):
         name, df = item
-        write_partitions(df.withColumn("as_of", F.lit(key)), table_dir(out_dir, name), ["as_of"])
+        write_run(df, table_dir(out_dir, name), run_id, fixed={"as_of": key})
         if api_json:
-            api_shape(df).write.mode("overwrite").json(table_dir(out_dir, f"api/{name}/as_of={key}"))
-        written = spark.read.parquet(table_dir(out_dir, name)).filter(F.col("as_of") == key)
+            api_shape(df).write.mode("errorifexists").json(
+                table_dir(out_dir, f"api/{name}/as_of={key}/{RUN}={run_id}"))
+        written = read_latest(spark, table_dir(out_dir, name), ["as_of"]).filter(F.col("as_of") == key)
         return written.agg(F.count("*").alias("rows_written")).select(F.lit(name).alias("report"), "rows_written")
 
     # Reports are independent small jobs; they are submitted together.
@@ -192,10 +194,11 @@ def publish_dashboard(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF,
 # ---------------------------------------------------------------- sessions
 
 def purge_expired_sessions(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF) -> DataFrame:
-    """Rewrite the session table without sessions that expired before as_of."""
+    """Rewrite the session table without sessions that expired before as_of (as a new run)."""
     s = load(spark, root, "staff_sessions").distinct().checkpoint(eager=True)
     gone = F.col("expires_at") < ts(as_of)
-    write_whole(s.filter(~gone), table_dir(out_dir, "staff_sessions"))
+    # The new version of the whole table is a new run; readers take the latest run.
+    write_run(s.filter(~gone), table_dir(out_dir, "staff_sessions"), new_run_id())
     return s.agg(F.count_distinct(F.when(gone, F.col("id"))).alias("removed"),
                  F.count_distinct(F.when(~gone, F.col("id"))).alias("kept"))
 
@@ -217,10 +220,14 @@ def sales_report(receipts: DataFrame, staff: DataFrame, since, as_of) -> DataFra
 
 
 def export_sales_report(spark: SparkSession, root: str, out_dir: str, since=SINCE, as_of=AS_OF) -> DataFrame:
-    """Write the period's sales report as CSV with a header; an export of the same period is replaced."""
+    """Write the period's sales report as CSV with a header.
+
+    Each export of a period is a new ``run=<id>`` folder under the period's folder; the latest
+    run (ids sort by time) is the current export, so a new export replaces the earlier one.
+    """
     report = sales_report(load(spark, root, "receipts"), load(spark, root, "staff"), since, as_of)
-    path = table_dir(out_dir, f"export/sales_{_key(since)}_{_key(as_of)}")
-    report.write.mode("overwrite").option("header", True).csv(path)
+    path = table_dir(out_dir, f"export/sales_{_key(since)}_{_key(as_of)}/{RUN}={new_run_id()}")
+    report.write.mode("errorifexists").option("header", True).csv(path)
     return report
 
 
@@ -234,8 +241,9 @@ def rebuild_stock_balances(spark: SparkSession, root: str, out_dir: str) -> Data
              .withColumn("quantity", F.when(F.col("ledger_quantity") >= 0, F.col("ledger_quantity").cast("int"))
                          .otherwise(F.col("quantity")))
              .drop("ledger_quantity"))
-    write_whole(fixed, table_dir(out_dir, "products"))
-    write_whole(diff.filter(F.col("ledger_quantity") < 0), table_dir(out_dir, "negative_stock_review"))
+    run_id = new_run_id()
+    write_run(fixed, table_dir(out_dir, "products"), run_id)
+    write_run(diff.filter(F.col("ledger_quantity") < 0), table_dir(out_dir, "negative_stock_review"), run_id)
     return diff
 
 

@@ -1,36 +1,58 @@
-"""Writers for job outputs.
+"""Writers and readers for job outputs.
 
-Outputs are Parquet tables below a job's output folder. Writes replace only the partitions
-they produce (dynamic partition overwrite), so rerunning a job for the same batch or instant
-replaces its earlier output instead of adding to it.
+Outputs are Parquet tables below a job's output folder, written append-only: every run adds its
+rows under a new ``run=<id>`` partition (ids sort by start time) and never deletes anything.
+Readers take the latest run per scope (a batch, an instant, or the whole table), so rerunning a
+job for the same batch or instant replaces its earlier output as far as every reader is
+concerned, without doubled rows and without removing files of other runs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RUN = "run"
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions present in ``df``.
 
-    Rows are rebalanced on the partition columns first: adaptive execution then sizes the
-    write tasks from the data, coalescing small partitions and splitting large ones, so each
-    output partition gets a few well-sized files instead of one file per task.
+def new_run_id() -> str:
+    """A run id that sorts by start time (UTC, microseconds) and is unique."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def write_run(df: DataFrame, path: str, run_id: str, partition_by: list[str] | None = None,
+              fixed: dict[str, str] | None = None) -> None:
+    """Write ``df`` as run ``run_id`` of the table at ``path``, touching nothing existing.
+
+    ``fixed`` names constant partition values (a batch, an instant) that come before the run in
+    the folder layout: ``path/batch=<b>/run=<id>/``. The run folder is new, so the write never
+    replaces files, and an empty result still leaves a file carrying the schema. Rows are
+    rebalanced on ``partition_by`` first: adaptive execution then sizes the write tasks from the
+    data, so each output partition gets a few well-sized files instead of one per task.
     """
+    target = path
+    for key, value in (fixed or {}).items():
+        target = os.path.join(target, f"{key}={value}")
+    target = os.path.join(target, f"{RUN}={run_id}")
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    else:
+        df.write.mode("errorifexists").parquet(target)
 
 
-def write_whole(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` as a whole new version of the table."""
-    df.write.mode("overwrite").parquet(path)
+def read_latest(spark: SparkSession, path: str, scope: list[str] | None = None) -> DataFrame:
+    """Rows of the latest run of the table at ``path``, per ``scope`` (whole table when empty)."""
+    df = spark.read.parquet(path)
+    keys = list(scope or [])
+    if keys:
+        latest = df.groupBy(*keys).agg(F.max(RUN).alias(RUN))
+        return df.join(latest, keys + [RUN], "left_semi").drop(RUN)
+    return df.filter(F.col(RUN) == df.agg(F.max(RUN)).scalar()).drop(RUN)
 
 
 def with_day(df: DataFrame, time_col: str | None, name: str = "day") -> tuple[DataFrame, list[str]]:
@@ -44,15 +66,11 @@ def table_dir(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, name)
 
 
-def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_dir(out_dir, name))
-
-
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+def read_if_present(spark: SparkSession, path: str, scope: list[str] | None = None) -> DataFrame | None:
+    """Latest rows of the table at ``path``, or None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return read_latest(spark, path, scope)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise

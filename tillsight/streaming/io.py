@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.sources.schemas import SCHEMAS
+from tillsight.sources.sinks import new_run_id
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,23 +22,28 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 def batch_writer(path: str):
-    """foreachBatch function writing each micro-batch to ``path/batch_id=<n>``.
+    """foreachBatch function writing each micro-batch to ``path/batch_id=<n>/attempt=<id>``.
 
-    A replayed batch overwrites its own folder, so a restart never duplicates rows.
+    A batch replayed after a restart is written again as a new attempt with the same rows;
+    readers keep one attempt per batch, so a restart never duplicates rows and nothing written
+    earlier is removed.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        target = os.path.join(path, f"batch_id={batch_id}", f"attempt={new_run_id()}")
+        df.write.mode("errorifexists").parquet(target)
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batches written by :func:`batch_writer` (empty when nothing was written)."""
+    """One attempt of every batch written by :func:`batch_writer` (empty when nothing was)."""
     try:
-        return spark.read.parquet(path)
+        df = spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
         raise
+    chosen = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_by_key(df: DataFrame, keys: list[str], deleted: str | None = None) -> DataFrame:
