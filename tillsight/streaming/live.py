@@ -26,8 +26,9 @@ LATENESS = "4 days"
 CONTINUOUS = {"processingTime": "30 seconds"}
 
 
-# State lives in RocksDB (local disk, incremental checkpoints) rather than on the executor heap,
-# unless the session already chose another provider.
+# RocksDB keeps state on local disk with incremental checkpoints instead of the executor heap;
+# call use_disk_state(spark) before starting streams whose state is large (for example exact
+# de-duplication of every movement id in live_stock at full scale).
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
@@ -41,7 +42,6 @@ def use_disk_state(spark: SparkSession) -> None:
 
 
 def _start(df: DataFrame, out_dir: str, name: str, mode: str, trigger: dict | None, sink=None):
-    use_disk_state(df.sparkSession)
     w = df.writeStream.outputMode(mode).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
     w = w.trigger(**(trigger or CONTINUOUS))
     if sink is None:
@@ -144,7 +144,6 @@ def window_units(lines: DataFrame) -> DataFrame:
 def start_live_rolling_top(spark, root, out_dir, trigger=None, arrival_bound="2 days", max_files=None):
     """Per micro-batch, add its lines' units per (window, product); sums over batches are final."""
     sink = batch_writer(os.path.join(out_dir, "rolling_units"))
-    use_disk_state(spark)
     return (sold_lines_stream(spark, root, arrival_bound, max_files).writeStream
             .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "rolling_units"))
             .trigger(**(trigger or CONTINUOUS))
@@ -220,7 +219,6 @@ def hourly_load(sessions: DataFrame) -> DataFrame:
 def start_fixed_expiry_sessions(spark, root, out_dir, trigger=None, lateness=LATENESS, max_files=None):
     """Per micro-batch, add its new sessions' hourly counts; sums over batches are final."""
     sink = batch_writer(os.path.join(out_dir, "hourly_sessions"))
-    use_disk_state(spark)
     return (fixed_expiry_sessions_stream(spark, root, lateness, max_files).writeStream
             .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "hourly_sessions"))
             .trigger(**(trigger or CONTINUOUS))
