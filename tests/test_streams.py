@@ -69,3 +69,15 @@ def test_stream_restart_matches_batch(spark, parts, tmp_path, name):
     got = read(spark, out).collect()
     want = duck(root).execute(reference_sql(name)).fetchall()
     assert_same(got, want, name)
+
+
+def test_disk_state_restart(spark, parts, tmp_path):
+    """The same restart check with state kept in RocksDB."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, live.HEAP_STATE_STORE)
+    live.use_disk_state(spark)
+    try:
+        assert spark.conf.get(key) == live.STATE_STORE
+        test_stream_restart_matches_batch(spark, parts, tmp_path, "live_stock")
+    finally:
+        spark.conf.set(key, before)
