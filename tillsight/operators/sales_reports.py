@@ -338,14 +338,16 @@ def sale_detail(receipts: DataFrame, staff: DataFrame, lines: DataFrame, payment
     """
     item = F.struct("id", "product_id", "barcode", "product_name", "quantity", "unit_price",
                     "discount", "total_price")
-    items = (lines.select("sale_id", item.alias("i")).distinct().groupBy(F.col("sale_id").alias("id"))
+    items = (lines.select("sale_id", item.alias("i")).repartition("sale_id").distinct()
+             .groupBy(F.col("sale_id").alias("id"))
              .agg(F.array_sort(F.collect_list("i")).alias("items")))
     pay = F.struct("id", "payment_method", "amount", "status", "created_at", "completed_at")
-    pays = (payments.select("sale_id", pay.alias("p")).distinct().groupBy(F.col("sale_id").alias("id"))
+    pays = (payments.select("sale_id", pay.alias("p")).repartition("sale_id").distinct()
+            .groupBy(F.col("sale_id").alias("id"))
             .agg(F.array_sort(F.collect_list("p")).alias("payments")))
     cashier = staff.select(F.col("id").alias("cashier_id"), F.col("username").alias("cashier_username"),
                            F.col("full_name").alias("cashier_name"))
-    head = receipts.distinct()
+    head = receipts.repartition("id").distinct()
     empty_items = F.array().cast(items.schema["items"].dataType)
     empty_pays = F.array().cast(pays.schema["payments"].dataType)
     return (head.join(cashier, "cashier_id", "left").join(items, "id", "left").join(pays, "id", "left")
