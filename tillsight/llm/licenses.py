@@ -13,7 +13,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.store import save
+from tillsight.llm.store import once, save
 
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what separates lower-case words
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
@@ -105,8 +105,8 @@ def count_words(text: Column) -> Column:
 
 def phrase_places(words: Column, phrase: list[str]) -> Column:
     """Numbers of the words at which the phrase's words stand one after the other."""
-    fits = lambda i: reduce(and_, (F.get(words, i + j) == word for j, word in enumerate(phrase)))
-    return F.filter(F.sequence(F.lit(0), F.size(words) - 1), fits)
+    fits = lambda all_, i: reduce(and_, (F.get(all_, i + j) == word for j, word in enumerate(phrase)))
+    return once(words, lambda all_: F.filter(F.sequence(F.lit(0), F.size(all_) - 1), lambda i: fits(all_, i)))
 
 
 def detect_rules(texts: DataFrame) -> DataFrame:
@@ -155,10 +155,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     words = F.split(F.trim("words"), " ")
     places = []
     for phrase, label in PHRASES:
-        places.append(F.when(F.contains("words", F.lit(f" {phrase} ")), phrase_places(F.col("w"), phrase.split()))
+        places.append(F.when(F.contains("words", F.lit(f" {phrase} ")), phrase_places(words, phrase.split()))
                       .otherwise(F.array().cast("array<int>")))
     texts = rows.filter("words is not null")
-    base = (texts.withColumn("w", words).select("doc_id", "k", *(p.alias(f"p{i}") for i, p in enumerate(places)))
+    base = (texts.select("doc_id", "k", *(p.alias(f"p{i}") for i, p in enumerate(places)))
             .select("doc_id", "k", F.concat(*(f"p{i}" for i in range(len(places)))).alias("at"),
                     F.array_compact(F.array(*(F.when(F.size(f"p{i}") > 0, F.lit(label)) for i, (_, label) in enumerate(PHRASES)))).alias("base"))
             .filter(F.size("at") > 0).dropDuplicates(["doc_id", "k"]))

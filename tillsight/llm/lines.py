@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.store import save
+from tillsight.llm.store import once, save
 
 
 def text_lines(text: Column) -> Column:
@@ -28,7 +28,8 @@ def line_runs(docs: DataFrame, run: int) -> DataFrame:
                                                                            (F.trim(line) == "").alias("blank")))
     hashed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("k"),
                          F.filter(lines, lambda line: ~line["blank"]).alias("lines")).filter(F.size("lines") >= run)
-    windows = F.transform(F.sequence(F.lit(1), F.size("lines") - run + 1), lambda at: F.slice("lines", at, run))
+    windows = once(F.col("lines"), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_) - run + 1), lambda at: F.slice(all_, at, run)))
     return hashed.select("doc_id", "k", F.explode(windows).alias("w")).select(
         "doc_id", "k", F.array_min(F.col("w.h")).alias("mark"), F.xxhash64("w.h").alias("same"),
         F.col("w")[0]["i"].alias("low"), F.col("w")[run - 1]["i"].alias("high"))
@@ -60,7 +61,7 @@ def drop_repeated_lines(docs: DataFrame, run: int = 2) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("k"))
     joined = rows.join(gone, (F.col("k") == F.col("key")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("d")), "left")
     lines = text_lines(F.col("row.text"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    kept = F.array_join(F.transform(stay, lambda i: lines[i]), "\n")
+    kept = once(lines, lambda all_: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("gone")), lambda i: all_[i]), "\n"))
     return joined.select("row", F.size(lines).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_gone"),
                          F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("kept"))
