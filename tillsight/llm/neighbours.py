@@ -30,6 +30,8 @@ class Router:
     probes: int  # partitions to look into for the recall asked for
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
+        if not len(vectors):
+            return np.zeros((0, self.weights.shape[1]))
         return vectors / self.scale @ self.weights[:-1] + self.weights[-1]
 
 
@@ -115,6 +117,8 @@ def learn_router(vectors: np.ndarray, partitions: int, recall: float, steps: int
 
 def matrix(column: pa.Array | pd.Series) -> np.ndarray:
     """Vectors of a column as rows of doubles."""
+    if not len(column):
+        return np.zeros((0, 0))
     if isinstance(column, pd.Series):
         return np.array(column.tolist(), np.float64).reshape(len(column), -1)
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
