@@ -182,15 +182,16 @@ def repeat_spans(docs: DataFrame, length: int) -> DataFrame:
     pieces = (anchors.groupBy("piece").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
               .filter("n > 1").select("piece", (F.col("a") != F.col("b")).alias("differ")))
     shared = save(anchors.join(save(pieces, "pieces"), "piece"), "shared")
-    contexts = shared.groupBy("piece", "around", "differ").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "at", "low", "high")).alias("one"))
-    contexts = save(contexts, "contexts")
-    whole = (shared.join(contexts.filter("n > 1").select("piece", "around"), ["piece", "around"])
-             .select("doc_id", "text_key", "low", "high"))
-    open_ = contexts.filter("differ")
-    blocks = open_.groupBy("piece").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
+    # Where all texts around an anchor are equal, every string that it serves is a repeat.
+    starts = ["doc_id", "text_key", "low", "high"]
+    differ = shared.filter("differ")
+    contexts = save(differ.groupBy("piece", "around").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "at", "low", "high")).alias("one")), "contexts")
+    several = contexts.filter("n > 1").select("piece", "around")
+    whole = shared.filter("not differ").select(*starts).unionByName(differ.join(several, ["piece", "around"]).select(*starts))
+    blocks = contexts.groupBy("piece").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("around"), "n_blocks").cast("int")
-    placed = (open_.join(blocks, "piece").withColumn("own", own)
+    placed = (contexts.join(blocks, "piece").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
               .select("piece", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                       (F.col("n") == 1).cast("int").alias("single"), "one.*"))
