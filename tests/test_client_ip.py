@@ -21,7 +21,7 @@ def model(sessions, audit):
         rid, user, when, recorded = a[0], a[1], a[7], a[6]
         logins = [s for s in sessions if s[1] == user and s[2] <= when]
         peer = max(logins, key=lambda s: s[2])[5] if logins else None
-        out[("audit", rid)] = first_entry(recorded) or peer
+        out[("audit", rid)] = first_entry(recorded) or first_entry(peer)
     return out
 
 
@@ -46,6 +46,7 @@ def test_client_ip_matches_model(spark):
         (12, 7, "LOGOUT", None, None, "x", "2001:db8::7, 203.0.113.5", at(95)),
         (13, 8, "LOGIN", None, None, "x", None, at(11)),                # peer has no address
         (14, 9, "LOGIN", None, None, "x", "   ", at(21)),
+        (16, 7, "LOGIN", None, None, "x", "", at(40)),                  # peer recorded a list
         (15, None, "LOGIN", None, None, "x", None, at(22)),
     ]
     got = {(r.source, r.row_id): r.client_ip for r in client_ip(

@@ -47,12 +47,12 @@ def deliver(parts_dir, src, dest, half):
         target = os.path.join(dest, f"{name}.parquet")
         os.makedirs(target, exist_ok=True)
         for i, f in enumerate(chosen):
-            copied = shutil.copy(f, target)
+            copied = shutil.copyfile(f, os.path.join(target, os.path.basename(f)))
             # The file source takes files in modification-time order: make it the arrival order.
             stamp = 1_700_000_000 + half * 100 + i
             os.utime(copied, (stamp, stamp))
-    for name in STATIC_TABLES:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dest, f"{name}.parquet"))
+    for name in STATIC_TABLES if half == 1 else ():
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dest, f"{name}.parquet"))
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.text import trim_ws
+
 
 def active_products(products: DataFrame) -> DataFrame:
     """Every product flagged active, values as stored."""
@@ -58,7 +60,7 @@ def barcode_status(carts: DataFrame, products: DataFrame) -> DataFrame:
     Active products are reduced to one row per barcode (lowest id) before the join, so a
     barcode shared by several products cannot multiply scan rows.
     """
-    scans = scanned_codes(carts).select("cart_id", "line", F.trim(F.col("item.barcode")).alias("code"))
+    scans = scanned_codes(carts).select("cart_id", "line", trim_ws(F.col("item.barcode")).alias("code"))
     by_code = (products.filter(F.col("is_active"))
                .groupBy(F.col("barcode").alias("code"))
                .agg(F.min("id").alias("product_id"), F.min_by("quantity", "id").alias("qty")))
@@ -80,17 +82,22 @@ def username_match(staff: DataFrame, name: str) -> DataFrame:
 def inventory_value(products: DataFrame) -> DataFrame:
     """Active stock valued at cost and at shelf price per stored category, plus a grand total.
 
-    A rollup gives the per-category rows and the total row in one aggregation; grouping()
-    tells the total apart from the null-category group.
+    The total sums up the category rows, so there is one even without active products.
     """
     p = products.filter(F.col("is_active"))
     q = F.col("quantity").cast("decimal(10,0)")
-    g = p.rollup("category").agg(
+    g = p.groupBy("category").agg(
         F.count("*").alias("products"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.sum(q * F.col("buying_price")).cast("decimal(38,2)").alias("cost_value"),
         F.sum(q * F.col("selling_price")).cast("decimal(38,2)").alias("retail_value"),
-        (F.grouping("category") == 1).alias("is_total"))
+        F.lit(False).alias("is_total"))
+    total = g.agg(
+        F.lit(None).cast("string").alias("category"),
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("products", "units")),
+        *(F.sum(c).cast("decimal(38,2)").alias(c) for c in ("cost_value", "retail_value")),
+        F.lit(True).alias("is_total"))
+    g = g.unionByName(total)
     zero = F.lit(0).cast("decimal(38,2)")
     return g.select(
         "category", "is_total", "products", "units",

@@ -33,17 +33,25 @@ def weekly_units(lines: DataFrame, receipts: DataFrame, as_of, weeks: int) -> Da
 
 def demand_forecast(lines: DataFrame, receipts: DataFrame, products: DataFrame, movements: DataFrame, as_of,
                     weeks: int = 8, alpha: float = 0.5) -> DataFrame:
-    """Forecast units of the next 7 days per product sold in the last ``weeks`` weeks."""
+    """Forecast units of the next 7 days per product, over the weeks since it was created.
+
+    Products that sold nothing are forecast at 0; sales of products that the catalogue lacks are
+    forecast over all ``weeks`` weeks.
+    """
     w = weekly_units(lines, receipts, as_of, weeks)
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("age"))
-    full = sum(alpha * (1 - alpha) ** k for k in range(weeks))
     agg = w.groupBy("product_id").agg(
-        (F.sum(weight * F.col("units")) / F.lit(full)).alias("forecast_units"),
+        F.sum(weight * F.col("units")).alias("weighted"),
         F.sum(F.when(F.col("age") == 0, F.col("units")).otherwise(0)).cast("bigint").alias("last_7d_units"),
         (F.sum(F.when(F.col("age") < 4, F.col("units")).otherwise(0)) / F.lit(28.0)).alias("avg_daily_28d"))
-    p = products.select(F.col("id").alias("product_id"), "name", "quantity", "minimum_stock")
+    p = products.select(F.col("id").alias("product_id"), "name", "quantity", "minimum_stock", "created_at")
     led = ledger_balances(movements).select("product_id", F.col("ledger_quantity").alias("ledger_on_hand"))
-    j = agg.join(p, "product_id", "left").join(led, "product_id", "left")
+    j = p.join(agg, "product_id", "full").join(led, "product_id", "left")
+    lived = F.ceil((F.unix_micros(ts(instant(as_of))) - F.unix_micros("created_at")) / F.lit(7 * 86400 * 1_000_000))
+    observed = F.greatest(F.lit(1), F.least(F.lit(weeks), F.coalesce(lived, F.lit(weeks))))
+    # The weights alpha * (1 - alpha)^age of the observed weeks add up to 1 - (1 - alpha)^weeks.
+    j = j.withColumn("forecast_units", F.coalesce("weighted", F.lit(0.0)) / (1 - F.pow(F.lit(1 - alpha), observed)))
+    j = j.fillna(0, ["last_7d_units", "avg_daily_28d"])
     daily = F.col("forecast_units") / F.lit(7.0)
     return j.select(
         "product_id", "name", F.round("forecast_units", 2).alias("forecast_units"), "last_7d_units",

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.text import trim_ws
+
 DEC = "decimal(12,2)"
 TEXT_KEEP_EMPTY = ["description", "category", "unit"]
 NUMBERS = ["buying_price", "selling_price", "minimum_stock"]
@@ -97,8 +99,7 @@ def _claims_window_pass(holders: DataFrame, c: DataFrame, width: int) -> DataFra
                        .withColumn("state", F.coalesce("_w", "state")).drop("_w"))
 
 
-def resolve_barcode_claims(holders: DataFrame, claims: DataFrame, max_rounds: int | None = None,
-                           window: int = 50_000) -> DataFrame:
+def resolve_barcode_claims(holders: DataFrame, claims: DataFrame, window: int = 50_000) -> DataFrame:
     """Which barcode claims succeed when a claim fails if another product holds its barcode.
 
     ``holders``: (product_id, barcode) before any claim. ``claims``: (claim_id, product_id,
@@ -116,15 +117,11 @@ def resolve_barcode_claims(holders: DataFrame, claims: DataFrame, max_rounds: in
                           first.alias("t"), F.lit("A").alias("state"))
     c = _checkpoint(claims.select("claim_id", "product_id", "barcode", "t",
                                   F.when(F.col("ok"), F.lit("U")).otherwise(F.lit("R")).alias("state")))
-    rounds = 0
     while True:
         if window:
             c = _claims_window_pass(holders, c, window)
         if not c.filter(F.col("state") == "U").limit(1).count():
             break
-        if max_rounds is not None and rounds >= max_rounds:
-            break
-        rounds += 1
         ev = init.unionByName(c).filter(F.col("state") != "R").select(
             F.col("product_id").alias("y"), F.col("barcode").alias("b"), F.col("t").alias("et"),
             F.col("state").alias("es"))
@@ -207,7 +204,7 @@ class RequestResult:
 
 
 def _create_values(base_id: int):
-    trimmed_barcode, trimmed_name = F.trim(F.col("barcode")), F.trim(F.col("name"))
+    trimmed_barcode, trimmed_name = trim_ws(F.col("barcode")), trim_ws(F.col("name"))
     ms = F.col("minimum_stock")
     unit = F.col("unit")
     return {
@@ -250,7 +247,7 @@ def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "upd
     r = r.withColumn("_reason", reason).withColumn("_pid", F.when(is_create, F.lit(base_id) + F.col("request_id"))
                                                    .otherwise(F.col("product_id")))
     sets_barcode = is_create | (is_update & _has("barcode") & F.col("barcode").isNotNull() & (F.col("barcode") != ""))
-    claim_code = F.when(is_create, F.trim(F.col("barcode"))).otherwise(F.col("barcode"))
+    claim_code = F.when(is_create, trim_ws(F.col("barcode"))).otherwise(F.col("barcode"))
     r = _checkpoint(r)
     claims = r.filter(sets_barcode).select(
         F.col("request_id").alias("claim_id"), F.col("_pid").alias("product_id"), claim_code.alias("barcode"),

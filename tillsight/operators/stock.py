@@ -82,8 +82,7 @@ class StockResult:
     rounds: int
 
 
-def resolve_stock_changes(changes: DataFrame, products: DataFrame, max_rounds: int | None = None,
-                          window: int = 50_000) -> StockResult:
+def resolve_stock_changes(changes: DataFrame, products: DataFrame, window: int = 50_000) -> StockResult:
     """Status and before/after stock of every change.
 
     Before every parallel round, the next ``window`` valid changes from the earliest undecided
@@ -99,15 +98,13 @@ def resolve_stock_changes(changes: DataFrame, products: DataFrame, max_rounds: i
               .when(F.col("_known").isNull(), "not_found"))
     c = _checkpoint(c.withColumn("_static", static).withColumn(
         "state", F.when(F.col("_static").isNull(), F.lit("U")).otherwise(F.lit("R"))))
-    rounds = 0
     bucket = hour_bucket("created_at")
+    rounds = 0
     while True:
         if window:
             c = _window_pass(c, window)
         if not c.filter(F.col("state") == "U").limit(1).count():
             break
-        if max_rounds is not None and rounds >= max_rounds:
-            break
         rounds += 1
         v = c.filter(F.col("_static").isNull())
         q = F.col("quantity")
@@ -166,9 +163,11 @@ def stock_change_records(result: DataFrame, products: DataFrame, movements: Data
         F.concat(F.col("name"), F.lit(": "), F.col("quantity_before").cast("string"), F.lit(" -> "),
                  F.col("quantity_after").cast("string")).alias("description"),
         F.lit(None).cast("string").alias("ip_address"), "created_at")
-    last = ok.groupBy("product_id").agg(F.max_by("quantity_after", F.struct(*ORDER)).alias("_end"))
+    last = ok.groupBy("product_id").agg(F.max_by("quantity_after", F.struct(*ORDER)).alias("_end"),
+                                          F.max("created_at").alias("_at"))
     new_products = (products.join(last.withColumnRenamed("product_id", "id"), "id", "left")
-                    .withColumn("quantity", F.coalesce(F.col("_end").cast("int"), F.col("quantity"))).drop("_end"))
+                    .withColumn("quantity", F.coalesce(F.col("_end").cast("int"), F.col("quantity")))
+                    .withColumn("updated_at", F.greatest("updated_at", "_at")).drop("_end", "_at"))
     rejected = result.filter(F.col("status") != "applied").select(
         "change_id", "product_id", "movement_type", "quantity", F.col("status").alias("reason"), "created_at")
     summary = (result.filter(F.col("product_id").isNotNull()).groupBy("product_id")

@@ -13,6 +13,7 @@ import json
 import os
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -452,9 +453,11 @@ def read_payment_match(spark: SparkSession, out_dir: str, within: str = "1 hour"
     """One row per request: 'matched' within the limit, 'late' beyond it, else 'unconfirmed'."""
     req = spark.read.parquet(os.path.join(out_dir, "mpesa_requests"))
     try:
-        matches = spark.read.parquet(os.path.join(out_dir, "mpesa_matches"))
-    except Exception:
-        matches = spark.createDataFrame([], MATCHES)
+        matches = spark.read.schema(MATCHES).parquet(os.path.join(out_dir, "mpesa_matches"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        matches = spark.createDataFrame([], MATCHES)  # no request has been confirmed yet
     best = matches.groupBy("payment_id").agg(F.min_by(F.struct("completed_at", "mpesa_receipt_number"),
                                                       "completed_at").alias("m"))
     j = req.join(best, "payment_id", "left")
