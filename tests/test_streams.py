@@ -1,4 +1,5 @@
-"""Streams delivered in several files and restarted from their checkpoint give the batch result."""
+"""Streams delivered in several files, the latest months first, and restarted from their checkpoint
+give the batch result."""
 
 import glob
 import os
@@ -43,12 +44,13 @@ def parts(spark, data_dir, tmp_path_factory):
 def deliver(parts_dir, src, dest, half):
     for name in STREAM_TABLES:
         files = sorted(glob.glob(os.path.join(parts_dir, name, "part-*.parquet")))
-        chosen = files[:3] if half == 1 else files[3:]
+        # Last files first: nearly every later row is months behind the newest one seen.
+        chosen = (files[3:] if half == 1 else files[:3])[::-1]
         target = os.path.join(dest, f"{name}.parquet")
         os.makedirs(target, exist_ok=True)
         for i, f in enumerate(chosen):
             copied = shutil.copyfile(f, os.path.join(target, os.path.basename(f)))
-            # The file source takes files in modification-time order: make it the arrival order.
+            # The file source takes files in modification-time order: make it the order chosen.
             stamp = 1_700_000_000 + half * 100 + i
             os.utime(copied, (stamp, stamp))
     for name in STATIC_TABLES if half == 1 else ():
@@ -69,15 +71,3 @@ def test_stream_restart_matches_batch(spark, parts, tmp_path, name):
     got = read(spark, out).collect()
     want = duck(root).execute(reference_sql(name)).fetchall()
     assert_same(got, want, name)
-
-
-def test_disk_state_restart(spark, parts, tmp_path):
-    """The same restart check with state kept in RocksDB."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, live.HEAP_STATE_STORE)
-    live.use_disk_state(spark)
-    try:
-        assert spark.conf.get(key) == live.STATE_STORE
-        test_stream_restart_matches_batch(spark, parts, tmp_path, "live_stock")
-    finally:
-        spark.conf.set(key, before)

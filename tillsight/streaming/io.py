@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.sources.schemas import SCHEMAS
@@ -21,39 +24,60 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def batch_writer(path: str):
-    """foreachBatch function writing each micro-batch to ``path/batch_id=<n>/attempt=<id>``.
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write a micro-batch's rows to ``path/batch_id=<n>/attempt=<id>``.
 
     A batch replayed after a restart is written again as a new attempt with the same rows;
     readers keep one attempt per batch, so a restart never duplicates rows and nothing written
     earlier is removed.
     """
-    def write(df: DataFrame, batch_id: int) -> None:
-        target = os.path.join(path, f"batch_id={batch_id}", f"attempt={new_run_id()}")
+    target = os.path.join(path, f"batch_id={batch_id}", f"attempt={new_run_id()}")
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    else:
         df.write.mode("errorifexists").parquet(target)
-    return write
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """One attempt of every batch written by :func:`batch_writer` (empty when nothing was)."""
+def read_batches(spark: SparkSession, path: str, schema: str, where: Column | None = None) -> DataFrame:
+    """One attempt of every batch written by :func:`write_batch` (empty when nothing was).
+
+    ``schema`` names the written columns; ``batch_id`` is added. ``where`` may restrict partition
+    columns, so that only the folders concerned are read.
+    """
+    full = f"{schema}, batch_id long, attempt string"
     try:
-        df = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
-        raise
+        df = spark.read.schema(full).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], full)
+    if where is not None:
+        df = df.filter(where)
     chosen = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def latest_by_key(df: DataFrame, keys: list[str], deleted: str | None = None) -> DataFrame:
-    """The last written version of every key in an upsert log (dropping tombstoned keys)."""
-    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
-    out = latest.select(*keys, "_v.*")
-    if deleted:
-        out = out.filter(~F.col(deleted)).drop(deleted)
-    return out
+def accept(batch: DataFrame, path: str, batch_id: int, keys: list[str], part: Column) -> tuple[DataFrame, DataFrame]:
+    """Store the rows of a micro-batch that no earlier batch delivered.
+
+    Rows equal in ``keys`` are one row delivered again, however much later. ``part`` must be the
+    same for them (their week, or a range of ids): it partitions the store, so a batch is compared
+    only with the partitions it touches. Returns the new rows and the rows that earlier batches
+    stored in those partitions, both read from the store, with the column ``part``. The batch's
+    own earlier attempts are left out, so a replayed batch accepts the same rows again.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(keys).withColumn("part", F.coalesce(part.cast("long"), F.lit(-1)))
+    # Weeks or ranges of a million ids: a short list even for a long history.
+    touched = [r.part for r in rows.select("part").distinct().collect()]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    before = read_batches(spark, path, schema, F.col("part").isin(touched) & (F.col("batch_id") < batch_id))
+    known = before.select(*(F.col(k).alias(f"known_{k}") for k in keys))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys))
+    write_batch(rows.join(known, same, "left_anti"), path, batch_id, ["part"])
+    # Read anew: the listing of files above is older than the write.
+    new = read_batches(spark, path, schema, F.col("part").isin(touched) & (F.col("batch_id") == batch_id))
+    return new.drop("batch_id"), before.drop("batch_id")
 
 
 def run_to_end(query) -> None:

@@ -1,160 +1,143 @@
 """The live streams: daily sales, rolling top sellers, activity sessions, hourly session load,
 stock on hand, low-stock alerts, mobile-money matching and receipt de-duplication.
 
-Each stream has a ``*_stream`` builder (the streaming DataFrame), a ``start_*`` function that
-starts it with a checkpoint and sink below ``out_dir``, and a ``read_*`` function giving the
-final result from the sink. ``lateness`` is how far behind the newest event time a row may
-arrive and still count; size it with the receipt lateness report.
+Rows count once and count whenever they arrive: there is no lateness limit. Each micro-batch is
+first reduced to the rows no earlier batch delivered (:func:`tillsight.streaming.io.accept`). From
+those a stream logs small partial figures (per day, hour or product) that simply add up, so a late
+row changes its own day and nothing is recomputed. Only low-stock alerts depend on order; they are
+worked out again for the products of the batch, from their earliest new movement on.
+
+Each stream has a ``start_*`` function that runs it with its checkpoint, store and log below
+``out_dir``, and a ``read_*`` function giving the result so far.
 """
 
 from __future__ import annotations
 
-import json
 import os
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.sources import load
-from tillsight.streaming.io import batch_writer, latest_by_key, read_batches, stream_table
+from tillsight.streaming.io import accept, read_batches, stream_table, write_batch
 
-LATENESS = "4 days"
 CONTINUOUS = {"processingTime": "30 seconds"}
+ID_RANGE = 1_000_000  # ids in one partition of a store without days
 
 
-# RocksDB keeps state on local disk with incremental checkpoints instead of the executor heap;
-# call use_disk_state(spark) before starting streams whose state is large (for example exact
-# de-duplication of every movement id in live_stock at full scale).
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+def week_number(time: str) -> Column:
+    return F.floor(F.unix_date(F.to_date(time)) / F.lit(7))
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Make RocksDB the state store of queries started from now on, if none was chosen."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, HEAP_STATE_STORE) == HEAP_STATE_STORE:
-        spark.conf.set(key, STATE_STORE)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+def _start(rows: DataFrame, out_dir: str, name: str, trigger: dict | None,
+           each: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    return (rows.writeStream.option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
+            .trigger(**(trigger or CONTINUOUS)).foreachBatch(each).start())
 
 
-def _start(df: DataFrame, out_dir: str, name: str, mode: str, trigger: dict | None, sink=None):
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
-    w = w.trigger(**(trigger or CONTINUOUS))
-    if sink is None:
-        w = w.foreachBatch(batch_writer(os.path.join(out_dir, name)))
-        return w.start()
-    return w.format("parquet").option("path", os.path.join(out_dir, name)).start()
+def _start_sums(rows: DataFrame, out_dir: str, name: str, trigger: dict | None, time: str,
+                figures: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Log ``figures`` of each batch's new rows, which have an ``id`` and the event time ``time``."""
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new, _ = accept(batch, os.path.join(out_dir, f"{name}_rows"), batch_id, ["id"], week_number(time))
+        write_batch(figures(new), os.path.join(out_dir, name), batch_id)
 
-def _log(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, name), schema)
+    return _start(rows, out_dir, name, trigger, each)
 
 
 # ---------------------------------------------------------------- daily sales
 
-LIVE_SALES = StructType([StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
-                         StructField("transactions", LongType()), StructField("sales", DecimalType(22, 2))])
+LIVE_SALES = "window_start timestamp, window_end timestamp, transactions long, sales decimal(22,2)"
 
 
-def live_sales_stream(spark: SparkSession, root: str, lateness: str = LATENESS, max_files: int | None = None):
-    """Completed receipts per UTC day, repeated deliveries counted once."""
-    r = (stream_table(spark, root, "receipts", max_files).filter(F.col("status") == "completed")
-         .select("id", "created_at", "total_amount")
-         .withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["id"]))
-    return (r.groupBy(F.window("created_at", "1 day")).agg(
-        F.count("*").alias("transactions"), F.sum("total_amount").cast("decimal(22,2)").alias("sales"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "transactions", "sales"))
+def day_sales(receipts: DataFrame) -> DataFrame:
+    """Receipts and their total per UTC day."""
+    return (receipts.groupBy(F.window("created_at", "1 day"))
+            .agg(F.count("*").alias("transactions"), F.sum("total_amount").cast("decimal(22,2)").alias("sales"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "transactions", "sales"))
 
 
-def start_live_sales(spark, root, out_dir, trigger=None, lateness=LATENESS, max_files=None):
-    """Emit updated day figures every trigger (30 s by default) to an upsert log."""
-    return _start(live_sales_stream(spark, root, lateness, max_files), out_dir, "live_sales", "update", trigger)
+def start_live_sales(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
+    """Completed receipts per UTC day, updated every trigger (30 s by default)."""
+    rows = (stream_table(spark, root, "receipts", max_files).filter(F.col("status") == "completed")
+            .select("id", "created_at", "total_amount"))
+    return _start_sums(rows, out_dir, "live_sales", trigger, "created_at", day_sales)
 
 
 def read_live_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(_log(spark, out_dir, "live_sales", LIVE_SALES), ["window_start"])
+    parts = read_batches(spark, os.path.join(out_dir, "live_sales"), LIVE_SALES)
+    return parts.groupBy("window_start", "window_end").agg(
+        F.sum("transactions").alias("transactions"), F.sum("sales").cast("decimal(22,2)").alias("sales"))
 
 
 # ---------------------------------------------------------------- receipt de-duplication
 
-def dedup_receipts_stream(spark, root, lateness: str = LATENESS, max_files=None):
-    """Every receipt once; copies are identical rows with the same event time."""
-    return (stream_table(spark, root, "receipts", max_files)
-            .select("id", "receipt_number", "cashier_id", "total_amount", "status", "created_at", "completed_at")
-            .withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["id"]))
+RECEIPTS = ("id long, receipt_number string, cashier_id long, total_amount decimal(12,2), status string, "
+            "created_at timestamp, completed_at timestamp")
+
+
+def start_dedup_receipts(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
+    """Append each receipt once, whenever its copies arrive."""
+    rows = stream_table(spark, root, "receipts", max_files).select(
+        "id", "receipt_number", "cashier_id", "total_amount", "status", "created_at", "completed_at")
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        accept(batch, os.path.join(out_dir, "receipts_once"), batch_id, ["id"], week_number("created_at"))
 
-def start_dedup_receipts(spark, root, out_dir, trigger=None, lateness=LATENESS, max_files=None):
-    """Append each receipt once to a Parquet table (the file sink commits exactly once)."""
-    return _start(dedup_receipts_stream(spark, root, lateness, max_files), out_dir, "receipts_once", "append",
-                  trigger, sink="parquet")
+    return _start(rows, out_dir, "receipts_once", trigger, each)
 
 
 def read_dedup_receipts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "receipts_once"))
+    return read_batches(spark, os.path.join(out_dir, "receipts_once"), f"{RECEIPTS}, part long").drop("batch_id", "part")
 
 
 # ---------------------------------------------------------------- rolling top sellers
 
-ROLLING = StructType([StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
-                      StructField("product_id", LongType()), StructField("units", LongType())])
+DAY_UNITS = "day timestamp, product_id long, units long"
 
 
-def sold_lines_stream(spark, root, arrival_bound: str = "2 days", max_files=None):
-    """Lines of completed receipts with their receipt's time, each line once.
+def start_live_rolling_top(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
+    """Units per (UTC day, product) of completed receipts' lines.
 
-    Lines carry no time of their own, so both sides are bounded by arrival: a line is matched
-    with its receipt when the two arrive within ``arrival_bound`` of each other, which bounds
-    the join state.
+    Lines and receipts arrive in one stream, in any order and any time apart. Each batch pairs
+    its new lines with all their receipts, and its new receipts with the lines already there.
     """
-    lines = (stream_table(spark, root, "receipt_lines", max_files)
-             .filter(F.col("product_id").isNotNull())
-             .select("id", "sale_id", "product_id", "quantity")
-             .withColumn("l_arrival", F.current_timestamp())
-             .withWatermark("l_arrival", arrival_bound).dropDuplicatesWithinWatermark(["id"]))
+    lines = (stream_table(spark, root, "receipt_lines", max_files).filter(F.col("product_id").isNotNull())
+             .select(F.lit("line").alias("kind"), "id", "sale_id", "product_id", "quantity"))
     receipts = (stream_table(spark, root, "receipts", max_files).filter(F.col("status") == "completed")
-                .select(F.col("id").alias("r_id"), "created_at")
-                .withColumn("r_arrival", F.current_timestamp())
-                .withWatermark("r_arrival", arrival_bound).dropDuplicatesWithinWatermark(["r_id"]))
-    cond = ((F.col("sale_id") == F.col("r_id"))
-            & (F.col("l_arrival") >= F.col("r_arrival") - F.expr(f"INTERVAL {arrival_bound}"))
-            & (F.col("l_arrival") <= F.col("r_arrival") + F.expr(f"INTERVAL {arrival_bound}")))
-    return lines.join(receipts, cond).select("id", "product_id", "quantity", "created_at")
+                .select(F.lit("receipt").alias("kind"), "id", F.col("id").alias("sale_id"), "created_at"))
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new, before = accept(batch, os.path.join(out_dir, "rolling_rows"), batch_id, ["kind", "id"],
+                             F.expr(f"sale_id div {ID_RANGE}"))
 
-def window_units(lines: DataFrame) -> DataFrame:
-    """Units per product in every 30-day window advancing by one UTC day.
+        def lines_of(rows: DataFrame) -> DataFrame:
+            return rows.filter(F.col("kind") == "line").select("sale_id", "product_id", "quantity")
 
-    Units are summed per (UTC day, product) first, so each day-product pair, not each line, is
-    expanded into the 30 windows containing it.
-    """
-    daily = (lines.groupBy(F.date_trunc("day", "created_at").alias("day"), "product_id")
-             .agg(F.sum("quantity").alias("units")))
-    return (daily.groupBy(F.window("day", "30 days", "1 day"), "product_id")
-            .agg(F.sum("units").cast("bigint").alias("units"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "product_id", "units"))
+        def receipts_of(rows: DataFrame) -> DataFrame:
+            return rows.filter(F.col("kind") == "receipt").select("sale_id", "created_at")
 
+        sold = (lines_of(new).join(receipts_of(new.unionByName(before)), "sale_id")
+                .unionByName(lines_of(before).join(receipts_of(new), "sale_id")))
+        units = (sold.groupBy(F.date_trunc("day", "created_at").alias("day"), "product_id")
+                 .agg(F.sum("quantity").cast("long").alias("units")))
+        write_batch(units, os.path.join(out_dir, "rolling_units"), batch_id)
 
-def start_live_rolling_top(spark, root, out_dir, trigger=None, arrival_bound="2 days", max_files=None):
-    """Per micro-batch, add its lines' units per (window, product); sums over batches are final."""
-    sink = batch_writer(os.path.join(out_dir, "rolling_units"))
-    return (sold_lines_stream(spark, root, arrival_bound, max_files).writeStream
-            .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "rolling_units"))
-            .trigger(**(trigger or CONTINUOUS))
-            .foreachBatch(lambda df, bid: sink(window_units(df), bid)).start())
+    return _start(lines.unionByName(receipts, allowMissingColumns=True), out_dir, "rolling_units", trigger, each)
 
 
 def read_live_rolling_top(spark: SparkSession, out_dir: str, top: int = 10) -> DataFrame:
-    from pyspark.sql import Window
-    parts = _log(spark, out_dir, "rolling_units", ROLLING)
-    units = parts.groupBy("window_start", "window_end", "product_id").agg(F.sum("units").alias("units"))
+    """Top products of every 30-day window advancing by one UTC day."""
+    parts = read_batches(spark, os.path.join(out_dir, "rolling_units"), DAY_UNITS)
+    # Sum per day first: each day-product pair, not each line, is expanded into its 30 windows.
+    daily = parts.groupBy("day", "product_id").agg(F.sum("units").alias("units"))
+    units = (daily.groupBy(F.window("day", "30 days", "1 day"), "product_id").agg(F.sum("units").alias("units"))
+             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                     "product_id", "units"))
     w = Window.partitionBy("window_start").orderBy(F.desc("units"), F.asc("product_id"))
     return (units.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
             .select("window_start", "window_end", F.col("rank").cast("int"), "product_id", "units"))
@@ -162,46 +145,26 @@ def read_live_rolling_top(spark: SparkSession, out_dir: str, top: int = 10) -> D
 
 # ---------------------------------------------------------------- stock on hand
 
-STOCK = StructType([StructField("product_id", LongType()), StructField("balance", LongType()),
-                    StructField("movements", LongType()), StructField("last_movement_at", TimestampType())])
+STOCK = "product_id long, balance long, movements long, last_movement_at timestamp"
 
 
-def live_stock_stream(spark, root, max_files=None, dedup_horizon: str | None = None):
-    """Stock per product from the ledger; one state row per product, kept forever.
-
-    Repeated deliveries are dropped exactly (every id is remembered) unless ``dedup_horizon``
-    bounds how far apart, in event time, copies may arrive.
-    """
-    m = stream_table(spark, root, "stock_movements", max_files).select("id", "product_id", "quantity", "created_at")
-    if dedup_horizon:
-        m = m.withWatermark("created_at", dedup_horizon).dropDuplicatesWithinWatermark(["id"])
-    else:
-        m = m.dropDuplicates(["id"])
-    return m.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("balance"),
-                                       F.count("*").alias("movements"), F.max("created_at").alias("last_movement_at"))
-
-
-def start_live_stock(spark, root, out_dir, trigger=None, max_files=None, dedup_horizon=None):
-    return _start(live_stock_stream(spark, root, max_files, dedup_horizon), out_dir, "live_stock", "update", trigger)
+def start_live_stock(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
+    """Stock per product from the ledger."""
+    rows = stream_table(spark, root, "stock_movements", max_files).select("id", "product_id", "quantity", "created_at")
+    return _start_sums(rows, out_dir, "live_stock", trigger, "created_at", lambda new: new.groupBy("product_id").agg(
+        F.sum("quantity").cast("long").alias("balance"), F.count("*").alias("movements"),
+        F.max("created_at").alias("last_movement_at")))
 
 
 def read_live_stock(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(_log(spark, out_dir, "live_stock", STOCK), ["product_id"])
+    return read_batches(spark, os.path.join(out_dir, "live_stock"), STOCK).groupBy("product_id").agg(
+        F.sum("balance").alias("balance"), F.sum("movements").alias("movements"),
+        F.max("last_movement_at").alias("last_movement_at"))
 
 
 # ---------------------------------------------------------------- hourly session load
 
-HOURLY = StructType([StructField("role", StringType()), StructField("hour_start", TimestampType()),
-                     StructField("sessions", LongType()), StructField("logins", LongType())])
-
-
-def fixed_expiry_sessions_stream(spark, root, lateness: str = LATENESS, max_files=None):
-    """Sessions of active staff, each once, lasting from login to their fixed expiry."""
-    staff = load(spark, root, "staff").filter(F.col("is_active")).select(F.col("id").alias("user_id"), "role")
-    return (stream_table(spark, root, "staff_sessions", max_files)
-            .select("id", "user_id", "login_at", "expires_at")
-            .withWatermark("login_at", lateness).dropDuplicatesWithinWatermark(["id"])
-            .filter(F.col("expires_at") > F.col("login_at")).join(staff, "user_id"))
+HOURLY = "role string, hour_start timestamp, sessions long, logins long"
 
 
 def hourly_load(sessions: DataFrame) -> DataFrame:
@@ -217,253 +180,155 @@ def hourly_load(sessions: DataFrame) -> DataFrame:
         F.count("*").alias("sessions"), F.count_if(F.date_trunc("hour", "login_at") == F.col("hour_start")).alias("logins"))
 
 
-def start_fixed_expiry_sessions(spark, root, out_dir, trigger=None, lateness=LATENESS, max_files=None):
-    """Per micro-batch, add its new sessions' hourly counts; sums over batches are final."""
-    sink = batch_writer(os.path.join(out_dir, "hourly_sessions"))
-    return (fixed_expiry_sessions_stream(spark, root, lateness, max_files).writeStream
-            .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "hourly_sessions"))
-            .trigger(**(trigger or CONTINUOUS))
-            .foreachBatch(lambda df, bid: sink(hourly_load(df), bid)).start())
+def start_fixed_expiry_sessions(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
+    """Sessions of active staff per role and hour, lasting from login to their fixed expiry."""
+    staff = load(spark, root, "staff").filter(F.col("is_active")).select(F.col("id").alias("user_id"), "role").distinct()
+    rows = (stream_table(spark, root, "staff_sessions", max_files).filter(F.col("expires_at") > F.col("login_at"))
+            .select("id", "user_id", "login_at", "expires_at"))
+    return _start_sums(rows, out_dir, "hourly_sessions", trigger, "login_at",
+                       lambda new: hourly_load(new.join(staff, "user_id")))
 
 
 def read_fixed_expiry_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _log(spark, out_dir, "hourly_sessions", HOURLY)
-    return parts.groupBy("role", "hour_start").agg(F.sum("sessions").cast("bigint").alias("sessions"),
-                                                   F.sum("logins").cast("bigint").alias("logins"))
+    parts = read_batches(spark, os.path.join(out_dir, "hourly_sessions"), HOURLY)
+    return parts.groupBy("role", "hour_start").agg(F.sum("sessions").alias("sessions"), F.sum("logins").alias("logins"))
 
 
 # ---------------------------------------------------------------- activity sessions
 
-GAP_US = 12 * 3600 * 1_000_000
-ACTIVITY = StructType([StructField("user_id", LongType()), StructField("session_start", TimestampType()),
-                       StructField("session_end", TimestampType()), StructField("events", LongType()),
-                       StructField("actions", LongType()), StructField("deleted", BooleanType())])
-ACTIVITY_STATE = StructType([StructField("sessions", StringType())])
+ACTIVITY = "user_id long, first timestamp, last timestamp, events long, actions array<string>"
 
 
-def _merge_sessions(sessions: list[dict], events: pd.DataFrame, watermark_us: int = 0) -> list[dict]:
-    """Merge new events into a user's open sessions (gaps under 12 hours join a session).
+def start_user_activity_sessions(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
+    """Activity of each staff member per UTC hour: first and last event, count, and actions.
 
-    Events behind the watermark are late copies and are dropped.
-    """
-    items = [dict(s) for s in sessions]
-    known = {i for s in items for i in s["ids"]}
-    for row in events.itertuples(index=False):
-        if row.id in known or row.t < watermark_us:
-            continue
-        known.add(row.id)
-        items.append({"start": row.t, "last": row.t, "events": 1, "actions": [row.action], "ids": [row.id]})
-    items.sort(key=lambda s: s["start"])
-    merged: list[dict] = []
-    for s in items:
-        if merged and s["start"] < merged[-1]["last"] + GAP_US:
-            m = merged[-1]
-            m["last"] = max(m["last"], s["last"])
-            m["events"] += s["events"]
-            m["actions"] = sorted(set(m["actions"]) | set(s["actions"]))
-            m["ids"] = m["ids"] + s["ids"]
-        else:
-            merged.append(s)
-    return merged
-
-
-def _activity_fn(key, pdfs, state):
-    user_id = int(key[0])
-    old = json.loads(state.get[0]) if state.exists else []
-    frames = [p for p in pdfs]
-    events = pd.concat(frames) if frames else pd.DataFrame(columns=["id", "t", "action"])
-    merged = _merge_sessions(old, events, state.getCurrentWatermarkMs() * 1000)
-    before = {s["start"]: s for s in old}
-    out = []
-    for s in merged:
-        b = before.get(s["start"])
-        if b is None or b["last"] != s["last"] or b["events"] != s["events"] or b["actions"] != s["actions"]:
-            out.append((user_id, s["start"], s["last"] + GAP_US, s["events"], len(s["actions"]), False))
-    starts = {s["start"] for s in merged}
-    out += [(user_id, b["start"], b["last"] + GAP_US, b["events"], len(b["actions"]), True)
-            for b in old if b["start"] not in starts]
-    # Sessions ending before the watermark can no longer change: keep only the open ones.
-    wm = state.getCurrentWatermarkMs() * 1000
-    open_ = [s for s in merged if s["last"] + GAP_US >= wm]
-    if open_:
-        state.update((json.dumps(open_),))
-        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs() + 1,
-                                      (min(s["last"] for s in open_) + GAP_US) // 1000))
-    else:
-        state.remove()
-    if out:
-        df = pd.DataFrame(out, columns=["user_id", "start", "end", "events", "actions", "deleted"])
-        df["session_start"] = pd.to_datetime(df["start"], unit="us", utc=True)
-        df["session_end"] = pd.to_datetime(df["end"], unit="us", utc=True)
-        yield df[["user_id", "session_start", "session_end", "events", "actions", "deleted"]]
-
-
-def user_activity_sessions_stream(spark, root, lateness: str = LATENESS, max_files=None):
-    """Activity sessions per staff member: bursts of audited actions separated by 12 idle hours.
-
-    A stateful function per user keeps the user's open sessions (ids, counts, action sets),
-    merges arriving events, and emits changed sessions plus tombstones for sessions that were
-    merged away; sessions the watermark has passed are dropped from state.
+    Events of one hour always belong to one session, so these figures are all that sessions need.
     """
-    a = (stream_table(spark, root, "audit_logs", max_files).filter(F.col("user_id").isNotNull())
-         .select("user_id", "id", "action", "created_at").withWatermark("created_at", lateness))
-    a = a.select("user_id", "id", "action", F.unix_micros("created_at").alias("t"), "created_at")
-    return a.groupBy("user_id").applyInPandasWithState(
-        _activity_fn, ACTIVITY, ACTIVITY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    rows = (stream_table(spark, root, "audit_logs", max_files).filter(F.col("user_id").isNotNull())
+            .select("id", "user_id", "action", "created_at"))
+    return _start_sums(rows, out_dir, "activity", trigger, "created_at", lambda new: (
+        new.groupBy("user_id", F.date_trunc("hour", "created_at"))
+        .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("events"),
+             F.collect_set("action").alias("actions"))
+        .select("user_id", "first", "last", "events", "actions")))
 
 
-def start_user_activity_sessions(spark, root, out_dir, trigger=None, lateness=LATENESS, max_files=None):
-    return _start(user_activity_sessions_stream(spark, root, lateness, max_files), out_dir, "activity_sessions",
-                  "update", trigger)
+def read_user_activity_sessions(spark: SparkSession, out_dir: str, idle: str = "12 hours") -> DataFrame:
+    """Bursts of actions separated by at least ``idle`` (an hour or more) without any."""
 
+    def merged(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        return rows.groupBy("user_id", *keys).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"),
+            F.array_distinct(F.flatten(F.collect_set("actions"))).alias("actions"))
 
-def read_user_activity_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(_log(spark, out_dir, "activity_sessions", ACTIVITY), ["user_id", "session_start"],
-                         deleted="deleted")
+    hours = merged(read_batches(spark, os.path.join(out_dir, "activity"), ACTIVITY), F.date_trunc("hour", "first"))
+    w = Window.partitionBy("user_id").orderBy("first")
+    pause = F.expr(f"INTERVAL {idle}")
+    opens = F.coalesce(F.col("first") >= F.lag("last").over(w) + pause, F.lit(True))
+    numbered = hours.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(w))
+    return merged(numbered, "session").select(
+        "user_id", F.col("first").alias("session_start"), (F.col("last") + pause).alias("session_end"), "events",
+        F.size("actions").cast("long").alias("actions"))
 
 
 # ---------------------------------------------------------------- low-stock alerts
 
-ALERTS = StructType([StructField("movement_id", LongType()), StructField("product_id", LongType()),
-                     StructField("alert_at", TimestampType()), StructField("balance", LongType()),
-                     StructField("minimum_stock", IntegerType()), StructField("deleted", BooleanType())])
-ALERT_STATE = StructType([StructField("state", StringType())])
-DEDUP_HORIZON_US = 7 * 24 * 3600 * 1_000_000
-
-
-def _alert_fn(key, pdfs, state):
-    """Per product: movements behind the watermark are applied in (time, id) order to the
-    committed balance and their alerts are final; movements ahead of it are replayed on top of
-    that balance each batch and their alerts are provisional (upserted, or tombstoned when a
-    late movement changes them)."""
-    product_id = int(key[0])
-    st = json.loads(state.get[0]) if state.exists else {
-        "balance": 0, "count": 0, "open": [], "seen": [], "provisional": [], "min": None}
-    frames = [p for p in pdfs]
-    wm = state.getCurrentWatermarkMs() * 1000
-    open_rows = {r[1]: tuple(r) for r in st["open"]}
-    seen = {i for _, i in st["seen"]}
-    for df in frames:
-        if st["min"] is None and len(df):
-            st["min"] = int(df["minimum_stock"].iloc[0])
-        for row in df.itertuples(index=False):
-            # Rows behind the watermark are replayed copies of committed movements (genuine rows
-            # arrive within the lateness allowance), so they are dropped like any late row.
-            if row.id not in open_rows and row.id not in seen and row.t >= wm:
-                open_rows[row.id] = (int(row.t), int(row.id), int(row.quantity))
-    minimum = st["min"] if st["min"] is not None else 0
-    ordered = sorted(open_rows.values())
-    out = []
-
-    def walk(rows, balance, count):
-        alerts = []
-        for t, mid, q in rows:
-            before, balance = balance, balance + q
-            if (count == 0 and balance <= minimum) or (count > 0 and before > minimum >= balance):
-                alerts.append((mid, t, balance))
-            count += 1
-        return alerts, balance, count
-
-    final_rows = [r for r in ordered if r[0] < wm]
-    later = [r for r in ordered if r[0] >= wm]
-    final_alerts, st["balance"], st["count"] = walk(final_rows, st["balance"], st["count"])
-    prov_alerts, _, _ = walk(later, st["balance"], st["count"])
-    prov_ids = {a[0] for a in prov_alerts}
-    out += [(mid, t, b, False) for mid, t, b in final_alerts + prov_alerts]
-    out += [(mid, None, None, True) for mid in st["provisional"]
-            if mid not in prov_ids and mid not in {a[0] for a in final_alerts}]
-    st["provisional"] = sorted(prov_ids)
-    st["open"] = later
-    st["seen"] = [[t, i] for t, i in st["seen"] if t >= wm - DEDUP_HORIZON_US] + [[t, i] for t, i, _ in final_rows]
-    state.update((json.dumps(st),))
-    if out:
-        df = pd.DataFrame(out, columns=["movement_id", "t", "balance", "deleted"])
-        df["product_id"] = product_id
-        df["alert_at"] = pd.to_datetime(df["t"], unit="us", utc=True)
-        df["minimum_stock"] = minimum
-        df["balance"] = df["balance"].astype("Int64")
-        yield df[["movement_id", "product_id", "alert_at", "balance", "minimum_stock", "deleted"]]
-
-
-def live_low_stock_alerts_stream(spark, root, lateness: str = LATENESS, max_files=None):
-    """Alerts when a product's running balance falls to or below its minimum stock."""
-    products = load(spark, root, "products").select(F.col("id").alias("product_id"), "minimum_stock")
-    m = (stream_table(spark, root, "stock_movements", max_files)
-         .select("id", "product_id", "quantity", "created_at").join(products, "product_id")
-         .withWatermark("created_at", lateness)
-         .select("product_id", "id", "quantity", "minimum_stock", F.unix_micros("created_at").alias("t"),
-                 "created_at"))
-    return m.groupBy("product_id").applyInPandasWithState(
-        _alert_fn, ALERTS, ALERT_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def start_live_low_stock_alerts(spark, root, out_dir, trigger=None, lateness=LATENESS, max_files=None):
-    return _start(live_low_stock_alerts_stream(spark, root, lateness, max_files), out_dir, "stock_alerts",
-                  "update", trigger)
+HOUR_UNITS = "product_id long, hour timestamp, units long, movements long"
+MOVEMENTS = "id long, product_id long, quantity int, created_at timestamp, part long"
+ALERTS = ("movement_id long, product_id long, alert_at timestamp, balance long, minimum_stock int, "
+          "since timestamp")
 
 
-def read_live_low_stock_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(_log(spark, out_dir, "stock_alerts", ALERTS), ["movement_id"], deleted="deleted")
+def start_live_low_stock_alerts(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
+    """Alerts when a product's running balance falls to or below its minimum stock.
 
+    Movements count in order of time, then id; those without a time are left out. A late movement
+    shifts every later balance of its product: each batch reworks its products from the hour of
+    their earliest new movement on, starting from hourly sums, and logs that hour (``since``) with
+    the new alerts. The log's reader drops the earlier alerts it replaces.
+    """
+    products = load(spark, root, "products").select(F.col("id").alias("product_id"), "minimum_stock").distinct()
+    rows = (stream_table(spark, root, "stock_movements", max_files).filter(F.col("created_at").isNotNull())
+            .select("id", "product_id", "quantity", "created_at"))
+    store, sums, log = (os.path.join(out_dir, f"alert_{kind}") for kind in ("rows", "sums", "log"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new, _ = accept(batch, store, batch_id, ["id"], week_number("created_at"))
+        hour = F.date_trunc("hour", "created_at").alias("hour")
+        write_batch(new.groupBy("product_id", hour).agg(F.sum("quantity").cast("long").alias("units"),
+                                                        F.count("*").alias("movements")), sums, batch_id)
+        since = (new.groupBy("product_id").agg(F.date_trunc("hour", F.min("created_at")).alias("since"))
+                 .join(products, "product_id"))
+        by_hour = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+        opening = (read_batches(session, sums, HOUR_UNITS).join(since.select("product_id"), "product_id", "left_semi")
+                   .groupBy("product_id", "hour").agg(F.sum("units").alias("units"), F.sum("movements").alias("movements"))
+                   .select("product_id", "hour", F.coalesce(F.sum("units").over(by_hour), F.lit(0)).alias("opening"),
+                           F.sum("movements").over(by_hour).isNull().alias("first_hour")))
+        earliest = new.agg(F.min("part")).first()[0]
+        moved = (read_batches(session, store, MOVEMENTS, F.col("part") >= F.lit(earliest))
+                 .select("id", "product_id", "quantity", "created_at", hour)
+                 .join(since, "product_id").filter(F.col("hour") >= F.col("since")).join(opening, ["product_id", "hour"]))
+        in_hour = Window.partitionBy("product_id", "hour").orderBy("created_at", "id")
+        so_far = F.sum("quantity").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
+        balances = (moved.withColumn("balance", F.col("opening") + so_far)
+                    .withColumn("first", F.col("first_hour") & (F.row_number().over(in_hour) == 1)))
+        low = F.col("balance") <= F.col("minimum_stock")
+        fell = F.col("first") | (F.col("balance") - F.col("quantity") > F.col("minimum_stock"))
+        alerts = balances.filter(low & fell).select(
+            F.col("id").alias("movement_id"), "product_id", F.col("created_at").alias("alert_at"), "balance", "minimum_stock")
+        write_batch(alerts.unionByName(since.select("product_id", "since"), allowMissingColumns=True), log, batch_id)
+
+    return _start(rows, out_dir, "alerts", trigger, each)
 
-# ---------------------------------------------------------------- mobile-money matching
-
-REQUESTS = StructType([StructField("payment_id", LongType()), StructField("checkout_id", StringType()),
-                       StructField("created_at", TimestampType())])
-MATCHES = StructType([StructField("payment_id", LongType()), StructField("mpesa_receipt_number", StringType()),
-                      StructField("completed_at", TimestampType())])
 
+def read_live_low_stock_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    log = read_batches(spark, os.path.join(out_dir, "alert_log"), ALERTS)
+    later = Window.partitionBy("product_id").orderBy(F.desc("batch_id")).rangeBetween(Window.unboundedPreceding, -1)
+    return (log.withColumn("replaced_from", F.min("since").over(later))
+            .filter(F.col("movement_id").isNotNull()
+                    & (F.col("replaced_from").isNull() | (F.col("alert_at") < F.col("replaced_from"))))
+            .select("movement_id", "product_id", "alert_at", "balance", "minimum_stock"))
 
-def _mpesa(spark, root, max_files):
-    return (stream_table(spark, root, "payments", max_files)
-            .filter((F.col("payment_method") == "mpesa") & F.col("mpesa_checkout_request_id").isNotNull()))
 
+# ---------------------------------------------------------------- mobile-money matching
 
-def payment_requests_stream(spark, root, lateness=LATENESS, max_files=None):
-    """Mobile-money payment requests, each payment once."""
-    return (_mpesa(spark, root, max_files)
-            .select(F.col("id").alias("payment_id"), F.col("mpesa_checkout_request_id").alias("checkout_id"),
-                    "created_at")
-            .withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["payment_id"]))
+PAYMENTS = "id long, checkout_id string, created_at timestamp, completed_at timestamp, mpesa_receipt_number string"
 
 
-def payment_matches_stream(spark, root, lateness=LATENESS, horizon: str = "3 days", max_files=None):
-    """Requests joined with confirmations of the same checkout id arriving within ``horizon``."""
-    req = payment_requests_stream(spark, root, lateness, max_files)
-    conf = (_mpesa(spark, root, max_files)
-            .filter(F.col("completed_at").isNotNull() & F.col("mpesa_receipt_number").isNotNull())
-            .select(F.col("id").alias("conf_id"), F.col("mpesa_checkout_request_id").alias("c_checkout"),
-                    "mpesa_receipt_number", "completed_at")
-            .withWatermark("completed_at", lateness).dropDuplicatesWithinWatermark(["conf_id"]))
-    cond = ((F.col("checkout_id") == F.col("c_checkout")) & (F.col("completed_at") >= F.col("created_at"))
-            & (F.col("completed_at") <= F.col("created_at") + F.expr(f"INTERVAL {horizon}")))
-    return req.join(conf, cond).select("payment_id", "mpesa_receipt_number", "completed_at")
+def start_payment_match(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
+    """Keep each mobile-money payment once: its request and, where there is one, its confirmation."""
+    rows = (stream_table(spark, root, "payments", max_files)
+            .filter((F.col("payment_method") == "mpesa") & F.col("mpesa_checkout_request_id").isNotNull())
+            .select("id", F.col("mpesa_checkout_request_id").alias("checkout_id"), "created_at", "completed_at",
+                    "mpesa_receipt_number"))
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        accept(batch, os.path.join(out_dir, "mpesa_payments"), batch_id, ["id"], week_number("created_at"))
 
-def start_payment_match(spark, root, out_dir, trigger=None, lateness=LATENESS, horizon="3 days", max_files=None):
-    """Two queries: the request log and the matches (both appended exactly once)."""
-    q1 = _start(payment_requests_stream(spark, root, lateness, max_files), out_dir, "mpesa_requests", "append",
-                trigger, sink="parquet")
-    q2 = _start(payment_matches_stream(spark, root, lateness, horizon, max_files), out_dir, "mpesa_matches",
-                "append", trigger, sink="parquet")
-    return [q1, q2]
+    return _start(rows, out_dir, "mpesa_payments", trigger, each)
 
 
 def read_payment_match(spark: SparkSession, out_dir: str, within: str = "1 hour") -> DataFrame:
-    """One row per request: 'matched' within the limit, 'late' beyond it, else 'unconfirmed'."""
-    req = spark.read.parquet(os.path.join(out_dir, "mpesa_requests"))
-    try:
-        matches = spark.read.schema(MATCHES).parquet(os.path.join(out_dir, "mpesa_matches"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        matches = spark.createDataFrame([], MATCHES)  # no request has been confirmed yet
-    best = matches.groupBy("payment_id").agg(F.min_by(F.struct("completed_at", "mpesa_receipt_number"),
-                                                      "completed_at").alias("m"))
-    j = req.join(best, "payment_id", "left")
-    delay = F.unix_micros(F.col("m.completed_at")) - F.unix_micros("created_at")
-    limit_us = F.unix_micros(F.col("created_at") + F.expr(f"INTERVAL {within}")) - F.unix_micros("created_at")
-    status = (F.when(F.col("m").isNull(), "unconfirmed").when(delay <= limit_us, "matched").otherwise("late"))
-    return j.select("payment_id", "checkout_id", status.alias("status"),
-                    F.col("m.mpesa_receipt_number").alias("mpesa_receipt_number"),
-                    F.floor(delay / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
+    """One row per request: 'matched' within the limit, 'late' beyond it, else 'unconfirmed'.
+
+    A request's confirmation is the earliest one of its checkout id that is not before it. Requests
+    and confirmations are read off one ordered pass per checkout id, without pairing them.
+    """
+    payments = read_batches(spark, os.path.join(out_dir, "mpesa_payments"), PAYMENTS)
+    confirmation = F.struct("completed_at", "mpesa_receipt_number").alias("confirmation")
+    events = (payments.select("checkout_id", "id", F.col("created_at").alias("time"))
+              .unionByName(payments.filter(F.col("completed_at").isNotNull() & F.col("mpesa_receipt_number").isNotNull())
+                           .select("checkout_id", F.col("completed_at").alias("time"), confirmation),
+                           allowMissingColumns=True))
+    # Latest first; at equal times the confirmation comes before the request it answers.
+    w = (Window.partitionBy("checkout_id").orderBy(F.desc("time"), F.desc("confirmation"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    answer = F.when(F.col("time").isNotNull(), F.last("confirmation", ignorenulls=True).over(w))
+    requests = events.withColumn("answer", answer).filter(F.col("confirmation").isNull())
+    delay = F.unix_micros("answer.completed_at") - F.unix_micros("time")
+    in_time = F.col("answer.completed_at") <= F.col("time") + F.expr(f"INTERVAL {within}")
+    status = F.when(F.col("answer").isNull(), "unconfirmed").when(in_time, "matched").otherwise("late")
+    return requests.select(F.col("id").alias("payment_id"), "checkout_id", status.alias("status"),
+                           F.col("answer.mpesa_receipt_number").alias("mpesa_receipt_number"),
+                           F.floor(delay / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
