@@ -47,13 +47,8 @@ def test_apply_stock_built(spark, catalogue):
 def check_stock(changes, products):
     want = change_model.apply_stock([r.asDict() for r in changes.collect()], [r.asDict() for r in products.collect()])
     cols = ("change_id", "product_id", "movement_type", "quantity", "status", "quantity_before", "quantity_after")
-    for window in (None, 0, 2):
-        # window 0: parallel rounds only; a tiny window: many exact passes between rounds
-        res = S.apply_stock(changes, products) if window is None else \
-            S.resolve_stock_changes(changes, products, window=window).changes.select(*cols)
-        got = {r.change_id: (r.product_id, r.movement_type, r.quantity, r.status, r.quantity_before,
-                             r.quantity_after) for r in res.collect()}
-        assert got == want, window
+    got = {r.change_id: tuple(r)[1:] for r in S.apply_stock(changes, products).select(*cols).collect()}
+    assert got == want
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -134,15 +129,33 @@ def test_combined_built(spark, catalogue, requests_df):
     check_combined(requests_df, catalogue)
 
 
-def check_combined(requests, products, windows=(50_000, 0, 2)):
+def check_combined(requests, products):
     status, prods = model(requests, products, ("create", "update", "deactivate"))
-    for window in windows:
-        # window 0: parallel rounds only; a tiny window: many exact passes between rounds
-        res = P.apply_requests(requests, products, window=window)
-        got = {r.request_id: r.ok for r in res.requests.collect()}
-        assert got == {k: v in ("created", "applied", "deactivated") for k, v in status.items()}, window
-        cat = {r.id: (r.barcode, r.name, r.is_active, r.quantity) for r in res.products.collect()}
-        assert cat == {k: (p["barcode"], p["name"], p["is_active"], p["quantity"]) for k, p in prods.items()}
+    res = P.apply_requests(requests, products)
+    got = {r.request_id: r.ok for r in res.requests.collect()}
+    assert got == {k: v in ("created", "applied", "deactivated") for k, v in status.items()}
+    cat = {r.id: (r.barcode, r.name, r.is_active, r.quantity) for r in res.products.collect()}
+    assert cat == {k: (p["barcode"], p["name"], p["is_active"], p["quantity"]) for k, p in prods.items()}
+
+
+def test_popular_barcode(spark, catalogue):
+    # 600 requests compete for one barcode, which its holders give up now and then.
+    rows = []
+    for i in range(1, 601):
+        if i % 5 == 0:
+            rows.append(req(i, "create", i // 3, None, [], barcode="HOT", name=f"New {i}"))
+        else:
+            code = "HOT" if i % 3 else f"own-{i}"
+            rows.append(req(i, "update", i // 3, 1 + i % 4, ["barcode"], barcode=code))
+    check_combined(spark.createDataFrame(rows, PRODUCT_REQUESTS), catalogue)
+
+
+def test_deactivation_names_product_of_its_time(spark, catalogue):
+    rows = [req(1, "update", 1, 1, ["name"], name="Second name"), req(2, "deactivate", 2, 1),
+            req(3, "update", 3, 1, ["name"], name="Third name"), req(4, "deactivate", 4, 2)]
+    audit = P.apply_requests(spark.createDataFrame(rows, PRODUCT_REQUESTS), catalogue).audit.collect()
+    assert {r.entity_id: r.description for r in audit} == {1: "Deactivated product Second name",
+                                                           2: "Deactivated product Item 2"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

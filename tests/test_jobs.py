@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import duck
 from tillsight.plans import jobs
-from tillsight.sources.schemas import SHOP_TABLES
-from tillsight.sources.sinks import read_latest
+from tillsight.sources.schemas import SCHEMAS, SHOP_TABLES
+from tillsight.sources.sinks import new_run_id, read_changes, read_latest, write_run
 
 
 @pytest.fixture(scope="module")
@@ -34,36 +35,77 @@ def test_ingest_counts_and_rerun(spark, small, scratch):
             assert "broken_rules" in q.columns and q.count() == row.rows_quarantined
 
 
-def test_post_cart_batch_rerun_posts_once(spark, small, scratch):
-    a = {r.cart_id: r for r in jobs.post_cart_batch(spark, small, scratch, batch="b1").collect()}
-    receipts = read_latest(spark, os.path.join(scratch, "receipts"), ["batch"])
-    n = receipts.count()
-    assert n == sum(1 for r in a.values() if r.status == "accepted")
-    jobs.post_cart_batch(spark, small, scratch, batch="b1")
-    assert read_latest(spark, os.path.join(scratch, "receipts"), ["batch"]).count() == n
-    # A later batch over the same carts finds them posted and posts nothing again.
-    jobs.post_cart_batch(spark, small, scratch, batch="b2")
-    again = read_latest(spark, os.path.join(scratch, "receipts"), ["batch"])
-    assert again.filter("batch = 'b2'").count() == 0
-    lines = read_latest(spark, os.path.join(scratch, "receipt_lines"), ["batch"])
-    assert lines.select("id").distinct().count() == lines.count()
-
-
-def test_apply_stock_changes_rerun(spark, small, scratch):
-    s1 = sorted(tuple(r) for r in jobs.apply_stock_changes(spark, small, scratch).collect())
-    moves = read_latest(spark, os.path.join(scratch, "stock_movements"), ["batch"]).count()
-    s2 = sorted(tuple(r) for r in jobs.apply_stock_changes(spark, small, scratch).collect())
-    assert s1 == s2
-    assert read_latest(spark, os.path.join(scratch, "stock_movements"), ["batch"]).count() == moves
-    assert moves == sum(r[3] for r in s1)
-
-
-def test_apply_product_requests_outputs(spark, small, scratch):
-    res = jobs.apply_product_requests(spark, small, scratch).collect()
-    assert {r.status for r in res} <= {"applied", "rejected"}
-    assert all(r.product_id is None for r in res if r.op == "create")
-    cat = read_latest(spark, os.path.join(scratch, "products"), ["batch"])
-    assert cat.select("id").distinct().count() == cat.count()
+def rows(spark, out_dir, name):
+    return read_changes(spark, out_dir, name).collect()
+
+
+def split_carts(spark, small, parent):
+    """The tables again in two folders, each with half of the carts by time of submission."""
+    folders = []
+    carts = spark.read.parquet(os.path.join(small, "carts.parquet")).orderBy("submitted_at", "cart_id").collect()
+    for i, part in enumerate((carts[:len(carts) // 2], carts[len(carts) // 2:])):
+        folder = os.path.join(parent, f"half{i}")
+        os.makedirs(folder)
+        for name in ("products", "receipts", "receipt_lines", "payments", "stock_movements", "audit_logs"):
+            os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        spark.createDataFrame(part, SCHEMAS["carts"]).write.parquet(os.path.join(folder, "carts.parquet"))
+        folders.append(folder)
+    return folders
+
+
+def test_carts_in_two_batches_equal_one(spark, small, scratch):
+    one, two = os.path.join(scratch, "one"), os.path.join(scratch, "two")
+    whole = {r.cart_id: (r.status, r.failed_line, r.total, r.change)
+             for r in jobs.post_cart_batch(spark, small, one).collect()}
+    halves = {}
+    for i, folder in enumerate(split_carts(spark, small, scratch)):
+        halves |= {r.cart_id: (r.status, r.failed_line, r.total, r.change)
+                   for r in jobs.post_cart_batch(spark, folder, two, batch=f"b{i}").collect()}
+    assert halves == whole
+    left = [{r.id: r.quantity for r in jobs.current_products(spark, small, out).collect()} for out in (one, two)]
+    assert left[0] == left[1]
+    # Posting the same carts again changes nothing, under the same batch name or another.
+    accepted = sum(status == "accepted" for status, *_ in whole.values())
+    assert len(jobs.post_cart_batch(spark, small, one).collect()) == len(whole)
+    assert jobs.post_cart_batch(spark, small, one, batch="again").count() == 0
+    receipts = rows(spark, one, "receipts")
+    assert len(receipts) == accepted == len({r.receipt_number for r in receipts}) == len({r.id for r in receipts})
+    lines, moves = rows(spark, one, "receipt_lines"), rows(spark, one, "stock_movements")
+    assert len(lines) == len(moves) == len({r.id for r in lines})
+    total = {r.id: r.total_amount for r in receipts}
+    assert {p.sale_id: p.amount for p in rows(spark, one, "payments")} == total
+    assert {a.entity_id for a in rows(spark, one, "audit_logs")} == set(total)
+    assert {r.id: r.quantity for r in jobs.current_products(spark, small, one).collect()} == left[0]
+
+
+def test_unfinished_run_does_not_count(spark, small, scratch):
+    first = sorted(map(tuple, jobs.apply_stock_changes(spark, small, scratch).collect()))
+    products = sorted(map(tuple, jobs.current_products(spark, small, scratch).select("id", "quantity").collect()))
+    # A run that stopped before its end left products of nonsense quantity.
+    write_run(jobs.current_products(spark, small, scratch).withColumn("quantity", F.lit(-1)),
+              os.path.join(scratch, "products"), new_run_id(), fixed={"batch": "stopped"})
+    assert sorted(map(tuple, jobs.apply_stock_changes(spark, small, scratch).collect())) == first
+    again = jobs.current_products(spark, small, scratch).select("id", "quantity")
+    assert sorted(map(tuple, again.collect())) == products
+    moves = rows(spark, scratch, "stock_movements")
+    assert len(moves) == sum(r[3] for r in first) == len(rows(spark, scratch, "audit_logs"))
+    assert all(m.quantity_after == m.quantity_before + m.quantity for m in moves)
+
+
+def test_jobs_share_one_product_table(spark, small, scratch):
+    answers = jobs.apply_product_requests(spark, small, scratch).collect()
+    assert all(r.product_id is None for r in answers if r.op == "create")
+    created = sum(r.op == "create" and r.status == "applied" for r in answers)
+    before = jobs.current_products(spark, small, scratch).count()
+    assert before == jobs.load(spark, small, "products").count() + created
+    audit = [r.action for r in rows(spark, scratch, "audit_logs")]
+    assert audit.count("CREATE_PRODUCT") == created
+    assert audit.count("DEACTIVATE_PRODUCT") == sum(r.op == "deactivate" and r.status == "applied" for r in answers)
+    jobs.apply_stock_changes(spark, small, scratch)
+    jobs.post_cart_batch(spark, small, scratch)
+    jobs.rebuild_stock_balances(spark, small, scratch)
+    ids = [r.id for r in jobs.current_products(spark, small, scratch).collect()]
+    assert len(ids) == len(set(ids)) == before
 
 
 def test_publish_dashboard_replaces(spark, small, scratch):

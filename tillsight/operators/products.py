@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import trim_ws
+from tillsight.operators.running import hour_bucket, running
+from tillsight.session import settled
 
 DEC = "decimal(12,2)"
 TEXT_KEEP_EMPTY = ["description", "category", "unit"]
@@ -27,10 +29,6 @@ PRODUCT_COLS = ["id", "barcode", "name", "description", "buying_price", "selling
                 "minimum_stock", "category", "unit", "is_active", "created_by", "created_at", "updated_at"]
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def _has(field: str):
     return F.array_contains(F.col("present"), field)
 
@@ -39,112 +37,64 @@ def _order_key():
     return F.struct(F.col("requested_at"), F.col("request_id"))
 
 
-CLAIM_STATE = "claim_id long, state string"
-
-
-def _claims_window(rows):
-    """Walk a window of barcode claims in order against who holds each barcode at its start."""
-    import pandas as pd
-    frames = list(rows)
-    if not frames:
-        return
-    df = pd.concat(frames)
-    holders: dict = {}
-    current: dict = {}
-    for r in df[df["kind"] == "holder"].itertuples(index=False):
-        holders.setdefault(r.barcode, set()).add(r.product_id)
-        current[r.product_id] = r.barcode
-    claims = df[df["kind"] == "claim"].sort_values(["requested_at", "request_id"])
-    out = []
-    for r in claims.itertuples(index=False):
-        state = r.state
-        if state == "U":
-            others = holders.get(r.barcode, set()) - {r.product_id}
-            state = "R" if others else "A"
-        if state == "A":
-            old = current.get(r.product_id)
-            if old is not None:
-                holders.get(old, set()).discard(r.product_id)
-            holders.setdefault(r.barcode, set()).add(r.product_id)
-            current[r.product_id] = r.barcode
-        out.append((int(r.claim_id), state))
-    yield pd.DataFrame(out, columns=["claim_id", "state"])
-
-
-def _claims_window_pass(holders: DataFrame, c: DataFrame, width: int) -> DataFrame:
-    """Settle the ``width`` claims from the earliest open one exactly, in one ordered task."""
-    first = c.filter(F.col("state") == "U").agg(F.min("t").alias("k")).first()["k"]
-    if first is None:
-        return c
-    start = F.struct(F.lit(first["requested_at"]).alias("requested_at"),
-                     F.lit(first["request_id"]).cast("bigint").alias("request_id"))
-    window = c.filter(F.col("t") >= start).orderBy("t").limit(width)
-    # Barcode of every product at the window start: its latest applied claim, else its own.
-    applied = (c.filter((F.col("t") < start) & (F.col("state") == "A")).groupBy("product_id")
-               .agg(F.max_by("barcode", "t").alias("_b")))
-    now = (holders.join(applied, "product_id", "full")
-           .select("product_id", F.coalesce("_b", "barcode").alias("barcode")))
-    relevant = window.select("barcode").distinct()
-    seeds = (now.join(relevant, "barcode", "left_semi")
-             .unionByName(now.join(window.select("product_id").distinct(), "product_id", "left_semi"))
-             .distinct())
-    rows = window.select(F.lit("claim").alias("kind"), "claim_id", "product_id", "barcode",
-                         F.col("t.requested_at").alias("requested_at"), F.col("t.request_id").alias("request_id"),
-                         "state").unionByName(
-        seeds.select(F.lit("holder").alias("kind"), F.lit(None).cast("bigint").alias("claim_id"), "product_id",
-                     "barcode", F.lit(None).cast("timestamp").alias("requested_at"),
-                     F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("string").alias("state")))
-    decided = rows.repartition(1).mapInPandas(_claims_window, CLAIM_STATE)
-    return _checkpoint(c.join(decided.withColumnRenamed("state", "_w"), "claim_id", "left")
-                       .withColumn("state", F.coalesce("_w", "state")).drop("_w"))
-
-
-def resolve_barcode_claims(holders: DataFrame, claims: DataFrame, window: int = 50_000) -> DataFrame:
+def _claims_decided(events: DataFrame) -> DataFrame:
+    """(claim_id, state) of the open claims that one round can decide.
+
+    ``events``: applied ('A') and open ('U') claims, initial holders included. A product surely
+    holds a barcode from an applied claim to its next claim, and may hold it from any claim to its
+    next applied one. A claim fails when another product surely holds its barcode then, and
+    applies when no other may. Holders are counted as running sums of +1 and -1, over the barcode
+    and over the product's own claims to it; the difference is held by others.
+    """
+    sure = F.col("state") == "A"
+    back = (events.withColumn("_back", -F.unix_micros("requested_at")).withColumn("_back_id", -F.col("request_id"))
+            .withColumn("_any", F.struct("requested_at", "request_id"))
+            .withColumn("_applied", F.when(sure, F.col("_any"))))
+    held = running(back, ["product_id"], ["_back", "_back_id"], ["_any", "_applied"], ["_next", "_next_applied"],
+                   F.floor(F.col("_back") / F.lit(3_600_000_000)), how="min", inclusive=False)
+
+    def step(at: str, surely, maybe):
+        return F.struct(F.col(f"{at}requested_at").alias("requested_at"), F.col(f"{at}request_id").alias("request_id"),
+                        F.lit(1).alias("kind"), surely.alias("surely"), maybe.alias("maybe"))
+
+    one = F.when(sure, 1).otherwise(0)
+    question = F.struct("requested_at", "request_id", F.lit(0).alias("kind"), F.lit(0).alias("surely"),
+                        F.lit(0).alias("maybe"))
+    steps = F.array(F.when(~sure, question), step("", one, F.lit(1)),
+                    F.when(F.col("_next").isNotNull(), step("_next.", -one, F.lit(0))),
+                    F.when(F.col("_next_applied").isNotNull(), step("_next_applied.", F.lit(0), F.lit(-1))))
+    line = settled(held.select("claim_id", "product_id", "barcode", F.explode(F.array_compact(steps)).alias("s"))
+                   .select("claim_id", "product_id", "barcode", "s.*"))
+    order, bucket = ["requested_at", "request_id", "kind"], hour_bucket("requested_at")
+    line = running(line, ["barcode"], order, ["surely", "maybe"], ["_sure_all", "_maybe_all"], bucket,
+                   inclusive=False)
+    line = running(line, ["barcode", "product_id"], order, ["surely", "maybe"], ["_sure_own", "_maybe_own"], bucket,
+                   inclusive=False)
+    others = {k: F.coalesce(f"_{k}_all", F.lit(0)) - F.coalesce(f"_{k}_own", F.lit(0)) for k in ("sure", "maybe")}
+    return (line.filter(F.col("kind") == 0)
+            .select("claim_id", F.when(others["sure"] > 0, "R").when(others["maybe"] == 0, "A").alias("_new"))
+            .filter(F.col("_new").isNotNull()))
+
+
+def resolve_barcode_claims(holders: DataFrame, claims: DataFrame) -> DataFrame:
     """Which barcode claims succeed when a claim fails if another product holds its barcode.
 
     ``holders``: (product_id, barcode) before any claim. ``claims``: (claim_id, product_id,
     barcode, t, ok) with ``t`` a sortable key and ``ok`` false for claims failing on their own.
     A product holds the barcode of its latest successful claim, or its initial one. Returns
     (claim_id, applied). Each round decides every claim whose possible conflicts are all
-    settled; the earliest open claim always is, so the rounds end. Before each round the next
-    ``window`` claims from the earliest open one are settled exactly in one ordered pass, seeded
-    with the holders of the barcodes they involve.
+    settled; the earliest open claim always is, so the rounds end.
     """
-    # Initial holders sort before every claim.
-    first = F.struct(F.lit(dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)).alias("requested_at"),
-                     F.lit(-(2 ** 63)).cast("bigint").alias("request_id"))
-    init = holders.select(F.lit(None).cast("bigint").alias("claim_id"), "product_id", "barcode",
-                          first.alias("t"), F.lit("A").alias("state"))
-    c = _checkpoint(claims.select("claim_id", "product_id", "barcode", "t",
+    c = settled(claims.select("claim_id", "product_id", "barcode", "t.requested_at", "t.request_id",
                                   F.when(F.col("ok"), F.lit("U")).otherwise(F.lit("R")).alias("state")))
-    while True:
-        if window:
-            c = _claims_window_pass(holders, c, window)
-        if not c.filter(F.col("state") == "U").limit(1).count():
-            break
-        ev = init.unionByName(c).filter(F.col("state") != "R").select(
-            F.col("product_id").alias("y"), F.col("barcode").alias("b"), F.col("t").alias("et"),
-            F.col("state").alias("es"))
-        u = c.filter(F.col("state") == "U").select("claim_id", F.col("product_id").alias("x"),
-                                                   F.col("barcode").alias("br"), F.col("t").alias("tr"))
-        # Other products that may hold the claimed barcode at the claim's time.
-        pairs = (u.join(ev, (ev["b"] == u["br"]) & (ev["et"] < u["tr"]) & (ev["y"] != u["x"]))
-                 .select("claim_id", "br", "tr", "y").distinct())
-        hist = (pairs.join(ev.withColumnRenamed("b", "hb"), "y").filter(F.col("et") < F.col("tr")))
-        is_a = F.col("es") == "A"
-        per_holder = hist.groupBy("claim_id", "y", "br").agg(
-            F.max(F.when(is_a, F.struct("et", "hb"))).alias("_a"),
-            F.collect_list(F.when(F.col("es") == "U", F.struct("et", "hb"))).alias("_u"))
-        after = F.filter("_u", lambda e: F.col("_a").isNull() | (e["et"] > F.col("_a.et")))
-        held = F.coalesce(F.col("_a.hb") == F.col("br"), F.lit(False))
-        certain = (F.size(after) == 0) & held
-        maybe = held | F.exists(after, lambda e: e["hb"] == F.col("br"))
-        per_claim = per_holder.groupBy("claim_id").agg(F.bool_or(certain).alias("_hit"),
-                                                       F.bool_or(maybe).alias("_maybe"))
-        verdict = u.join(per_claim, "claim_id", "left").select(
-            "claim_id", F.when(F.coalesce("_hit", F.lit(False)), "R")
-            .when(~F.coalesce("_maybe", F.lit(False)), "A").alias("_new"))
-        c = _checkpoint(c.join(verdict, "claim_id", "left").withColumn("state", F.coalesce("_new", "state"))
+    # Initial holders sort before every claim; only those of claimed barcodes matter.
+    init = settled(holders.join(c.select("barcode").distinct(), "barcode", "left_semi").select(
+        F.lit(None).cast("bigint").alias("claim_id"), "product_id", "barcode",
+        F.lit(dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)).alias("requested_at"),
+        F.lit(-(2 ** 62)).cast("bigint").alias("request_id"), F.lit("A").alias("state")))
+    while c.filter(F.col("state") == "U").limit(1).count():
+        decided = _claims_decided(init.unionByName(c.filter(F.col("state") != "R")))
+        c = settled(c.join(decided, "claim_id", "left").withColumn("state", F.coalesce("_new", "state"))
                         .drop("_new"))
     return c.select("claim_id", (F.col("state") == "A").alias("applied"))
 
@@ -226,8 +176,7 @@ def _create_values(base_id: int):
 
 
 def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "update", "deactivate"),
-                   movements: DataFrame | None = None, audit: DataFrame | None = None,
-                   window: int = 50_000) -> RequestResult:
+                   movements: DataFrame | None = None, audit: DataFrame | None = None) -> RequestResult:
     """Apply the catalogue requests of the given ops in time order, each seeing earlier ones."""
     r = requests.filter(F.col("op").isin(*ops))
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
@@ -248,16 +197,16 @@ def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "upd
                                                    .otherwise(F.col("product_id")))
     sets_barcode = is_create | (is_update & _has("barcode") & F.col("barcode").isNotNull() & (F.col("barcode") != ""))
     claim_code = F.when(is_create, trim_ws(F.col("barcode"))).otherwise(F.col("barcode"))
-    r = _checkpoint(r)
+    r = settled(r)
     claims = r.filter(sets_barcode).select(
         F.col("request_id").alias("claim_id"), F.col("_pid").alias("product_id"), claim_code.alias("barcode"),
         _order_key().alias("t"), F.col("_reason").isNull().alias("ok"))
     holders = products.select(F.col("id").alias("product_id"), "barcode")
-    verdict = resolve_barcode_claims(holders, claims, window=window)
+    verdict = resolve_barcode_claims(holders, claims)
     r = r.join(verdict.withColumnRenamed("claim_id", "request_id"), "request_id", "left")
     dup = F.when(is_create, "duplicate_barcode").otherwise("barcode_taken")
     final_reason = F.coalesce("_reason", F.when(F.col("applied") == F.lit(False), dup))
-    r = _checkpoint(r.withColumn("reason", final_reason).withColumn("ok", F.col("reason").isNull()))
+    r = settled(r.withColumn("reason", final_reason).withColumn("ok", F.col("reason").isNull()))
     vals = _create_values(base_id)
     created = r.filter(is_create & F.col("ok")).select(*[vals[c].alias(c) for c in PRODUCT_COLS])
     # A deactivation is an edit that carries only is_active = false.
@@ -268,8 +217,16 @@ def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "upd
         *[F.col(f) for f in PATCH_FIELDS if f != "is_active"],
         F.when(deact, F.lit(False)).otherwise(F.col("is_active")).alias("is_active"))
     catalogue = _fold(products.unionByName(created), edits)
-    names = catalogue.select(F.col("id").alias("_pid"), F.col("name").alias("_name"))
-    r = r.join(names, "_pid", "left")
+    # The product's name when the request ran: the latest one given before it, else the stored one.
+    sets_name, new_name = _update_sets("name")
+    given = F.when(is_create, vals["name"]).when(is_update & sets_name, new_name)
+    names = r.select("request_id", "_pid", "requested_at", F.when(
+        F.col("ok") & given.isNotNull(), F.struct(_order_key().alias("t"), given.alias("name"))).alias("_given"))
+    names = running(names, ["_pid"], ["requested_at", "request_id"], "_given", "_named", hour_bucket("requested_at"),
+                    how="max")
+    stored = products.select(F.col("id").alias("_pid"), F.col("name").alias("_stored"))
+    names = names.join(stored, "_pid", "left").select("request_id", F.coalesce("_named.name", "_stored").alias("_name"))
+    r = r.join(names, "request_id")
     max_move = 0 if movements is None else (movements.agg(F.max("id")).first()[0] or 0)
     max_audit = 0 if audit is None else (audit.agg(F.max("id")).first()[0] or 0)
     opening = created.filter(F.col("quantity") > 0).select(
@@ -294,23 +251,30 @@ def patch_products(requests: DataFrame, products: DataFrame) -> DataFrame:
                                "quantity", "minimum_stock", "category", "unit", "is_active", "updated_at")
 
 
-def create_products(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Outcome of every creation request, with the new product's values when created."""
-    res = apply_requests(requests, products, ops=("create",))
-    r = res.requests
+def creation_outcomes(result: RequestResult) -> DataFrame:
+    """One row per creation request, with the new product's values when created."""
     vals = _create_values(0)
-    status = F.coalesce(F.col("reason"), F.lit("created"))
     ok = F.col("ok")
-    return r.select("request_id", status.alias("status"),
-                    *[F.when(ok, vals[c]).alias(c) for c in ("barcode", "name", "buying_price", "selling_price",
-                                                             "quantity", "minimum_stock", "unit", "category")],
-                    F.when(ok, F.col("requested_at")).alias("created_at"))
+    return result.requests.filter(F.col("op") == "create").select(
+        "request_id", F.coalesce(F.col("reason"), F.lit("created")).alias("status"),
+        *[F.when(ok, vals[c]).alias(c) for c in ("barcode", "name", "buying_price", "selling_price", "quantity",
+                                                 "minimum_stock", "unit", "category")],
+        F.when(ok, F.col("requested_at")).alias("created_at"))
+
+
+def deactivation_outcomes(result: RequestResult) -> DataFrame:
+    """One row per deactivation request, with the product's name."""
+    ok = F.col("ok")
+    return result.requests.filter(F.col("op") == "deactivate").select(
+        "request_id", "product_id", F.when(ok, "deactivated").otherwise("not_found").alias("status"),
+        F.when(ok, F.col("_name")).alias("name"))
+
+
+def create_products(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Outcome of every creation request when only those are applied."""
+    return creation_outcomes(apply_requests(requests, products, ops=("create",)))
 
 
 def deactivate_products(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Outcome of every deactivation request, with the product's current name."""
-    res = apply_requests(requests, products, ops=("deactivate",))
-    r = res.requests
-    return r.select("request_id", "product_id",
-                    F.when(F.col("ok"), "deactivated").otherwise("not_found").alias("status"),
-                    F.when(F.col("ok"), F.col("_name")).alias("name"))
+    """Outcome of every deactivation request when only those are applied."""
+    return deactivation_outcomes(apply_requests(requests, products, ops=("deactivate",)))

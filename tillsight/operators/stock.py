@@ -17,78 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.running import hour_bucket, running
+from tillsight.session import settled
 
 STOCK_TYPES = ["purchase", "return", "adjustment", "damage"]
 ORDER = ["created_at", "change_id"]
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def change_type(col: str = "movement_type"):
     """Movement type of a change; null or empty means 'adjustment'."""
     return F.when(F.col(col).isNull() | (F.col(col) == ""), F.lit("adjustment")).otherwise(F.col(col))
 
 
-WINDOW_STATE = "change_id long, state string"
-
-
-def _sequential_window(rows):
-    """Apply a window of changes one at a time, in (created_at, change_id) order.
-
-    Every change before the window is settled and folded into ``start``, so the walk equals
-    one-at-a-time processing for the window's changes.
-    """
-    import pandas as pd
-    frames = list(rows)
-    if not frames:
-        return
-    df = pd.concat(frames).sort_values(["created_at", "change_id"])
-    level = dict(zip(df["product_id"], df["start"]))
-    out = []
-    for cid, pid, q, state in zip(df["change_id"], df["product_id"], df["quantity"], df["state"]):
-        if state == "U":
-            state = "A" if level[pid] + q >= 0 else "R"
-        if state == "A":
-            level[pid] += q
-        out.append((int(cid), state))
-    yield pd.DataFrame(out, columns=["change_id", "state"])
-
-
-def _window_pass(c: DataFrame, width: int) -> DataFrame:
-    """Settle the ``width`` valid changes from the earliest undecided one in one ordered pass."""
-    key = F.struct("created_at", "change_id")
-    first = c.filter(F.col("state") == "U").agg(F.min(key).alias("k")).first()["k"]
-    if first is None:
-        return c
-    start = F.struct(F.lit(first["created_at"]).alias("created_at"),
-                     F.lit(first["change_id"]).cast("bigint").alias("change_id"))
-    valid = c.filter(F.col("_static").isNull())
-    window = valid.filter(key >= start).orderBy("created_at", "change_id").limit(width)
-    before = (valid.filter((key < start) & (F.col("state") == "A")).groupBy("product_id")
-              .agg(F.sum("quantity").alias("_applied")))
-    rows = (window.join(before, "product_id", "left")
-            .withColumn("start", F.col("stock") + F.coalesce("_applied", F.lit(0)))
-            .select("change_id", "product_id", "created_at", "quantity", "start", "state"))
-    decided = rows.repartition(1).mapInPandas(_sequential_window, WINDOW_STATE)
-    return _checkpoint(c.join(decided.withColumnRenamed("state", "_w"), "change_id", "left")
-                       .withColumn("state", F.coalesce("_w", "state")).drop("_w"))
-
-
 @dataclass
 class StockResult:
     changes: DataFrame   # change_id, product_id, movement_type, quantity, status, quantity_before, quantity_after, ...
     rounds: int
 
 
-def resolve_stock_changes(changes: DataFrame, products: DataFrame, window: int = 50_000) -> StockResult:
-    """Status and before/after stock of every change.
-
-    Before every parallel round, the next ``window`` valid changes from the earliest undecided
-    one are settled exactly in one ordered pass (at most ``window`` rows in one task), so long
-    chains of dependent changes do not cost one round per link.
-    """
+def resolve_stock_changes(changes: DataFrame, products: DataFrame) -> StockResult:
+    """Status and before/after stock of every change."""
     p = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
                         F.lit(True).alias("_known"))
     c = changes.withColumn("movement_type", change_type()).join(p, "product_id", "left")
@@ -96,15 +43,11 @@ def resolve_stock_changes(changes: DataFrame, products: DataFrame, window: int =
               .when(F.col("quantity").isNull() | (F.col("quantity") == 0), "invalid_quantity")
               .when(~F.col("movement_type").isin(*STOCK_TYPES), "invalid_type")
               .when(F.col("_known").isNull(), "not_found"))
-    c = _checkpoint(c.withColumn("_static", static).withColumn(
+    c = settled(c.withColumn("_static", static).withColumn(
         "state", F.when(F.col("_static").isNull(), F.lit("U")).otherwise(F.lit("R"))))
     bucket = hour_bucket("created_at")
     rounds = 0
-    while True:
-        if window:
-            c = _window_pass(c, window)
-        if not c.filter(F.col("state") == "U").limit(1).count():
-            break
+    while c.filter(F.col("state") == "U").limit(1).count():
         rounds += 1
         v = c.filter(F.col("_static").isNull())
         q = F.col("quantity")
@@ -118,7 +61,7 @@ def resolve_stock_changes(changes: DataFrame, products: DataFrame, window: int =
         high = base + F.coalesce("_upb", F.lit(0))
         verdict = v.filter(F.col("state") == "U").select(
             "change_id", F.when(low + q >= 0, "A").when(high + q < 0, "R").alias("_new"))
-        c = _checkpoint(c.join(verdict, "change_id", "left")
+        c = settled(c.join(verdict, "change_id", "left")
                         .withColumn("state", F.coalesce("_new", "state")).drop("_new"))
     applied = F.col("state") == "A"
     v = c.withColumn("_a", F.when(applied, F.col("quantity")).otherwise(0))
@@ -132,16 +75,32 @@ def resolve_stock_changes(changes: DataFrame, products: DataFrame, window: int =
     return StockResult(out, rounds)
 
 
+def stock_outcomes(changes: DataFrame) -> DataFrame:
+    """One row per resolved change: status and, when applied, stock before and after."""
+    return changes.select("change_id", "product_id", "movement_type", "quantity", "status", "quantity_before",
+                          "quantity_after")
+
+
 def apply_stock(changes: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per change: status and, when applied, stock before and after."""
-    r = resolve_stock_changes(changes, products).changes
-    return r.select("change_id", "product_id", "movement_type", "quantity", "status", "quantity_before",
-                    "quantity_after")
+    """Status of every change and, when applied, stock before and after."""
+    return stock_outcomes(resolve_stock_changes(changes, products).changes)
+
+
+def stock_summary(changes: DataFrame) -> DataFrame:
+    """Per product named by resolved changes: stock at start and end, changes applied and rejected."""
+    applied = F.col("status") == "applied"
+    ends = changes.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.min_by("quantity_start", F.struct(*ORDER)).cast("int").alias("quantity_start"),
+        F.max_by("quantity_after", F.when(applied, F.struct(*ORDER))).alias("_end"),
+        F.count_if(applied).alias("applied"), F.count_if(~applied).alias("rejected"))
+    return ends.select("product_id", "quantity_start",
+                       F.coalesce("_end", F.col("quantity_start")).cast("bigint").alias("quantity_end"),
+                       "applied", "rejected")
 
 
 def stock_change_records(result: DataFrame, products: DataFrame, movements: DataFrame | None = None,
                          audit: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Ledger rows, audit rows, new product quantities and rejects of resolved changes.
+    """Ledger rows, audit rows, updated products and rejects of resolved changes.
 
     New movement and audit ids are the existing maximum plus the change id, so a rerun over
     the same changes yields the same rows.
@@ -170,14 +129,5 @@ def stock_change_records(result: DataFrame, products: DataFrame, movements: Data
                     .withColumn("updated_at", F.greatest("updated_at", "_at")).drop("_end", "_at"))
     rejected = result.filter(F.col("status") != "applied").select(
         "change_id", "product_id", "movement_type", "quantity", F.col("status").alias("reason"), "created_at")
-    summary = (result.filter(F.col("product_id").isNotNull()).groupBy("product_id")
-               .agg(F.first("quantity_start", ignorenulls=True).cast("int").alias("quantity_start"),
-                    F.max_by("quantity_after", F.when(F.col("status") == "applied", F.struct(*ORDER)))
-                    .alias("_end"),
-                    F.count_if(F.col("status") == "applied").alias("applied"),
-                    F.count_if(F.col("status") != "applied").alias("rejected")))
-    summary = summary.select("product_id", "quantity_start",
-                             F.coalesce("_end", F.col("quantity_start")).cast("bigint").alias("quantity_end"),
-                             "applied", "rejected")
     return {"stock_movements": moves, "audit_logs": audit_rows, "products": new_products,
-            "rejected_changes": rejected, "summary": summary}
+            "rejected_changes": rejected}

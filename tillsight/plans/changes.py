@@ -1,4 +1,4 @@
-"""Request-processing queries over the tables in a folder (results only, nothing written)."""
+"""Request-processing queries over the tables in a folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import carts as C
 from tillsight.operators import products as P
 from tillsight.operators import stock as S
+from tillsight.plans import jobs
+from tillsight.session import run_dir
 from tillsight.sources import load
 
 
@@ -31,14 +33,13 @@ def allocate_carts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_sales(spark: SparkSession, root: str) -> DataFrame:
-    """New receipts of the accepted carts."""
-    return C.post_sales(load(spark, root, "carts"), load(spark, root, "products"),
-                        load(spark, root, "receipts")).receipts
+    """New receipts of the accepted carts, posted with all their records into a fresh folder."""
+    return jobs.posted_receipts(spark, root, run_dir(spark, "sales"))
 
 
 def apply_stock(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every admin stock change."""
-    return S.apply_stock(load(spark, root, "stock_changes"), load(spark, root, "products"))
+    """Outcome of every admin stock change, applied with all records into a fresh folder."""
+    return S.stock_outcomes(jobs.resolved_stock_changes(spark, root, run_dir(spark, "stock")))
 
 
 def patch_products(spark: SparkSession, root: str) -> DataFrame:
@@ -47,10 +48,11 @@ def patch_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_products(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of the creation requests."""
-    return P.create_products(load(spark, root, "product_requests"), load(spark, root, "products"))
+    """Outcome of the creation requests, applied with all records into a fresh folder."""
+    return P.creation_outcomes(jobs.change_catalogue(spark, root, run_dir(spark, "create"), ops=("create",)))
 
 
 def deactivate_products(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of the deactivation requests."""
-    return P.deactivate_products(load(spark, root, "product_requests"), load(spark, root, "products"))
+    """Outcome of the deactivation requests, applied with all records into a fresh folder."""
+    return P.deactivation_outcomes(
+        jobs.change_catalogue(spark, root, run_dir(spark, "deactivate"), ops=("deactivate",)))

@@ -1,11 +1,13 @@
 """Batch jobs: read the shop tables of a folder, apply a batch of requests or a housekeeping
 rule, write the resulting tables below an output folder, and return a summary.
 
-Every job is rerunnable: outputs are appended as a new run keyed by the batch (or the instant)
-and readers take the latest run (see :mod:`tillsight.sources.sinks`); new ids are derived from
-the input, so a rerun after a stop replaces what the stopped run wrote instead of adding to it,
-and no job deletes anything. Intermediate results are checkpointed to the shared folder named
-by ``spark.checkpoint.dir``.
+Jobs that change the shop's records (carts, stock changes, catalogue requests, corrected balances)
+share one output folder: each starts from the products and records that earlier ones left there,
+answers only requests without an answer, and writes a new version of the products. What it wrote
+counts once the whole run is finished (see :func:`tillsight.sources.sinks.write_changes`), so a
+stopped run can simply be started again. Run one of these jobs at a time per folder. The other jobs
+write a new run of their tables, of which readers take the latest. No job deletes anything.
+Intermediate results go to the shared folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from tillsight.operators import carts as C
 from tillsight.operators import ledger, products as P, sales_reports as sr, stock as S
 from tillsight.operators.quality import broken_rules
 from tillsight.plans.defaults import AS_OF, SINCE
-from tillsight.session import run_dir
+from tillsight.session import run_dir, settled
 from tillsight.sources import load
 from tillsight.sources.schemas import SCHEMAS, SHOP_TABLES, TIME_COLUMNS
-from tillsight.sources.sinks import RUN, new_run_id, read_if_present, read_latest, table_dir, with_day, write_run
+from tillsight.sources.sinks import (RUN, new_run_id, read_changes, read_latest, table_dir, with_day, write_changes,
+                                     write_run)
 from tillsight.sources.tables import table_path
 
 
@@ -78,65 +81,98 @@ def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str, parallel_tab
     return spark.createDataFrame(parts, schema)
 
 
-# ---------------------------------------------------------------- carts
+# ---------------------------------------------------------------- the shop's changing records
+
+def current_products(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The catalogue as the last finished job left it, or the folder's own before the first."""
+    versions = read_changes(spark, out_dir, "products")
+    if versions is None:
+        return load(spark, root, "products")
+    return versions.filter(F.col(RUN) == versions.agg(F.max(RUN)).first()[0]).select(*SCHEMAS["products"].names)
+
+
+def all_records(spark: SparkSession, root: str, out_dir: str, name: str) -> DataFrame:
+    """A growing table of the shop with the rows that finished jobs have added."""
+    stored, added = load(spark, root, name), read_changes(spark, out_dir, name)
+    if added is None:
+        return stored
+    return stored.unionByName(added.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]))
+
+
+def open_requests(spark: SparkSession, root: str, out_dir: str, name: str, results: str, key: str) -> DataFrame:
+    """Requests of a log that no finished job has answered."""
+    log, answered = load(spark, root, name), read_changes(spark, out_dir, results)
+    return log if answered is None else log.join(answered.select(key), key, "left_anti")
+
+
+def _answers(spark: SparkSession, out_dir: str, name: str, batch: str) -> DataFrame:
+    return read_changes(spark, out_dir, name).filter(F.col("batch") == _key(batch)).drop("batch", RUN)
+
 
 def post_cart_batch(spark: SparkSession, root: str, out_dir: str, batch: str = "carts") -> DataFrame:
-    """Post a batch of carts: allocate stock first come first served and write every record.
+    """Post the open carts: allocate current stock first come first served and write every record.
 
-    A cart gets one answer: carts decided by another batch (listed in ``processed_carts``) are
-    skipped, so a cart is never posted twice; rerunning the same batch rewrites its own
-    partition.
+    A cart gets one answer, so it is never posted twice. Returns the answers of the batch, those
+    of its earlier runs included.
     """
-    carts = load(spark, root, "carts")
-    key = _key(batch)
-    done = read_if_present(spark, table_dir(out_dir, "processed_carts"), ["batch"])
-    if done is not None:
-        carts = carts.join(done.filter(F.col("batch") != key).select("cart_id"), "cart_id", "left_anti")
-    post = C.post_sales(carts, load(spark, root, "products"), load(spark, root, "receipts"),
-                        load(spark, root, "receipt_lines"), load(spark, root, "payments"),
-                        load(spark, root, "stock_movements"), load(spark, root, "audit_logs"))
-    run_id = new_run_id()
-    outputs = {"receipts": post.receipts, "receipt_lines": post.receipt_lines, "payments": post.payments,
-               "stock_movements": post.stock_movements, "audit_logs": post.audit_logs,
-               "rejected_carts": post.rejected_carts, "dropped_lines": post.dropped_lines,
-               "cart_results": post.carts, "products": post.products,
-               "processed_carts": post.carts.select("cart_id", "status", "receipt_number")}
-    for name, df in outputs.items():
-        write_run(df, table_dir(out_dir, name), run_id, fixed={"batch": key})
-    return (read_latest(spark, table_dir(out_dir, "cart_results"), ["batch"])
-            .filter(F.col("batch") == key).drop("batch"))
-
+    old = {name: all_records(spark, root, out_dir, name)
+           for name in ("receipts", "receipt_lines", "payments", "stock_movements", "audit_logs")}
+    post = C.post_sales(open_requests(spark, root, out_dir, "carts", "cart_results", "cart_id"),
+                        current_products(spark, root, out_dir), old["receipts"], old["receipt_lines"],
+                        old["payments"], old["stock_movements"], old["audit_logs"])
+    write_changes(spark, out_dir, _key(batch), {
+        "receipts": post.receipts.withColumnRenamed("receipt_id", "id"), "receipt_lines": post.receipt_lines,
+        "payments": post.payments, "stock_movements": post.stock_movements, "audit_logs": post.audit_logs,
+        "rejected_carts": post.rejected_carts, "dropped_lines": post.dropped_lines, "cart_results": post.carts,
+        "products": post.products})
+    return _answers(spark, out_dir, "cart_results", batch)
+
+
+def posted_receipts(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Post the open carts and return the receipts that jobs have added, with their carts."""
+    post_cart_batch(spark, root, out_dir)
+    return read_changes(spark, out_dir, "receipts").select(
+        "cart_id", F.col("id").alias("receipt_id"), "receipt_number", "cashier_id", "subtotal", "discount", "tax",
+        "total_amount", "status", "created_at", "completed_at")
+
+
+def resolved_stock_changes(spark: SparkSession, root: str, out_dir: str, batch: str = "stock_changes") -> DataFrame:
+    """Apply the open stock changes, write every record, and return the batch's changes with outcomes."""
+    products = current_products(spark, root, out_dir)
+    changes = open_requests(spark, root, out_dir, "stock_changes", "change_results", "change_id")
+    resolved = settled(S.resolve_stock_changes(changes, products).changes)
+    records = S.stock_change_records(resolved, products, all_records(spark, root, out_dir, "stock_movements"),
+                                     all_records(spark, root, out_dir, "audit_logs"))
+    write_changes(spark, out_dir, _key(batch), records | {"change_results": resolved})
+    return _answers(spark, out_dir, "change_results", batch)
 
-# ---------------------------------------------------------------- stock changes
 
 def apply_stock_changes(spark: SparkSession, root: str, out_dir: str, batch: str = "stock_changes") -> DataFrame:
-    """Apply a batch of admin stock changes; write ledger, audit, quantities and rejects."""
-    products = load(spark, root, "products")
-    res = S.resolve_stock_changes(load(spark, root, "stock_changes"), products).changes.checkpoint(eager=True)
-    rec = S.stock_change_records(res, products, load(spark, root, "stock_movements"),
-                                 load(spark, root, "audit_logs"))
-    key, run_id = _key(batch), new_run_id()
-    for name in ("stock_movements", "audit_logs", "rejected_changes", "summary", "products"):
-        write_run(rec[name], table_dir(out_dir, name), run_id, fixed={"batch": key})
-    return read_latest(spark, table_dir(out_dir, "summary"), ["batch"]).filter(F.col("batch") == key).drop("batch")
+    """Apply the open stock changes and return each product's stock before and after the batch."""
+    return S.stock_summary(resolved_stock_changes(spark, root, out_dir, batch))
 
 
-# ---------------------------------------------------------------- catalogue requests
-
-def apply_product_requests(spark: SparkSession, root: str, out_dir: str, batch: str = "product_requests") -> DataFrame:
-    """Apply create, update and deactivate requests in time order and upsert the catalogue."""
-    res = P.apply_requests(load(spark, root, "product_requests"), load(spark, root, "products"),
-                           movements=load(spark, root, "stock_movements"), audit=load(spark, root, "audit_logs"))
-    key, run_id = _key(batch), new_run_id()
+def change_catalogue(spark: SparkSession, root: str, out_dir: str, batch: str = "product_requests",
+                     ops: tuple[str, ...] = ("create", "update", "deactivate")) -> P.RequestResult:
+    """Apply the open catalogue requests of the given kinds in time order and write every record."""
+    requests = open_requests(spark, root, out_dir, "product_requests", "request_results", "request_id")
+    res = P.apply_requests(requests, current_products(spark, root, out_dir), ops,
+                           all_records(spark, root, out_dir, "stock_movements"),
+                           all_records(spark, root, out_dir, "audit_logs"))
     summary = res.requests.select(
         "request_id", "op", F.when(F.col("ok"), "applied").otherwise("rejected").alias("status"),
         F.when(F.col("op") != "create", F.col("product_id")).alias("product_id"))
     rejected = res.requests.filter(~F.col("ok")).select("request_id", "op", "product_id", "reason", "requested_at")
-    for name, df in {"stock_movements": res.movements, "audit_logs": res.audit, "rejected_requests": rejected,
-                     "request_results": summary, "products": res.products}.items():
-        write_run(df, table_dir(out_dir, name), run_id, fixed={"batch": key})
-    return (read_latest(spark, table_dir(out_dir, "request_results"), ["batch"])
-            .filter(F.col("batch") == key).drop("batch"))
+    write_changes(spark, out_dir, _key(batch), {
+        "stock_movements": res.movements, "audit_logs": res.audit, "rejected_requests": rejected,
+        "request_results": summary, "products": res.products})
+    return res
+
+
+def apply_product_requests(spark: SparkSession, root: str, out_dir: str, batch: str = "product_requests") -> DataFrame:
+    """Apply the open catalogue requests and return the answers of the batch."""
+    change_catalogue(spark, root, out_dir, batch)
+    return _answers(spark, out_dir, "request_results", batch)
 
 
 # ---------------------------------------------------------------- dashboard
@@ -235,15 +271,14 @@ def export_sales_report(spark: SparkSession, root: str, out_dir: str, since=SINC
 
 def rebuild_stock_balances(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Recompute stock on hand from the ledger; write corrected quantities and a review list."""
-    products = load(spark, root, "products")
-    diff = ledger.stock_discrepancies(load(spark, root, "stock_movements"), products).checkpoint(eager=True)
+    products = current_products(spark, root, out_dir)
+    diff = settled(ledger.stock_discrepancies(all_records(spark, root, out_dir, "stock_movements"), products))
     fixed = (products.join(diff.select(F.col("product_id").alias("id"), "ledger_quantity"), "id")
              .withColumn("quantity", F.when(F.col("ledger_quantity") >= 0, F.col("ledger_quantity").cast("int"))
                          .otherwise(F.col("quantity")))
              .drop("ledger_quantity"))
-    run_id = new_run_id()
-    write_run(fixed, table_dir(out_dir, "products"), run_id)
-    write_run(diff.filter(F.col("ledger_quantity") < 0), table_dir(out_dir, "negative_stock_review"), run_id)
+    write_changes(spark, out_dir, "balances", {
+        "products": fixed, "negative_stock_review": diff.filter(F.col("ledger_quantity") < 0)})
     return diff
 
 

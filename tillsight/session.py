@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC day boundaries, ANSI arithmetic (overflow raises instead of
 # wrapping), adaptive execution for partition coalescing and skewed joins.
@@ -62,3 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed now and read back from a table in the shared folder.
+
+    Used between the rounds of iterative jobs: it cuts the lineage like a checkpoint, and the plan
+    goes on with the real size of the table instead of an estimate multiplied by every join.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "step")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -66,11 +66,37 @@ def table_dir(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, name)
 
 
-def read_if_present(spark: SparkSession, path: str, scope: list[str] | None = None) -> DataFrame | None:
-    """Latest rows of the table at ``path``, or None when nothing was written there yet."""
+def read_if_present(spark: SparkSession, path: str, every_run: bool = False) -> DataFrame | None:
+    """Rows of the table's latest run (or of every run), or None when nothing was written there yet."""
     try:
-        return read_latest(spark, path, scope)
+        return spark.read.parquet(path) if every_run else read_latest(spark, path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+
+
+# One row per finished run of the jobs that change the shop's records.
+FINISHED = "finished_runs"
+
+
+def write_changes(spark: SparkSession, out_dir: str, batch: str, tables: dict[str, DataFrame]) -> None:
+    """Write the records of one run to their tables, and last the row that makes them count.
+
+    A run that stops half-way leaves files that :func:`read_changes` never returns, so its
+    requests are still open and the next run applies them.
+    """
+    run_id = new_run_id()
+    for name, df in tables.items():
+        write_run(df, table_dir(out_dir, name), run_id, fixed={"batch": batch})
+    write_run(spark.range(1).select(F.lit(run_id).alias("finished")).coalesce(1), table_dir(out_dir, FINISHED),
+              run_id)
+
+
+def read_changes(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """Rows that finished runs wrote to a table, with their batch and run; None before the first."""
+    finished = read_if_present(spark, table_dir(out_dir, FINISHED), every_run=True)
+    rows = None if finished is None else read_if_present(spark, table_dir(out_dir, name), every_run=True)
+    if rows is None:
+        return None
+    return rows.join(finished.select(F.col("finished").alias(RUN)), RUN, "left_semi")
