@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import ledger
+from tillsight.operators import ledger, stock_history
 from tillsight.sources import load
 
 
@@ -26,3 +26,19 @@ def recomputed_low_stock(spark: SparkSession, root: str) -> DataFrame:
 def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
     """Intervals with recomputed stock at or below zero."""
     return ledger.stockout_periods(load(spark, root, "stock_movements"))
+
+
+def stock_valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stock value at cost per category at each month end."""
+    return stock_history.stock_valuation_history(load(spark, root, "stock_movements"), load(spark, root, "products"))
+
+
+def monthly_stock_card(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and month, where stock came from and went."""
+    return stock_history.monthly_stock_card(load(spark, root, "stock_movements"))
+
+
+def sale_stock_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose lines and stock movements disagree."""
+    return stock_history.sale_stock_mismatch(load(spark, root, "receipts"), load(spark, root, "receipt_lines"),
+                                             load(spark, root, "stock_movements"))

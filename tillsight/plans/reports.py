@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import catalog, forecast, sketches, sales_reports as sr, sessions as ss
+from tillsight.operators import baskets, catalog, forecast, shifts, sketches, sales_reports as sr, sessions as ss
 from tillsight.plans.defaults import (AS_OF, LOGIN_NAME, RECEIPT_SEARCH_TEXT, SCANNED_CODE,
                                       SEARCH_TEXT, SINCE, VIEWER_ID)
 from tillsight.sources import load
@@ -227,3 +227,14 @@ def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def cashier_voids(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled and refunded receipts per cashier over the period."""
     return sr.cashier_voids(load(spark, root, "receipts"), load(spark, root, "staff"), SINCE, AS_OF)
+
+
+def cashier_shift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts, payment mix and voids of every cashier shift."""
+    return shifts.cashier_shift_summary(load(spark, root, "cashier_shifts"), load(spark, root, "receipts"),
+                                        load(spark, root, "payments"))
+
+
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together, with their lift over chance."""
+    return baskets.product_pairs(load(spark, root, "receipt_lines"), load(spark, root, "receipts"))
