@@ -33,7 +33,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without runs of lines that occur earlier in the corpus."""
+    """Documents without the lines that occur earlier in the corpus."""
     return with_text(drop_repeated_lines(docs), docs.columns, F.col("kept"))
 
 

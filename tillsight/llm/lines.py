@@ -1,9 +1,7 @@
-"""Removal of repeated runs of lines, with DataFrame functions only.
+"""Removal of repeated lines, with DataFrame functions only.
 
-Winnowing: of every ``run`` consecutive lines, the one with the least hash is a fingerprint, so
-any repeated run of that length shares one with its copy. Where a fingerprint occurs more than
-once, the runs that it was chosen for are compared, on both sides of it; runs that match and
-overlap make up the whole repeated passage, of which all but the first occurrence is deleted.
+Of all lines that are equal but for outer spaces, the first stays and every later one goes. A single
+line counts as much as a long run: menus and notices often stand alone between lines of their own.
 """
 
 from __future__ import annotations
@@ -19,45 +17,46 @@ def text_lines(text: Column) -> Column:
     return F.coalesce(F.split(text, "\n"), F.array().cast("array<string>"))
 
 
-def line_runs(docs: DataFrame, run: int) -> DataFrame:
-    """(doc_id, k, mark, same, low, high) for every ``run`` consecutive lines that are not blank.
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, k, n, same, line) for every line that is not blank.
 
-    mark is the fingerprint, same a hash of all the lines, low and high the first and last line.
+    k is a hash of the text, same one of the line; n counts the lines that are not blank, line all.
     """
-    lines = F.transform(text_lines(F.col("text")), lambda line, i: F.struct(F.xxhash64(F.trim(line)).alias("h"), i.alias("i"),
-                                                                           (F.trim(line) == "").alias("blank")))
-    hashed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("k"),
-                         F.filter(lines, lambda line: ~line["blank"]).alias("lines")).filter(F.size("lines") >= run)
-    windows = once(F.col("lines"), lambda all_: F.transform(
-        F.sequence(F.lit(1), F.size(all_) - run + 1), lambda at: F.slice(all_, at, run)))
-    return hashed.select("doc_id", "k", F.explode(windows).alias("w")).select(
-        "doc_id", "k", F.array_min(F.col("w.h")).alias("mark"), F.xxhash64("w.h").alias("same"),
-        F.col("w")[0]["i"].alias("low"), F.col("w")[run - 1]["i"].alias("high"))
-
-
-def repeated_lines(docs: DataFrame, run: int) -> DataFrame:
-    """(doc_id, k, gone): numbers of the lines that repeat an earlier run, per text that has any."""
-    runs = line_runs(docs, run)
-    marks = save(runs.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1").select("mark"), "line-marks")
-    shared = save(runs.join(marks, "mark").drop("mark"), "line-runs")
-    first = save(shared.groupBy("same").agg(F.min(F.struct("doc_id", "k", "low")).alias("first"), F.max(F.struct("doc_id", "k", "low")).alias("last"))
+    lines = F.transform(text_lines(F.col("text")), lambda line, i: F.struct(F.trim(line).alias("text"), i.alias("line")))
+    filled = F.transform(F.filter(lines, lambda line: line["text"] != ""),
+                         lambda line: F.struct(F.xxhash64(line["text"]).alias("same"), line["line"].alias("line")))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("k"), F.posexplode(filled).alias("n", "l"))
+            .select("doc_id", "k", "n", "l.same", "l.line"))
+
+
+def with_blanks(gone: Column) -> Column:
+    """Numbers of the deleted lines (n, line), in order, and of the blank ones between two of them."""
+    return once(gone, lambda all_: F.flatten(F.transform(all_, lambda at, i: F.when(
+        (i > 0) & (F.get(all_, i - 1)["n"] == at["n"] - 1), F.sequence(F.get(all_, i - 1)["line"] + 1, at["line"])).otherwise(F.array(at["line"])))))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, k, gone): numbers of the lines that repeat an earlier one, per text that has any."""
+    lines = hashed_lines(docs)
+    place = F.struct("doc_id", "k", "line")
+    first = save(lines.groupBy("same").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                  .filter("first <> last").select("same", "first"), "line-firsts")
-    later = shared.join(first, "same").filter(F.struct("doc_id", "k", "low") != F.col("first"))
-    return (later.select("doc_id", "k", F.explode(F.sequence("low", "high")).alias("line"))
-            .groupBy("doc_id", "k").agg(F.collect_set("line").alias("gone")))
+    later = lines.join(first, "same").filter(place != F.col("first"))
+    return (later.groupBy("doc_id", "k").agg(F.array_sort(F.collect_set(F.struct("n", "line"))).alias("gone"))
+            .select("doc_id", "k", with_blanks(F.col("gone")).alias("gone")))
 
 
-def drop_repeated_lines(docs: DataFrame, run: int = 2) -> DataFrame:
-    """Every document without the runs of ``run`` or more lines that occur earlier.
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Every document without the lines that occur earlier.
 
     ``docs`` needs doc_id and text, whatever else it has. Earlier means a smaller doc_id (null
-    first) or further up in the text; so every distinct line stays at least once. Lines are
-    compared without outer spaces, and blank lines count for nothing, but go with the run around
-    them. Returns one row per input row: row (the input row as a struct), n_lines, n_gone and kept
+    first) or further up in the text; so every distinct line stays once. Lines are compared
+    without outer spaces, and blank lines count for nothing, but go when the lines on both sides
+    do. Returns one row per input row: row (the input row as a struct), n_lines, n_gone and kept
     (the remaining text, null if the text is). Rows repeated with equal doc_id and text are one
     document and keep the same lines.
     """
-    gone = repeated_lines(docs, run).select(F.col("doc_id").alias("d"), F.col("k").alias("key"), "gone")
+    gone = repeated_lines(docs).select(F.col("doc_id").alias("d"), F.col("k").alias("key"), "gone")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("k"))
     joined = rows.join(gone, (F.col("k") == F.col("key")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("d")), "left")
     lines = text_lines(F.col("row.text"))

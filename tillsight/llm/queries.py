@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without runs of two or more lines that occur earlier in the corpus."""
+    """Each document without the lines that occur earlier in the corpus."""
     return drop_repeated_lines(documents(spark, sf_dir)).select("row.doc_id", "n_lines", "n_gone", F.col("kept").alias("text"))
 
 
