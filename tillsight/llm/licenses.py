@@ -81,7 +81,7 @@ FORMS = (
 # Passages that only the licence's own text has.
 PASSAGES = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose"),
+    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
@@ -116,8 +116,9 @@ def detect_rules(texts: DataFrame) -> DataFrame:
     are the first word and the one after the last.
     """
     rules = license_rules(texts.sparkSession)
+    # Anywhere in the text, also inside a word: GPLv3 and FreeBSD are names too.
     keywords = sorted({k for _, k, _ in LICENSES + PASSAGES})
-    held = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k, F.lit(" "))))
+    held = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("words"), k))
     tried = texts.withColumn("keyword", F.explode(held)).join(F.broadcast(rules), "keyword").filter(F.rlike("words", F.col("pattern")))
     # Text between matches and the matches themselves, in turn, give each match's place.
     between, matches = F.split("words", F.col("pattern")), F.regexp_extract_all("words", F.col("pattern"), F.lit(0))
