@@ -38,9 +38,19 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, as a doc_id can be missing, delivered twice or
+    shared by different texts. Texts without words are copies only if their doc_id is equal too.
+    """
+    rows = save(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    classes = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("key"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("class"))
+    places = rows.select("key", F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("k")).join(classes, "key")
+    wordless = F.when(F.col("class").isNull(), F.struct("doc_id", "k"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "k", "key"))["key"]
+    kept = places.groupBy("class", wordless.alias("wordless")).agg(first.alias("key")).select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
