@@ -12,7 +12,7 @@ def test_integers_are_decided_on_their_digits(spark):
     wanted = {"12": 12, "12.0": 12, "\t12\n": 12, "1.0000001": None, "0.9999999": None, "1e2": 100, "1.5e1": 15, "150e-1": 15,
               "15e-1": None, ".0": 0, "-3.": -3, "+7": 7, "1.00000000000000000001e0": None, "9007199254740993": 9007199254740993,
               "99999999999999999999": None, "1e99999999999": None, "0e5": 0, "": 0, " ": 0, None: 0, "two": None, ".": None, "007": 7}
-    value, _ = integer_text(F.col("t"))
+    value = integer_text(F.col("t"))
     rows = spark.createDataFrame([(t,) for t in wanted], "t string").select("t", value.alias("v")).collect()
     assert {r.t: r.v for r in rows} == wanted
 

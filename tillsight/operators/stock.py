@@ -2,22 +2,15 @@
 
 A change is rejected when it is malformed, names no product, or would take stock below zero;
 a rejected change leaves stock as it was, so whether a change applies depends on the changes
-before it. That chain is resolved in rounds, like cart allocation: each round bounds a
-change's starting stock from below (undecided decreases applied, undecided increases not) and
-from above (the reverse); a change applies when even the lower bound suffices, is rejected
-when even the upper bound does not, and otherwise waits. The earliest undecided change of a
-product is always decided, so the rounds end.
+before it (:mod:`tillsight.operators.stock_claims`).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.running import hour_bucket, running
-from tillsight.session import settled
+from tillsight.operators.stock_claims import first_come
 
 STOCK_TYPES = ["purchase", "return", "adjustment", "damage"]
 ORDER = ["created_at", "change_id"]
@@ -28,51 +21,32 @@ def change_type(col: str = "movement_type"):
     return F.when(F.col(col).isNull() | (F.col(col) == ""), F.lit("adjustment")).otherwise(F.col(col))
 
 
-@dataclass
-class StockResult:
-    changes: DataFrame   # change_id, product_id, movement_type, quantity, status, quantity_before, quantity_after, ...
-    rounds: int
+def checked_changes(changes: DataFrame, products: DataFrame) -> DataFrame:
+    """Changes with the type that counts, the product's name and stock, and a reason if refused whatever the stock."""
+    p = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"), "name")
+    reason = (F.when(F.col("product_id").isNull(), "invalid_product")
+              .when(F.col("quantity").isNull() | (F.col("quantity") == 0), "invalid_quantity")
+              .when(~F.col("movement_type").isin(*STOCK_TYPES), "invalid_type")
+              .when(F.col("stock").isNull(), "not_found"))
+    return changes.withColumn("movement_type", change_type()).join(p, "product_id", "left").withColumn("reason", reason)
+
 
+def decided_changes(checked: DataFrame) -> DataFrame:
+    """Checked changes with their outcome, from ``applied`` and ``before`` (the stock found)."""
+    applied = F.col("applied")
+    status = F.coalesce("reason", F.when(applied, "applied").otherwise("insufficient_stock"))
+    return checked.select(
+        "change_id", "product_id", "movement_type", "quantity", status.alias("status"),
+        F.when(applied, F.col("before")).alias("quantity_before"),
+        F.when(applied, F.col("before") + F.col("quantity")).alias("quantity_after"),
+        "notes", "user_id", "created_at", F.col("stock").alias("quantity_start"), "name")
 
-def resolve_stock_changes(changes: DataFrame, products: DataFrame) -> StockResult:
+
+def resolve_stock_changes(changes: DataFrame, products: DataFrame) -> DataFrame:
     """Status and before/after stock of every change."""
-    p = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
-                        F.lit(True).alias("_known"))
-    c = changes.withColumn("movement_type", change_type()).join(p, "product_id", "left")
-    static = (F.when(F.col("product_id").isNull(), "invalid_product")
-              .when(F.col("quantity").isNull() | (F.col("quantity") == 0), "invalid_quantity")
-              .when(~F.col("movement_type").isin(*STOCK_TYPES), "invalid_type")
-              .when(F.col("_known").isNull(), "not_found"))
-    c = settled(c.withColumn("_static", static).withColumn(
-        "state", F.when(F.col("_static").isNull(), F.lit("U")).otherwise(F.lit("R"))))
-    bucket = hour_bucket("created_at")
-    rounds = 0
-    while c.filter(F.col("state") == "U").limit(1).count():
-        rounds += 1
-        v = c.filter(F.col("_static").isNull())
-        q = F.col("quantity")
-        v = (v.withColumn("_a", F.when(F.col("state") == "A", q).otherwise(0))
-              .withColumn("_un", F.when((F.col("state") == "U") & (q < 0), q).otherwise(0))
-              .withColumn("_up", F.when((F.col("state") == "U") & (q > 0), q).otherwise(0)))
-        v = running(v, ["product_id"], ORDER, ["_a", "_un", "_up"], ["_ab", "_unb", "_upb"], bucket,
-                    inclusive=False)
-        base = F.col("stock") + F.coalesce("_ab", F.lit(0))
-        low = base + F.coalesce("_unb", F.lit(0))
-        high = base + F.coalesce("_upb", F.lit(0))
-        verdict = v.filter(F.col("state") == "U").select(
-            "change_id", F.when(low + q >= 0, "A").when(high + q < 0, "R").alias("_new"))
-        c = settled(c.join(verdict, "change_id", "left")
-                        .withColumn("state", F.coalesce("_new", "state")).drop("_new"))
-    applied = F.col("state") == "A"
-    v = c.withColumn("_a", F.when(applied, F.col("quantity")).otherwise(0))
-    v = running(v, ["product_id"], ORDER, "_a", "_ab", bucket, inclusive=False)
-    before = (F.col("stock") + F.coalesce("_ab", F.lit(0))).cast("bigint")
-    status = F.coalesce("_static", F.when(applied, F.lit("applied")).otherwise(F.lit("insufficient_stock")))
-    out = v.select("change_id", "product_id", "movement_type", "quantity", status.alias("status"),
-                   F.when(applied, before).alias("quantity_before"),
-                   F.when(applied, before + F.col("quantity")).alias("quantity_after"),
-                   "notes", "user_id", "created_at", F.col("stock").alias("quantity_start"))
-    return StockResult(out, rounds)
+    checked = checked_changes(changes, products).withColumns(
+        {"at": F.col("created_at"), "change": F.col("quantity"), "able": F.col("reason").isNull()})
+    return decided_changes(first_come(checked, ["change_id"]))
 
 
 def stock_outcomes(changes: DataFrame) -> DataFrame:
@@ -83,7 +57,7 @@ def stock_outcomes(changes: DataFrame) -> DataFrame:
 
 def apply_stock(changes: DataFrame, products: DataFrame) -> DataFrame:
     """Status of every change and, when applied, stock before and after."""
-    return stock_outcomes(resolve_stock_changes(changes, products).changes)
+    return stock_outcomes(resolve_stock_changes(changes, products))
 
 
 def stock_summary(changes: DataFrame) -> DataFrame:
@@ -109,13 +83,12 @@ def stock_change_records(result: DataFrame, products: DataFrame, movements: Data
         return 0 if df is None else (df.agg(F.max("id")).first()[0] or 0)
 
     ok = result.filter(F.col("status") == "applied")
-    names = products.select(F.col("id").alias("product_id"), "name")
     moves = ok.select(
         (F.lit(max_id(movements)) + F.col("change_id")).alias("id"), "product_id", "user_id",
         "movement_type", "quantity", F.col("quantity_before").cast("int").alias("quantity_before"),
         F.col("quantity_after").cast("int").alias("quantity_after"),
         F.lit(None).cast("string").alias("reference"), "notes", "created_at")
-    audit_rows = ok.join(names, "product_id").select(
+    audit_rows = ok.select(
         (F.lit(max_id(audit)) + F.col("change_id")).alias("id"), "user_id",
         F.lit("STOCK_ADJUSTMENT").alias("action"), F.lit("product").alias("entity_type"),
         F.col("product_id").alias("entity_id"),

@@ -140,7 +140,7 @@ def resolved_stock_changes(spark: SparkSession, root: str, out_dir: str, batch:
     """Apply the open stock changes, write every record, and return the batch's changes with outcomes."""
     products = current_products(spark, root, out_dir)
     changes = open_requests(spark, root, out_dir, "stock_changes", "change_results", "change_id")
-    resolved = settled(S.resolve_stock_changes(changes, products).changes)
+    resolved = settled(S.resolve_stock_changes(changes, products))
     records = S.stock_change_records(resolved, products, all_records(spark, root, out_dir, "stock_movements"),
                                      all_records(spark, root, out_dir, "audit_logs"))
     write_changes(spark, out_dir, _key(batch), records | {"change_results": resolved})
