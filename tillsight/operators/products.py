@@ -151,6 +151,7 @@ class RequestResult:
     created: DataFrame     # new product rows
     movements: DataFrame   # opening stock movements of created products
     audit: DataFrame       # CREATE_PRODUCT / DEACTIVATE_PRODUCT audit rows
+    edits: DataFrame       # applied updates and deactivations, the latter as updates of is_active
 
 
 def _create_values(base_id: int):
@@ -175,13 +176,47 @@ def _create_values(base_id: int):
     }
 
 
+def new_id_base(products: DataFrame, requests: DataFrame, named: DataFrame) -> int:
+    """The number that, with a request's id added, gives a new product an id that nobody has or names.
+
+    Ids above the greatest product's are cut into ranges as wide as the request ids; the first range
+    without any id of ``named`` (product_id) is taken.
+    """
+    top = products.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    width = (requests.agg(F.coalesce(F.max("request_id"), F.lit(0))).first()[0] or 0) + 1
+    ranges = named.filter(F.col("product_id") > top).select(((F.col("product_id") - top - 1) / width).cast("long").alias("range")).distinct()
+    after = ranges.select((F.col("range") + 1).alias("range")).unionByName(ranges.sparkSession.range(1).select(F.col("id").alias("range")))
+    return top + width * after.join(ranges, "range", "left_anti").agg(F.min("range")).first()[0]
+
+
+def catalogue_at(asks: DataFrame, edits: DataFrame, products: DataFrame, fields: list[str]) -> DataFrame:
+    """``asks`` (product_id, at and whatever else) with product fields as the edits before that time had left them.
+
+    An edit at the very time counts. Fields of unknown products are null.
+    """
+    given = {f: _update_sets(f) for f in fields}
+    steps = edits.select("product_id", F.col("requested_at").alias("at"), F.lit(0).alias("_kind"), *[
+        F.when(sets, F.struct(_order_key().alias("k"), value.alias("v"))).alias(f"_{f}") for f, (sets, value) in given.items()])
+    asked = asks.select("product_id", "at", F.lit(1).alias("_kind"), F.struct("*").alias("_ask"))
+    both = running(settled(steps.unionByName(asked, allowMissingColumns=True)), ["product_id"], ["at", "_kind"], [f"_{f}" for f in fields],
+                   [f"_last_{f}" for f in fields], hour_bucket("at"), how="max")
+    stored = products.select(F.col("id").alias("product_id"), *[F.col(f).alias(f"_now_{f}") for f in fields])
+    return both.filter("_kind = 1").join(stored, "product_id", "left").select("_ask.*", *[
+        F.when(F.col(f"_last_{f}").isNotNull(), F.col(f"_last_{f}.v")).otherwise(F.col(f"_now_{f}")).alias(f) for f in fields])
+
+
 def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "update", "deactivate"),
-                   movements: DataFrame | None = None, audit: DataFrame | None = None) -> RequestResult:
-    """Apply the catalogue requests of the given ops in time order, each seeing earlier ones."""
+                   movements: DataFrame | None = None, audit: DataFrame | None = None,
+                   named: DataFrame | None = None) -> RequestResult:
+    """Apply the catalogue requests of the given ops in time order, each seeing earlier ones.
+
+    ``named`` has product ids (product_id) that new products must not get, besides those requests name.
+    """
     r = requests.filter(F.col("op").isin(*ops))
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     r = r.join(known, "product_id", "left")
-    base_id = products.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    asked = requests.select("product_id")
+    base_id = new_id_base(products, requests, asked if named is None else asked.unionByName(named.select("product_id")))
     is_create, is_update = F.col("op") == "create", F.col("op") == "update"
     missing = F.col("barcode").isNull() | (F.col("barcode") == "") | F.col("name").isNull() | (F.col("name") == "")
     create_reason = (F.when(missing, "missing_field")
@@ -241,7 +276,7 @@ def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "upd
         F.concat(F.when(is_create, F.lit("Created product ")).otherwise(F.lit("Deactivated product ")),
                  F.col("_name")).alias("description"),
         F.lit(None).cast("string").alias("ip_address"), F.col("requested_at").alias("created_at"))
-    return RequestResult(r, catalogue, created, opening, audited)
+    return RequestResult(r, catalogue, created, opening, audited, edits)
 
 
 def patch_products(requests: DataFrame, products: DataFrame) -> DataFrame:

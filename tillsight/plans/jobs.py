@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.params import instant, ts
 from tillsight.functions.text import camel, html_escape, kes
 from tillsight.operators import carts as C
-from tillsight.operators import ledger, products as P, sales_reports as sr, stock as S
+from tillsight.operators import ledger, products as P, request_replay as R, sales_reports as sr, stock as S
 from tillsight.operators.quality import broken_rules
 from tillsight.plans.defaults import AS_OF, SINCE
 from tillsight.session import run_dir, settled
@@ -152,16 +152,21 @@ def apply_stock_changes(spark: SparkSession, root: str, out_dir: str, batch: str
     return S.stock_summary(resolved_stock_changes(spark, root, out_dir, batch))
 
 
+def request_summary(res: P.RequestResult) -> DataFrame:
+    """What each catalogue request is answered: applied or rejected."""
+    return res.requests.select(
+        "request_id", "op", F.when(F.col("ok"), "applied").otherwise("rejected").alias("status"),
+        F.when(F.col("op") != "create", F.col("product_id")).alias("product_id"))
+
+
 def change_catalogue(spark: SparkSession, root: str, out_dir: str, batch: str = "product_requests",
                      ops: tuple[str, ...] = ("create", "update", "deactivate")) -> P.RequestResult:
     """Apply the open catalogue requests of the given kinds in time order and write every record."""
     requests = open_requests(spark, root, out_dir, "product_requests", "request_results", "request_id")
     res = P.apply_requests(requests, current_products(spark, root, out_dir), ops,
                            all_records(spark, root, out_dir, "stock_movements"),
-                           all_records(spark, root, out_dir, "audit_logs"))
-    summary = res.requests.select(
-        "request_id", "op", F.when(F.col("ok"), "applied").otherwise("rejected").alias("status"),
-        F.when(F.col("op") != "create", F.col("product_id")).alias("product_id"))
+                           all_records(spark, root, out_dir, "audit_logs"), named_products(spark, root))
+    summary = request_summary(res)
     rejected = res.requests.filter(~F.col("ok")).select("request_id", "op", "product_id", "reason", "requested_at")
     write_changes(spark, out_dir, _key(batch), {
         "stock_movements": res.movements, "audit_logs": res.audit, "rejected_requests": rejected,
@@ -175,6 +180,37 @@ def apply_product_requests(spark: SparkSession, root: str, out_dir: str, batch:
     return _answers(spark, out_dir, "request_results", batch)
 
 
+def named_products(spark: SparkSession, root: str) -> DataFrame:
+    """Every product id (product_id) that a request of any log names, known or not."""
+    lines = C.clean_cart_lines(load(spark, root, "carts"))
+    return reduce(DataFrame.unionByName, [df.select("product_id").distinct() for df in (
+        load(spark, root, "product_requests"), load(spark, root, "stock_changes"), lines)])
+
+
+def replay_request_logs(spark: SparkSession, root: str, out_dir: str, batch: str = "requests", until=None) -> DataFrame:
+    """Apply the open requests of all three logs in one order, and write every record.
+
+    With ``until`` only requests up to that time; consecutive runs then give the same result as one.
+    Returns one answer per request of the batch.
+    """
+    def due(name: str, results: str, key: str, time: str) -> DataFrame:
+        rows = open_requests(spark, root, out_dir, name, results, key)
+        return rows if until is None else rows.filter(F.col(time) <= ts(until))
+
+    old = {name: all_records(spark, root, out_dir, name)
+           for name in ("receipts", "receipt_lines", "payments", "stock_movements", "audit_logs")}
+    carts = due("carts", "cart_results", "cart_id", "submitted_at")
+    done = R.replay_requests(
+        due("product_requests", "request_results", "request_id", "requested_at"), due("stock_changes", "change_results", "change_id", "created_at"),
+        carts, current_products(spark, root, out_dir), old, named_products(spark, root))
+    answers = settled(R.replay_answers(done))
+    new = done.tables | {"receipts": done.tables["receipts"].withColumnRenamed("receipt_id", "id")}
+    write_changes(spark, out_dir, _key(batch), new | {
+        "products": done.products, "request_results": request_summary(done.requests), "change_results": done.changes,
+        "cart_results": done.carts, "replay_results": answers.drop("reason"), "refused_requests": answers.filter("not applied").drop("total")})
+    return _answers(spark, out_dir, "replay_results", batch)
+
+
 # ---------------------------------------------------------------- dashboard
 
 def dashboard_reports(spark: SparkSession, root: str, as_of) -> dict[str, DataFrame]:
@@ -308,6 +344,11 @@ def apply_product_requests_run(spark: SparkSession, root: str) -> DataFrame:
     return apply_product_requests(spark, root, _out(spark, "catalogue"))
 
 
+def replay_request_logs_run(spark: SparkSession, root: str) -> DataFrame:
+    """Replay all request logs into a fresh folder under the shared folder."""
+    return replay_request_logs(spark, root, _out(spark, "requests"))
+
+
 def publish_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     """Publish the dashboard at the default instant into a fresh folder."""
     return publish_dashboard(spark, root, _out(spark, "dashboard"))
