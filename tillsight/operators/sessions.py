@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.network import client_address
 from tillsight.functions.params import ts, utc_date
+from tillsight.operators.chains import State, chained
 from tillsight.operators.running import hour_bucket, running
 from tillsight.operators.sales_reports import live_sessions
+from tillsight.session import settled
 
 # Concurrent-session limits per role enforced at login.
 SESSION_LIMITS = {"admin": 2, "cashier": 15}
@@ -177,3 +179,55 @@ def client_ip(sessions: DataFrame, audit: DataFrame) -> DataFrame:
               .when(client.rlike(r"^[0-9A-Fa-f:]*:[0-9A-Fa-f:.]*$"), "ipv6"))
     return rows.select("source", "row_id", "user_id", "at", "recorded", client.alias("client_ip"),
                        family.alias("ip_family"))
+
+
+def end_session(live: State, at: int, kind: int, id_: int, until: int) -> int | None:
+    """A login (kind 0) opens a session; a logout answers with the latest one that is still open."""
+    if kind == 0:
+        live.append([until, id_])
+        return None
+    while live and live[-1][0] <= at:
+        live.pop()
+    return live.pop()[1] if live else None
+
+
+def admit_session(live: State, at: int, limit: int, id_: int, until: int) -> int:
+    """Number of admitted sessions still live at a login, which joins them if that is below the limit."""
+    live[:] = [item for item in live if item[0] > at]
+    found = len(live)
+    if found < limit:
+        live.append([until])
+        live.sort()
+    return found
+
+
+def sessions_with_logout(sessions: DataFrame, audit: DataFrame) -> DataFrame:
+    """Sessions with logout_at: when a logout ended them early, else null.
+
+    Each logout, in order of time and id, ends one session of its user and address that is live then
+    and not ended yet, the latest (by login, then id); or none.
+    """
+    key = F.concat(F.col("user_id").cast("string"), F.coalesce(F.concat(F.lit(" "), "ip_address"), F.lit("")))
+    s = sessions.select("id", "user_id", "ip_address", "login_at", "expires_at").distinct()
+    out = (audit.filter((F.col("action") == "LOGOUT") & F.col("user_id").isNotNull())
+           .select("id", "user_id", "ip_address", "created_at").distinct())
+    events = s.select(key.alias("key"), F.unix_micros("login_at").alias("at"), F.lit(0).alias("kind"), "id",
+                      F.unix_micros("expires_at").alias("until")).unionByName(
+        out.select(key.alias("key"), F.unix_micros("created_at").alias("at"), F.lit(1).alias("kind"), "id", F.lit(0).cast("long").alias("until")))
+    ended = chained(events, end_session).filter("answer is not null").select("id", "answer")
+    ended = ended.join(out.select("id", F.col("created_at").alias("logout_at")), "id").select(F.col("answer").alias("id"), "logout_at")
+    return s.join(ended, "id", "left")
+
+
+def replay_logins(sessions: DataFrame, audit: DataFrame, staff: DataFrame) -> DataFrame:
+    """Every login of active staff decided against its role's limit, in order of time and id.
+
+    A logout frees its place early and a refused login takes none. Roles without a limit of their own
+    have the cashiers'.
+    """
+    limit = F.when(F.col("role") == "admin", SESSION_LIMITS["admin"]).otherwise(SESSION_LIMITS["cashier"])
+    s = settled(sessions_with_logout(sessions, audit).join(_active_staff_roles(staff), "user_id"))
+    events = s.select(F.col("role").alias("key"), F.unix_micros("login_at").alias("at"), limit.alias("kind"), "id",
+                      F.unix_micros(F.coalesce("logout_at", "expires_at")).alias("until"))
+    decided = chained(events, admit_session).select("id", F.col("answer").alias("live_before"), (F.col("answer") < F.col("kind")).alias("admitted"))
+    return s.join(decided, "id").select(F.col("id").alias("session_id"), "user_id", "role", "login_at", "logout_at", "live_before", "admitted")

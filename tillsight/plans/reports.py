@@ -177,6 +177,11 @@ def session_capacity_breaches(spark: SparkSession, root: str) -> DataFrame:
     return ss.session_capacity_breaches(load(spark, root, "staff_sessions"), load(spark, root, "staff"))
 
 
+def replay_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Every login decided against its role's session limit."""
+    return ss.replay_logins(load(spark, root, "staff_sessions"), load(spark, root, "audit_logs"), load(spark, root, "staff"))
+
+
 def touch_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Session last-activity brought up to the latest audited action."""
     return ss.touch_sessions(load(spark, root, "staff_sessions"), load(spark, root, "audit_logs"))
