@@ -23,6 +23,7 @@ from tillsight.functions.params import instant, ts
 from tillsight.functions.text import camel, html_escape, kes
 from tillsight.operators import carts as C
 from tillsight.operators import ledger, products as P, request_replay as R, sales_reports as sr, stock as S
+from tillsight.operators.deletion import delete_rows, inactive
 from tillsight.operators.quality import broken_rules
 from tillsight.plans.defaults import AS_OF, SINCE
 from tillsight.session import run_dir, settled
@@ -275,6 +276,21 @@ def purge_expired_sessions(spark: SparkSession, root: str, out_dir: str, as_of=A
                  F.count_distinct(F.when(~gone, F.col("id"))).alias("kept"))
 
 
+# ---------------------------------------------------------------- deletion
+
+def delete_inactive(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Delete inactive staff and products, and write what is left of their tables and of all that refer to them.
+
+    Returns the rows that went with them and the references that were set to null.
+    """
+    tables = {name: load(spark, root, name) for name in (
+        "staff", "products", "staff_sessions", "cashier_shifts", "stock_movements", "receipts", "receipt_lines", "audit_logs")}
+    done, run_id = delete_rows(tables, inactive(tables)), new_run_id()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: write_run(item[1], table_dir(out_dir, item[0]), run_id), done.tables.items()))
+    return done.effects
+
+
 # ---------------------------------------------------------------- export
 
 def sales_report(receipts: DataFrame, staff: DataFrame, since, as_of) -> DataFrame:
@@ -359,6 +375,11 @@ def purge_expired_sessions_run(spark: SparkSession, root: str) -> DataFrame:
     return purge_expired_sessions(spark, root, _out(spark, "sessions"))
 
 
+def delete_inactive_run(spark: SparkSession, root: str) -> DataFrame:
+    """Delete inactive staff and products into a fresh folder."""
+    return delete_inactive(spark, root, _out(spark, "deletion"))
+
+
 def export_sales_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Export the default period's sales report into a fresh folder."""
     return export_sales_report(spark, root, _out(spark, "export"))
