@@ -321,14 +321,17 @@ def export_sales_report(spark: SparkSession, root: str, out_dir: str, since=SINC
 
 # ---------------------------------------------------------------- ledger
 
-def rebuild_stock_balances(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Recompute stock on hand from the ledger; write corrected quantities and a review list."""
+def rebuild_stock_balances(spark: SparkSession, root: str, out_dir: str, as_of=AS_OF) -> DataFrame:
+    """Recompute stock on hand from the ledger; write corrected quantities and a review list.
+
+    Products whose quantity changes are updated at ``as_of``.
+    """
     products = current_products(spark, root, out_dir)
     diff = settled(ledger.stock_discrepancies(all_records(spark, root, out_dir, "stock_movements"), products))
-    fixed = (products.join(diff.select(F.col("product_id").alias("id"), "ledger_quantity"), "id")
-             .withColumn("quantity", F.when(F.col("ledger_quantity") >= 0, F.col("ledger_quantity").cast("int"))
-                         .otherwise(F.col("quantity")))
-             .drop("ledger_quantity"))
+    right = F.when(F.col("ledger_quantity") >= 0, F.col("ledger_quantity").cast("int")).otherwise(F.col("quantity"))
+    fixed = (products.join(diff.select(F.col("product_id").alias("id"), "ledger_quantity"), "id").withColumn("_right", right)
+             .withColumn("updated_at", F.when(F.col("_right") != F.col("quantity"), ts(as_of)).otherwise(F.col("updated_at")))
+             .withColumn("quantity", F.col("_right")).drop("ledger_quantity", "_right"))
     write_changes(spark, out_dir, "balances", {
         "products": fixed, "negative_stock_review": diff.filter(F.col("ledger_quantity") < 0)})
     return diff

@@ -1,11 +1,12 @@
 """The live streams: daily sales, rolling top sellers, activity sessions, hourly session load,
 stock on hand, low-stock alerts, mobile-money matching and receipt de-duplication.
 
-Rows count once and count whenever they arrive: there is no lateness limit. Each micro-batch is
-first reduced to the rows no earlier batch delivered (:func:`tillsight.streaming.io.accept`). From
-those a stream logs small partial figures (per day, hour or product) that simply add up, so a late
-row changes its own day and nothing is recomputed. Only low-stock alerts depend on order; they are
-worked out again for the products of the batch, from their earliest new movement on.
+Rows count once and count whenever they arrive: there is no lateness limit. Most streams leave that to
+Spark's state: the ids seen, and one total per day, hour or product, which a late row changes like any
+other. Each batch then writes the totals it changed, and the latest one counts. Top sellers pair two
+tables and low-stock alerts depend on order; these two keep the rows themselves
+(:func:`tillsight.streaming.io.accept`), and alerts are worked out again for the products of the batch,
+from their earliest new movement on.
 
 Each stream has a ``start_*`` function that runs it with its checkpoint, store and log below
 ``out_dir``, and a ``read_*`` function giving the result so far.
@@ -37,15 +38,18 @@ def _start(rows: DataFrame, out_dir: str, name: str, trigger: dict | None,
             .trigger(**(trigger or CONTINUOUS)).foreachBatch(each).start())
 
 
-def _start_sums(rows: DataFrame, out_dir: str, name: str, trigger: dict | None, time: str,
-                figures: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-    """Log ``figures`` of each batch's new rows, which have an ``id`` and the event time ``time``."""
+def _start_state(rows: DataFrame, out_dir: str, name: str, trigger: dict | None, mode: str) -> StreamingQuery:
+    """Write what each batch adds to (mode append) or changes in (mode update) the result of ``rows``."""
+    log = os.path.join(out_dir, name)
+    return (rows.writeStream.outputMode(mode).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
+            .trigger(**(trigger or CONTINUOUS)).foreachBatch(lambda batch, batch_id: write_batch(batch, log, batch_id)).start())
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        new, _ = accept(batch, os.path.join(out_dir, f"{name}_rows"), batch_id, ["id"], week_number(time))
-        write_batch(figures(new), os.path.join(out_dir, name), batch_id)
 
-    return _start(rows, out_dir, name, trigger, each)
+def _latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The latest total of each key in a log of changed totals."""
+    log = read_batches(spark, path, schema)
+    figures = [c for c in log.columns if c not in (*keys, "batch_id")]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*figures), "batch_id").alias("t")).select(*keys, "t.*")
 
 
 # ---------------------------------------------------------------- daily sales
@@ -65,13 +69,11 @@ def start_live_sales(spark, root, out_dir, trigger=None, max_files=None) -> Stre
     """Completed receipts per UTC day, updated every trigger (30 s by default)."""
     rows = (stream_table(spark, root, "receipts", max_files).filter(F.col("status") == "completed")
             .select("id", "created_at", "total_amount"))
-    return _start_sums(rows, out_dir, "live_sales", trigger, "created_at", day_sales)
+    return _start_state(day_sales(rows.dropDuplicates(["id"])), out_dir, "live_sales", trigger, "update")
 
 
 def read_live_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, os.path.join(out_dir, "live_sales"), LIVE_SALES)
-    return parts.groupBy("window_start", "window_end").agg(
-        F.sum("transactions").alias("transactions"), F.sum("sales").cast("decimal(22,2)").alias("sales"))
+    return _latest(spark, os.path.join(out_dir, "live_sales"), LIVE_SALES, ["window_start", "window_end"])
 
 
 # ---------------------------------------------------------------- receipt de-duplication
@@ -84,15 +86,11 @@ def start_dedup_receipts(spark, root, out_dir, trigger=None, max_files=None) ->
     """Append each receipt once, whenever its copies arrive."""
     rows = stream_table(spark, root, "receipts", max_files).select(
         "id", "receipt_number", "cashier_id", "total_amount", "status", "created_at", "completed_at")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        accept(batch, os.path.join(out_dir, "receipts_once"), batch_id, ["id"], week_number("created_at"))
-
-    return _start(rows, out_dir, "receipts_once", trigger, each)
+    return _start_state(rows.dropDuplicates(["id"]), out_dir, "receipts_once", trigger, "append")
 
 
 def read_dedup_receipts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, "receipts_once"), f"{RECEIPTS}, part long").drop("batch_id", "part")
+    return read_batches(spark, os.path.join(out_dir, "receipts_once"), RECEIPTS).drop("batch_id")
 
 
 # ---------------------------------------------------------------- rolling top sellers
@@ -151,15 +149,13 @@ STOCK = "product_id long, balance long, movements long, last_movement_at timesta
 def start_live_stock(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
     """Stock per product from the ledger."""
     rows = stream_table(spark, root, "stock_movements", max_files).select("id", "product_id", "quantity", "created_at")
-    return _start_sums(rows, out_dir, "live_stock", trigger, "created_at", lambda new: new.groupBy("product_id").agg(
-        F.sum("quantity").cast("long").alias("balance"), F.count("*").alias("movements"),
-        F.max("created_at").alias("last_movement_at")))
+    totals = rows.dropDuplicates(["id"]).groupBy("product_id").agg(
+        F.sum("quantity").cast("long").alias("balance"), F.count("*").alias("movements"), F.max("created_at").alias("last_movement_at"))
+    return _start_state(totals, out_dir, "live_stock", trigger, "update")
 
 
 def read_live_stock(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, "live_stock"), STOCK).groupBy("product_id").agg(
-        F.sum("balance").alias("balance"), F.sum("movements").alias("movements"),
-        F.max("last_movement_at").alias("last_movement_at"))
+    return _latest(spark, os.path.join(out_dir, "live_stock"), STOCK, ["product_id"])
 
 
 # ---------------------------------------------------------------- hourly session load
@@ -185,18 +181,16 @@ def start_fixed_expiry_sessions(spark, root, out_dir, trigger=None, max_files=No
     staff = load(spark, root, "staff").filter(F.col("is_active")).select(F.col("id").alias("user_id"), "role").distinct()
     rows = (stream_table(spark, root, "staff_sessions", max_files).filter(F.col("expires_at") > F.col("login_at"))
             .select("id", "user_id", "login_at", "expires_at"))
-    return _start_sums(rows, out_dir, "hourly_sessions", trigger, "login_at",
-                       lambda new: hourly_load(new.join(staff, "user_id")))
+    return _start_state(hourly_load(rows.dropDuplicates(["id"]).join(staff, "user_id")), out_dir, "hourly_sessions", trigger, "update")
 
 
 def read_fixed_expiry_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, os.path.join(out_dir, "hourly_sessions"), HOURLY)
-    return parts.groupBy("role", "hour_start").agg(F.sum("sessions").alias("sessions"), F.sum("logins").alias("logins"))
+    return _latest(spark, os.path.join(out_dir, "hourly_sessions"), HOURLY, ["role", "hour_start"])
 
 
 # ---------------------------------------------------------------- activity sessions
 
-ACTIVITY = "user_id long, first timestamp, last timestamp, events long, actions array<string>"
+ACTIVITY = "user_id long, hour timestamp, first timestamp, last timestamp, events long, actions array<string>"
 
 
 def start_user_activity_sessions(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
@@ -206,29 +200,22 @@ def start_user_activity_sessions(spark, root, out_dir, trigger=None, max_files=N
     """
     rows = (stream_table(spark, root, "audit_logs", max_files).filter(F.col("user_id").isNotNull())
             .select("id", "user_id", "action", "created_at"))
-    return _start_sums(rows, out_dir, "activity", trigger, "created_at", lambda new: (
-        new.groupBy("user_id", F.date_trunc("hour", "created_at"))
-        .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("events"),
-             F.collect_set("action").alias("actions"))
-        .select("user_id", "first", "last", "events", "actions")))
+    hours = rows.dropDuplicates(["id"]).groupBy("user_id", F.date_trunc("hour", "created_at").alias("hour")).agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("events"), F.collect_set("action").alias("actions"))
+    return _start_state(hours, out_dir, "activity", trigger, "update")
 
 
 def read_user_activity_sessions(spark: SparkSession, out_dir: str, idle: str = "12 hours") -> DataFrame:
     """Bursts of actions separated by at least ``idle`` (an hour or more) without any."""
 
-    def merged(rows: DataFrame, *keys: str | Column) -> DataFrame:
-        return rows.groupBy("user_id", *keys).agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"),
-            F.array_distinct(F.flatten(F.collect_set("actions"))).alias("actions"))
-
-    hours = merged(read_batches(spark, os.path.join(out_dir, "activity"), ACTIVITY), F.date_trunc("hour", "first"))
+    hours = _latest(spark, os.path.join(out_dir, "activity"), ACTIVITY, ["user_id", "hour"])
     w = Window.partitionBy("user_id").orderBy("first")
     pause = F.expr(f"INTERVAL {idle}")
     opens = F.coalesce(F.col("first") >= F.lag("last").over(w) + pause, F.lit(True))
     numbered = hours.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(w))
-    return merged(numbered, "session").select(
-        "user_id", F.col("first").alias("session_start"), (F.col("last") + pause).alias("session_end"), "events",
-        F.size("actions").cast("long").alias("actions"))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), (F.max("last") + pause).alias("session_end"), F.sum("events").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("actions")))).cast("long").alias("actions")).drop("session")
 
 
 # ---------------------------------------------------------------- low-stock alerts
@@ -302,11 +289,7 @@ def start_payment_match(spark, root, out_dir, trigger=None, max_files=None) -> S
             .filter((F.col("payment_method") == "mpesa") & F.col("mpesa_checkout_request_id").isNotNull())
             .select("id", F.col("mpesa_checkout_request_id").alias("checkout_id"), "created_at", "completed_at",
                     "mpesa_receipt_number"))
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        accept(batch, os.path.join(out_dir, "mpesa_payments"), batch_id, ["id"], week_number("created_at"))
-
-    return _start(rows, out_dir, "mpesa_payments", trigger, each)
+    return _start_state(rows.dropDuplicates(["id"]), out_dir, "mpesa_payments", trigger, "append")
 
 
 def read_payment_match(spark: SparkSession, out_dir: str, within: str = "1 hour") -> DataFrame:
