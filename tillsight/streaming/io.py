@@ -24,7 +24,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's rows to ``path/batch_id=<n>/attempt=<id>``.
 
     A batch replayed after a restart is written again as a new attempt with the same rows;
@@ -32,21 +32,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     earlier is removed.
     """
     target = os.path.join(path, f"batch_id={batch_id}", f"attempt={new_run_id()}")
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
-    else:
-        df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, where: Column | None = None) -> DataFrame:
-    """One attempt of every batch written by :func:`write_batch` (empty when nothing was).
+def read_batches(spark: SparkSession, path: str, schema: str, where: Column | None = None, parts: list[int] | None = None) -> DataFrame:
+    """One attempt of every batch written to ``path`` (empty when nothing was).
 
     ``schema`` names the written columns; ``batch_id`` is added. ``where`` may restrict partition
-    columns, so that only the folders concerned are read.
+    columns. Of a store made by :func:`accept`, only the folders of ``parts`` are listed.
     """
     full = f"{schema}, batch_id long, attempt string"
+    folders = path if parts is None else os.path.join(path, f"part={{{','.join(map(str, parts))}}}")
     try:
-        df = spark.read.schema(full).parquet(path)
+        df = spark.read.schema(full).option("basePath", path).parquet(folders)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -61,8 +59,8 @@ def accept(batch: DataFrame, path: str, batch_id: int, keys: list[str], part: Co
     """Store the rows of a micro-batch that no earlier batch delivered.
 
     Rows equal in ``keys`` are one row delivered again, however much later. ``part`` must be the
-    same for them (their week, or a range of ids): it partitions the store, so a batch is compared
-    only with the partitions it touches. Returns the new rows and the rows that earlier batches
+    same for them (their week, or a range of ids): it partitions the store, so a batch lists and reads
+    only the partitions it touches, however long the stream has run. Returns the new rows and the rows that earlier batches
     stored in those partitions, both read from the store, with the column ``part``. The batch's
     own earlier attempts are left out, so a replayed batch accepts the same rows again.
     """
@@ -71,12 +69,13 @@ def accept(batch: DataFrame, path: str, batch_id: int, keys: list[str], part: Co
     # Weeks or ranges of a million ids: a short list even for a long history.
     touched = [r.part for r in rows.select("part").distinct().collect()]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    before = read_batches(spark, path, schema, F.col("part").isin(touched) & (F.col("batch_id") < batch_id))
+    before = read_batches(spark, path, schema, F.col("batch_id") < batch_id, touched)
     known = before.select(*(F.col(k).alias(f"known_{k}") for k in keys))
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys))
-    write_batch(rows.join(known, same, "left_anti"), path, batch_id, ["part"])
+    (rows.join(known, same, "left_anti").hint("rebalance", "part").withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(new_run_id())})
+     .write.mode("append").partitionBy("part", "batch_id", "attempt").parquet(path))
     # Read anew: the listing of files above is older than the write.
-    new = read_batches(spark, path, schema, F.col("part").isin(touched) & (F.col("batch_id") == batch_id))
+    new = read_batches(spark, path, schema, F.col("batch_id") == batch_id, touched)
     return new.drop("batch_id"), before.drop("batch_id")
 
 
