@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 MARK = "▁"  # stands for a blank in pieces
 LITERAL = "\ud800"  # stands for that character itself in a text; no valid text holds it
 WORDS = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
-KNOWN_WORDS = 500_000  # remembered per task; found anew beyond
+KNOWN_BYTES = 16 << 20  # words and ids remembered per task, without Python's overhead; found anew beyond
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,12 @@ class Vocabulary:
     pieces: dict[str, tuple[int, float]]
     bytes_: list[int]
     spelling: list[bytes]
-    longest: int
+
+    @cached_property
+    def endings(self) -> dict[str, tuple[int, float] | None]:
+        """Every ending of a piece, with id and cost if it is a piece itself."""
+        every = {name[i:]: None for name in self.pieces for i in range(len(name))}
+        return every | self.pieces
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -57,8 +63,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     by_byte = {spelling[i][0]: i for i in ids if model.is_byte(i)}
     if len(by_byte) < 256 or any(re.search(f"[^{MARK}]{MARK}|.\n|\n.", names[i]) for i in plain):
         raise ValueError("needs a vocabulary with byte pieces and without pieces across words or lines")
-    return Vocabulary({names[i]: (i, -scores[i]) for i in plain}, [by_byte[b] for b in range(256)], spelling,
-                      max(len(names[i]) for i in plain))
+    return Vocabulary({names[i]: (i, -scores[i]) for i in plain}, [by_byte[b] for b in range(256)], spelling)
 
 
 def segment_words(words: list[str], vocabulary: Vocabulary) -> dict[str, bytes]:
@@ -67,17 +72,19 @@ def segment_words(words: list[str], vocabulary: Vocabulary) -> dict[str, bytes]:
     Ties go to the longer last piece. Characters without a piece are spelled in bytes, at a cost
     above that of any piece.
     """
-    pieces, longest = vocabulary.pieces, vocabulary.longest
-    unknown = max(cost for _, cost in pieces.values()) + 10
+    endings = vocabulary.endings
+    unknown = max(cost for _, cost in vocabulary.pieces.values()) + 10
     found, cost, back, before = {}, [0.0], [(0, -1)], ""
     for word in sorted(words):
         shared = len(os.path.commonprefix((before, word)))
         del cost[shared + 1:], back[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
             best, step = cost[end - 1] + unknown, (end - 1, -1)
-            for start in range(max(0, end - longest), end):
-                piece = pieces.get(word[start:end])
-                if piece and cost[start] + piece[1] < best:
+            for start in range(end - 1, -1, -1):
+                piece = endings.get(word[start:end], ())
+                if piece == ():  # no piece ends like this, so no longer one does
+                    break
+                if piece and cost[start] + piece[1] <= best:
                     best, step = cost[start] + piece[1], (start, piece[0])
             cost.append(best)
             back.append(step)
@@ -95,25 +102,38 @@ def segment_words(words: list[str], vocabulary: Vocabulary) -> dict[str, bytes]:
     return found
 
 
+def spelled(ids: np.ndarray, spelling: list[bytes]) -> str:
+    """The text that piece ids were made from."""
+    return b"".join([spelling[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, text, ids) per row of ``docs``; null and empty texts have no ids."""
+    """(doc_id, text, ids, exact) per row of ``docs``; null and empty texts have no ids.
+
+    exact tells whether the ids, decoded, give the very same text.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
+        size = 0
         for batch in batches:
-            for row in range(0, len(batch), 200):
-                part = batch.slice(row, 200)
-                texts = [WORDS.findall(MARK + t.replace(MARK, LITERAL).replace(" ", MARK)) if t else []
-                         for t in part.column(1).to_pylist()]
-                if len(known) > KNOWN_WORDS:
+            for row in range(0, len(batch), 100):
+                part = batch.slice(row, 100)
+                texts = part.column(1).to_pylist()
+                words = [WORDS.findall(MARK + t.replace(MARK, LITERAL).replace(" ", MARK)) if t else [] for t in texts]
+                if size > KNOWN_BYTES:
                     known.clear()
-                known.update(segment_words(list(set().union(*texts).difference(known)), vocabulary))
-                packed = [b"".join(map(known.__getitem__, words)) for words in texts]
-                ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), ids], ["doc_id", "text", "ids"])
+                    size = 0
+                new = segment_words(list(set().union(*words).difference(known)), vocabulary)
+                size += sum(len(word) + len(ids) for word, ids in new.items())
+                known.update(new)
+                packed = [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
+                exact = [spelled(ids, vocabulary.spelling) == (t or "") for ids, t in zip(packed, texts)]
+                ends = np.cumsum([0] + [len(p) for p in packed]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(packed)))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), ids, pa.array(exact)], ["doc_id", "text", "ids", "exact"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, text string, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, text string, ids array<int>, exact boolean")
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -121,7 +141,6 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
     spelling = vocabulary.spelling
 
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else b"".join([spelling[i] for i in x.values.to_numpy()])[1:].decode("utf-8", "replace")
-                         for x in column], pa.string())
+        return pa.array([None if x is None else spelled(x.values.to_numpy(), spelling) for x in column], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)

@@ -12,7 +12,7 @@ from tillsight.llm.lines import drop_repeated_lines
 from tillsight.llm.near_duplicates import near_duplicates
 from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.packing import pack_documents
-from tillsight.llm.pieces import decode_ids, encode_documents, load_vocabulary
+from tillsight.llm.pieces import encode_documents, load_vocabulary
 from tillsight.llm.quality import learn_quality, quality_score
 from tillsight.llm.repeats import cut_repeats
 from tillsight.llm.store import small_batches
@@ -32,10 +32,8 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to the very same text."""
-    vocabulary = load_vocabulary()
-    encoded = encode_documents(documents(spark, sf_dir), vocabulary)
-    same = decode_ids(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), same.alias("round_trip"), "ids")
+    encoded = encode_documents(documents(spark, sf_dir), load_vocabulary())
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), F.col("exact").alias("round_trip"), "ids")
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
