@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import trim_ws
+from tillsight.operators.running import running
+from tillsight.session import settled
 
 # Column of the stock card -> movement type.
 CARD = {"openings": "opening", "purchases": "purchase", "sales": "sale", "returns": "return",
@@ -62,3 +64,22 @@ def sale_stock_mismatch(receipts: DataFrame, lines: DataFrame, movements: DataFr
     return (units.unionByName(taken).groupBy("receipt_number", "product_id")
             .agg(F.sum("sold").alias("sold_units"), F.sum("moved").alias("moved_units"))
             .filter(F.col("sold_units") != F.col("moved_units")))
+
+
+def stock_age(movements: DataFrame, products: DataFrame) -> DataFrame:
+    """The receipts of goods that the stock on hand comes from, if the oldest goods leave first.
+
+    Units still there are those received last: going back from the latest movement that added stock, each
+    gives its whole quantity until the balance is reached.
+    """
+    m = movements.select("id", "product_id", "quantity", "created_at").distinct()
+    balance = m.groupBy("product_id").agg(F.sum("quantity").alias("balance")).filter("balance > 0")
+    added = (m.filter("quantity > 0").join(balance, "product_id")
+             .withColumn("_back", -F.unix_micros("created_at")).withColumn("_back_id", -F.col("id")))
+    added = running(settled(added), ["product_id"], ["_back", "_back_id"], "quantity", "_later", F.floor(F.col("_back") / F.lit(3_600_000_000)),
+                    inclusive=False)
+    left = F.least(F.col("quantity"), F.col("balance") - F.coalesce("_later", F.lit(0))).cast("bigint")
+    p = products.select(F.col("id").alias("product_id"), "buying_price")
+    return added.withColumn("units_left", left).filter("units_left > 0").join(p, "product_id", "left").select(
+        F.col("id").alias("movement_id"), "product_id", F.col("created_at").alias("received_at"), "units_left",
+        (F.col("units_left") * F.col("buying_price")).cast("decimal(22,2)").alias("cost_value"))

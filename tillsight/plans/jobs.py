@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.params import instant, ts
 from tillsight.functions.text import camel, html_escape, kes
 from tillsight.operators import carts as C
-from tillsight.operators import ledger, products as P, request_replay as R, sales_reports as sr, stock as S
+from tillsight.operators import ledger, products as P, request_replay as R, sale_lines, sales_reports as sr, stock as S
 from tillsight.operators.deletion import delete_rows, inactive
 from tillsight.operators.quality import broken_rules
 from tillsight.plans.defaults import AS_OF, SINCE
@@ -291,6 +291,33 @@ def delete_inactive(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     return done.effects
 
 
+# ---------------------------------------------------------------- sale lines
+
+def build_sales_facts(spark: SparkSession, root: str, out_dir: str, batch: str = "sales") -> DataFrame:
+    """Add the lines of receipts that the fact table doesn't have yet, and return the whole table.
+
+    The table is partitioned by sale_date; a load reads only the dates that its receipts have.
+    """
+    receipts = load(spark, root, "receipts")
+    facts = read_changes(spark, out_dir, "sales_facts")
+    if facts is not None:
+        dates = receipts.select(F.to_date("created_at").alias("sale_date")).distinct()
+        receipts = receipts.join(facts.join(dates, "sale_date", "left_semi").select(F.col("sale_id").alias("id")), "id", "left_anti")
+    new = sale_lines.sales_facts(receipts, load(spark, root, "receipt_lines"))
+    write_changes(spark, out_dir, _key(batch), {"sales_facts": new}, ["sale_date"])
+    return read_changes(spark, out_dir, "sales_facts").select(new.columns)
+
+
+def relink_sale_lines(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write all receipt lines once, with the products found for those that lost theirs; return what was found."""
+    lines = load(spark, root, "receipt_lines")
+    found = settled(sale_lines.relink_sale_lines(lines, load(spark, root, "products")))
+    mended = found.filter(F.col("product_id").isNotNull()).select(F.col("line_id").alias("id"), F.col("product_id").alias("_found"))
+    whole = lines.distinct().join(mended, "id", "left").withColumn("product_id", F.coalesce("_found", "product_id")).select(lines.columns)
+    write_run(whole, table_dir(out_dir, "receipt_lines"), new_run_id())
+    return found
+
+
 # ---------------------------------------------------------------- export
 
 def sales_report(receipts: DataFrame, staff: DataFrame, since, as_of) -> DataFrame:
@@ -378,6 +405,16 @@ def purge_expired_sessions_run(spark: SparkSession, root: str) -> DataFrame:
     return purge_expired_sessions(spark, root, _out(spark, "sessions"))
 
 
+def build_sales_facts_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build the sales fact table in a fresh folder."""
+    return build_sales_facts(spark, root, _out(spark, "facts"))
+
+
+def relink_sale_lines_run(spark: SparkSession, root: str) -> DataFrame:
+    """Find the products of sale lines that lost them, and write all lines into a fresh folder."""
+    return relink_sale_lines(spark, root, _out(spark, "lines"))
+
+
 def delete_inactive_run(spark: SparkSession, root: str) -> DataFrame:
     """Delete inactive staff and products into a fresh folder."""
     return delete_inactive(spark, root, _out(spark, "deletion"))

@@ -42,3 +42,8 @@ def sale_stock_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose lines and stock movements disagree."""
     return stock_history.sale_stock_mismatch(load(spark, root, "receipts"), load(spark, root, "receipt_lines"),
                                              load(spark, root, "stock_movements"))
+
+
+def stock_age(spark: SparkSession, root: str) -> DataFrame:
+    """How long the stock on hand has been there, and what it cost."""
+    return stock_history.stock_age(load(spark, root, "stock_movements"), load(spark, root, "products"))

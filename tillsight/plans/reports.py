@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import baskets, catalog, forecast, shifts, sketches, sales_reports as sr, sessions as ss
+from tillsight.operators import baskets, catalog, forecast, payers, shifts, sketches, sales_reports as sr, sessions as ss
 from tillsight.plans.defaults import (AS_OF, LOGIN_NAME, RECEIPT_SEARCH_TEXT, SCANNED_CODE,
                                       SEARCH_TEXT, SINCE, VIEWER_ID)
 from tillsight.sources import load
@@ -243,3 +243,8 @@ def cashier_shift_summary(spark: SparkSession, root: str) -> DataFrame:
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Products bought together, with their lift over chance."""
     return baskets.product_pairs(load(spark, root, "receipt_lines"), load(spark, root, "receipts"))
+
+
+def payer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Mobile-money customers who came back, by month of their first payment."""
+    return payers.payer_retention(load(spark, root, "payments"))

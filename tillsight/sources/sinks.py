@@ -80,7 +80,8 @@ def read_if_present(spark: SparkSession, path: str, every_run: bool = False) ->
 FINISHED = "finished_runs"
 
 
-def write_changes(spark: SparkSession, out_dir: str, batch: str, tables: dict[str, DataFrame]) -> None:
+def write_changes(spark: SparkSession, out_dir: str, batch: str, tables: dict[str, DataFrame],
+                  partition_by: list[str] | None = None) -> None:
     """Write the records of one run to their tables, and last the row that makes them count.
 
     A run that stops half-way leaves files that :func:`read_changes` never returns, so its
@@ -88,7 +89,7 @@ def write_changes(spark: SparkSession, out_dir: str, batch: str, tables: dict[st
     """
     run_id = new_run_id()
     for name, df in tables.items():
-        write_run(df, table_dir(out_dir, name), run_id, fixed={"batch": batch})
+        write_run(df, table_dir(out_dir, name), run_id, partition_by, fixed={"batch": batch})
     write_run(spark.range(1).select(F.lit(run_id).alias("finished")).coalesce(1), table_dir(out_dir, FINISHED),
               run_id)
 
