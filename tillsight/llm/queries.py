@@ -57,7 +57,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = cut_repeats(documents(spark, sf_dir), 400)
     length = F.octet_length(F.coalesce(F.col("row.text"), F.lit(""))).cast("long")
     return cut.select("row.doc_id", length.alias("n_bytes"), (length - F.octet_length("kept")).alias("n_removed"),
-                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans",
+                      F.col("kept").cast("string").alias("text"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
