@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import trim_ws
@@ -37,6 +37,35 @@ def product_search(products: DataFrame, q: str, limit: int = 30) -> DataFrame:
             .orderBy("name", "id").limit(limit))
 
 
+def _grams(texts: Column, whole_parts: bool) -> Column:
+    """Distinct runs of up to three characters of an array of texts; with ``whole_parts`` only the longest of each text."""
+    def runs(text: Column) -> Column:
+        sizes = F.array(F.least(F.length(text), F.lit(3))) if whole_parts else F.sequence(F.lit(0), F.least(F.length(text), F.lit(3)))
+        return F.flatten(F.transform(sizes, lambda n: F.transform(
+            F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n))))
+    return F.array_distinct(F.flatten(F.transform(texts, runs)))
+
+
+def search_terms(products: DataFrame, terms: DataFrame, limit: int = 30) -> DataFrame:
+    """The search box for a whole table of typed texts (``term``): the first ``limit`` products by name of each.
+
+    Every term is looked up by its rarest run of three characters (fewer if it has no longer one), and
+    only the products with that run are compared with it. '%' and '_' are wildcards; a backslash is
+    itself. Terms count once, without edge white space; blank ones find nothing.
+    """
+    active = products.filter("is_active").select("id", "name", F.lower("name").alias("_name"), F.lower(F.coalesce("barcode", F.lit(""))).alias("_code"))
+    index = active.select("*", F.explode(_grams(F.array("_name", "_code"), False)).alias("gram"))
+    held = index.groupBy("gram").agg(F.count("*").alias("n"))
+    asked = terms.select(trim_ws(F.col("term")).alias("term")).filter(F.col("term") != "").distinct()
+    parts = F.split(F.lower("term"), "[%_]")
+    rarest = (asked.select("term", F.explode(_grams(parts, True)).alias("gram")).join(held, "gram", "left")
+              .groupBy("term").agg(F.min_by("gram", F.struct(F.coalesce("n", F.lit(0)), "gram")).alias("gram")))
+    pattern = F.concat(F.lit("%"), F.replace(F.lower("term"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    hits = rarest.join(index, "gram").withColumn("_pattern", pattern).filter(F.like("_name", F.col("_pattern")) | F.like("_code", F.col("_pattern")))
+    place = F.row_number().over(Window.partitionBy("term").orderBy("name", "id"))
+    return hits.withColumn("place", place).filter(F.col("place") <= limit).select("term", "place", F.col("id").alias("product_id"), "name")
+
+
 def barcode_lookup(products: DataFrame, code: str) -> DataFrame:
     """The active product whose stored barcode equals the trimmed code (lowest id wins)."""
     text = (code or "").strip()

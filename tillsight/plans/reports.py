@@ -7,6 +7,7 @@ Each function takes (spark, folder) and returns the report as a DataFrame; the o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import baskets, catalog, forecast, payers, shifts, sketches, sales_reports as sr, sessions as ss
 from tillsight.plans.defaults import (AS_OF, LOGIN_NAME, RECEIPT_SEARCH_TEXT, SCANNED_CODE,
@@ -127,6 +128,12 @@ def product_search(spark: SparkSession, root: str) -> DataFrame:
     return catalog.product_search(load(spark, root, "products"), SEARCH_TEXT)
 
 
+def printed_name_search(spark: SparkSession, root: str) -> DataFrame:
+    """What the search box finds for every product name ever printed on a receipt."""
+    printed = load(spark, root, "receipt_lines").select(F.col("product_name").alias("term"))
+    return catalog.search_terms(load(spark, root, "products"), printed)
+
+
 def barcode_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Scan lookup of the default code."""
     return catalog.barcode_lookup(load(spark, root, "products"), SCANNED_CODE)
