@@ -134,8 +134,14 @@ def check_combined(requests, products):
     res = P.apply_requests(requests, products)
     got = {r.request_id: r.ok for r in res.requests.collect()}
     assert got == {k: v in ("created", "applied", "deactivated") for k, v in status.items()}
-    cat = {r.id: (r.barcode, r.name, r.is_active, r.quantity) for r in res.products.collect()}
-    assert cat == {k: (p["barcode"], p["name"], p["is_active"], p["quantity"]) for k, p in prods.items()}
+    # New products are told apart by barcode: their ids are free, but for those that exist or are asked for.
+    known = {r.id for r in products.select("id").collect()}
+    named = {r.product_id for r in requests.select("product_id").collect()}
+    after = res.products.collect()
+    cat = {r.id if r.id in known else r.barcode: (r.barcode, r.name, r.is_active, r.quantity) for r in after}
+    assert cat == {k if k in known else p["barcode"]: (p["barcode"], p["name"], p["is_active"], p["quantity"]) for k, p in prods.items()}
+    new = [r.id for r in after if r.id not in known]
+    assert len(set(new)) == len(new) == len(prods) - len(known) and not named & set(new)
 
 
 def test_popular_barcode(spark, catalogue):

@@ -85,8 +85,15 @@ def resolve_barcode_claims(holders: DataFrame, claims: DataFrame) -> DataFrame:
     (claim_id, applied). Each round decides every claim whose possible conflicts are all
     settled; the earliest open claim always is, so the rounds end.
     """
-    c = settled(claims.select("claim_id", "product_id", "barcode", "t.requested_at", "t.request_id",
-                                  F.when(F.col("ok"), F.lit("U")).otherwise(F.lit("R")).alias("state")))
+    # A barcode that one product alone holds or asks for is never refused.
+    wanted = holders.select("product_id", "barcode").unionByName(claims.filter("ok").select("product_id", "barcode"))
+    contested = (wanted.groupBy("barcode").agg(F.min("product_id").alias("a"), F.max("product_id").alias("b"))
+                 .filter("a <> b").select("barcode", F.lit(True).alias("contested")))
+    state = F.when(~F.col("ok"), "R").when(F.col("contested"), "U").otherwise("A")
+    c = settled(claims.join(contested, "barcode", "left").select(
+        "claim_id", "product_id", "barcode", "t.requested_at", "t.request_id", state.alias("state")))
+    if c.filter("state = 'U'").isEmpty():
+        return c.select("claim_id", (F.col("state") == "A").alias("applied"))
     # Initial holders sort before every claim; only those of claimed barcodes matter.
     init = settled(holders.join(c.select("barcode").distinct(), "barcode", "left_semi").select(
         F.lit(None).cast("bigint").alias("claim_id"), "product_id", "barcode",
@@ -216,7 +223,7 @@ def apply_requests(requests: DataFrame, products: DataFrame, ops=("create", "upd
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     r = r.join(known, "product_id", "left")
     asked = requests.select("product_id")
-    base_id = new_id_base(products, requests, asked if named is None else asked.unionByName(named.select("product_id")))
+    base_id = new_id_base(products, requests, asked if named is None else asked.unionByName(named.select("product_id"))) if "create" in ops else 0
     is_create, is_update = F.col("op") == "create", F.col("op") == "update"
     missing = F.col("barcode").isNull() | (F.col("barcode") == "") | F.col("name").isNull() | (F.col("name") == "")
     create_reason = (F.when(missing, "missing_field")
