@@ -1,4 +1,4 @@
-"""Text helpers: HTML escaping, money formatting, literal substring search."""
+"""Text helpers: HTML escaping, money formatting, white space."""
 
 from __future__ import annotations
 
@@ -29,11 +29,6 @@ def plain_amount(amount: Column) -> Column:
                   F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")).otherwise(text)
 
 
-def contains_ci(haystack: Column, needle: str) -> Column:
-    """Literal, case-insensitive substring test (Unicode lower-case of both sides)."""
-    return F.instr(F.lower(haystack), F.lit(needle.lower())) > 0
-
-
 def trim_ws(col: Column) -> Column:
     """Trim edge white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")

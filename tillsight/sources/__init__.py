@@ -1,6 +1,6 @@
 """Declared table schemas, readers and writers for the shop tables."""
 
 from tillsight.sources.schemas import SCHEMAS, TIME_COLUMNS
-from tillsight.sources.tables import load, load_unique, read_table, unique_by_id
+from tillsight.sources.tables import load, read_table
 
-__all__ = ["SCHEMAS", "TIME_COLUMNS", "load", "load_unique", "read_table", "unique_by_id"]
+__all__ = ["SCHEMAS", "TIME_COLUMNS", "load", "read_table"]

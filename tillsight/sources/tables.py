@@ -22,17 +22,3 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``root`` with its declared schema."""
     return read_table(spark, table_path(root, name), name)
-
-
-def unique_by_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """Drop replayed deliveries: rows equal in ``key`` are byte-identical copies.
-
-    So distinct whole rows are one row per key; the hash aggregate collapses copies inside a
-    partition before the shuffle, and copies of one key are few, so there is no hot key.
-    """
-    return df.distinct()
-
-
-def load_unique(spark: SparkSession, root: str, name: str, key: str = "id") -> DataFrame:
-    """Read a table and keep one row per ``key``."""
-    return unique_by_id(load(spark, root, name), key)
