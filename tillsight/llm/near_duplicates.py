@@ -4,8 +4,9 @@ A document is the set of its distinct word shingles. Its sketch has one register
 function: the truncated, exponentially spaced minimum of exponentially distributed hashes.
 Registers of a union are the element-wise maxima, and two sets agree in a register with a
 probability that grows with their similarity. Documents agreeing in a whole band of registers
-become candidates; the counts of larger, smaller and equal registers give a joint
-maximum-likelihood estimate that discards clear non-matches; the rest is decided on full sets.
+are compared by their sketches: the counts of larger, smaller and equal registers give a joint
+maximum-likelihood estimate that discards clear non-matches, such as pages that share a template.
+Only what is likely similar is compared by full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(
 SHIFTS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 BAND_FACTORS = _random.integers(1, 2**62, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 GRID = np.linspace(0, 1, 101)
+SLACK = 6 * np.sqrt(0.25 / (BANDS * ROWS))  # six standard errors: no true link is lost to the estimate
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -64,24 +66,70 @@ def likely_similarity(one: np.ndarray, n_one: int, others: np.ndarray, n_others:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, bands) per row; set_key names the exact shingle set."""
+    """(doc_id, n_shingles, set_key, bands, sketch) per row; set_key names the exact shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands = [], [], []
+            sizes, keys, bands, sketches = [], [], [], []
             for _, data, bounds in text_chunks(batch.column(1)):
                 for shingles in shingle_sets(data, bounds, shingle_words):
                     sizes.append(len(shingles))
                     keys.append(xxhash.xxh3_128_digest(shingles.data) if len(shingles) else None)
-                    bands.append(band_keys(registers(shingles)) if len(shingles) else np.zeros(0, np.int64))
+                    values = registers(shingles) if len(shingles) else None
+                    bands.append(np.zeros(0, np.int64) if values is None else band_keys(values))
+                    sketches.append(None if values is None else values.tobytes())
             ends = np.concatenate(([0], np.cumsum([len(b) for b in bands]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(ends, np.concatenate(bands) if bands else np.zeros(0, np.int64))],
-                ["doc_id", "n_shingles", "set_key", "bands"])
+                 pa.ListArray.from_arrays(ends, np.concatenate(bands) if bands else np.zeros(0, np.int64)),
+                 pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary")
+
+
+def likely_links(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between likely similar sketches that join all that such links would connect.
+
+    Walks breadth first: each member is compared with all that nothing has reached yet.
+    """
+    open_ = np.arange(len(sizes))
+    while len(open_):
+        queue, open_ = [open_[0]], open_[1:]
+        while queue and len(open_):
+            at = queue.pop()
+            linked = open_[likely_similarity(sketches[at], sizes[at], sketches[open_], sizes[open_]) >= percent / 100 - SLACK]
+            for i in linked:
+                yield at, i
+            queue.extend(linked)
+            open_ = np.setdiff1d(open_, linked, assume_unique=True)
+
+
+def candidate_links(sets: DataFrame, percent: int, block: int) -> DataFrame:
+    """(a, b): links between sets that share a band and are likely similar.
+
+    Bands shared by the very same sets are read once. The sets of a common band are compared in
+    pairs of blocks of about ``block``, each in a task of its own.
+    """
+    banded = sets.select("set_key", F.explode("bands").alias("band")).distinct()
+    members = F.sum(F.xxhash64("set_key").cast("decimal(38,0)"))
+    shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.min("set_key").alias("low"), members.alias("members"))
+              .filter("n > 1").groupBy("n", "low", "members").agg(F.min("band").alias("band")))
+    shared = save(shared.select("band", F.ceil(F.col("n") / block).cast("int").alias("n_blocks")), "bands")
+    sketches = sets.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    own_block = F.pmod(F.xxhash64("set_key"), "n_blocks").cast("int")
+    placed = (banded.join(shared, "band").join(sketches, "set_key").withColumn("own", own_block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+              .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key", "n_shingles", "sketch"))
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.frombuffer(b"".join(group["sketch"]), np.int16).reshape(len(group), -1)
+        keys = group["set_key"].to_numpy()
+        found = list(likely_links(group["n_shingles"].to_numpy(), sketches, percent))
+        return pd.DataFrame([(keys[a], keys[b]) for a, b in found], columns=["a", "b"])
+
+    return placed.groupBy("band", "i", "j").applyInPandas(link, "a binary, b binary")
 
 
 def confirmed_links(members: list[bytes], sets: list[np.ndarray], percent: int) -> Iterator[tuple[bytes, bytes]]:
@@ -103,10 +151,7 @@ def confirmed_links(members: list[bytes], sets: list[np.ndarray], percent: int)
             size = sizes[open_]
             near = np.minimum(size, sizes[at]) * 100 >= percent * np.maximum(size, sizes[at])
             maybe = open_[near]
-            # Six standard errors below the threshold: no true link is lost to the estimate.
-            slack = percent / 100 - 6 * np.sqrt(0.25 / sketches.shape[1])
-            if len(maybe) > 8:
-                maybe = maybe[likely_similarity(sketches[at], sizes[at], sketches[maybe], sizes[maybe]) >= slack]
+            maybe = maybe[likely_similarity(sketches[at], sizes[at], sketches[maybe], sizes[maybe]) >= percent / 100 - SLACK]
             own = index[starts[at]:starts[at + 1]]
             mark[own] = True
             common = np.array([np.count_nonzero(mark[index[starts[i]:starts[i + 1]]]) for i in maybe], np.int64)
@@ -129,18 +174,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Rows repeated with one doc_id get the same result each; a row without
     doc_id joins the class of documents with an equal set, or else stands alone (component_id null).
 
-    Equal sets are first merged into one, so groups of copies cost one sketch comparison. The
-    candidate families of the rest are compared in pairs of blocks of at most about ``block``
-    sets each, so that a family of any size spreads over many tasks; only the links needed to
-    connect a class leave a task.
+    Equal sets are first merged into one, so groups of copies cost one sketch comparison. What
+    likely links connect is a family, whose full sets are compared in pairs of blocks of about
+    ``block`` sets each, so that a family of any size spreads over many tasks; only the links
+    needed to connect a class leave a task.
     """
     small_batches(docs.sparkSession)
     sketches = save(sketch_documents(docs, shingle_words), "sketches")
     sets = sketches.filter("n_shingles > 0")
-    banded = sets.select("set_key", F.explode("bands").alias("band")).distinct()
-    shared = save(banded.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-                  .filter("low <> high"), "bands")
-    families = components(banded.join(shared, "band").select(F.col("set_key").alias("a"), F.col("low").alias("b")))
+    families = components(candidate_links(sets, percent, block))
     families = save(families, "families")
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("n_blocks"))
     # One document stands for each set; its text travels to every pair of blocks it is part of.
@@ -173,6 +215,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
               .join(lowest, "class").select("set_key", F.col("component_id").alias("joined_id")))
     of_equal = sets.groupBy("set_key").agg(F.min("doc_id").alias("equal_id"))
     ids = of_equal.join(of_set, "set_key", "left").select("set_key", F.coalesce("joined_id", "equal_id").alias("component_id"))
-    return (sketches.drop("bands").join(save(ids, "class-ids"), "set_key", "left")
+    return (sketches.drop("bands", "sketch").join(save(ids, "class-ids"), "set_key", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
