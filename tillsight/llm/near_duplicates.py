@@ -110,26 +110,29 @@ def candidate_links(sets: DataFrame, percent: int, block: int) -> DataFrame:
     """(a, b): links between sets that share a band and are likely similar.
 
     Bands shared by the very same sets are read once. The sets of a common band are compared in
-    pairs of blocks of about ``block``, each in a task of its own.
+    pairs of blocks of about ``block``; a group handed to Python holds one such pair or many small bands.
     """
     banded = sets.select("set_key", F.explode("bands").alias("band")).distinct()
     members = F.sum(F.xxhash64("set_key").cast("decimal(38,0)"))
     shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.min("set_key").alias("low"), members.alias("members"))
               .filter("n > 1").groupBy("n", "low", "members").agg(F.min("band").alias("band")))
-    shared = save(shared.select("band", F.ceil(F.col("n") / block).cast("int").alias("n_blocks")), "bands")
+    shared = save(shared.select("band", "n", F.ceil(F.col("n") / block).cast("int").alias("n_blocks")), "bands")
+    cells = (shared.agg(F.sum(F.col("n") * F.col("n_blocks"))).first()[0] or 0) // block + 1
     sketches = sets.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     own_block = F.pmod(F.xxhash64("set_key"), "n_blocks").cast("int")
     placed = (banded.join(shared, "band").join(sketches, "set_key").withColumn("own", own_block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
               .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key", "n_shingles", "sketch"))
 
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(group["sketch"]), np.int16).reshape(len(group), -1)
-        keys = group["set_key"].to_numpy()
-        found = list(likely_links(group["n_shingles"].to_numpy(), sketches, percent))
-        return pd.DataFrame([(keys[a], keys[b]) for a, b in found], columns=["a", "b"])
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.frombuffer(b"".join(cell["sketch"]), np.int16).reshape(len(cell), -1)
+        keys, sizes = cell["set_key"].to_numpy(), cell["n_shingles"].to_numpy()
+        found = set()
+        for rows in cell.groupby(["band", "i", "j"]).indices.values():
+            found.update((keys[rows[a]], keys[rows[b]]) for a, b in likely_links(sizes[rows], sketches[rows], percent))
+        return pd.DataFrame(list(found), columns=["a", "b"])
 
-    return placed.groupBy("band", "i", "j").applyInPandas(link, "a binary, b binary")
+    return placed.groupBy(F.pmod(F.xxhash64("band", "i", "j"), F.lit(cells)).alias("cell")).applyInPandas(link, "a binary, b binary")
 
 
 def confirmed_links(members: list[bytes], sets: list[np.ndarray], percent: int) -> Iterator[tuple[bytes, bytes]]:
