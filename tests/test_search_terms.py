@@ -17,3 +17,9 @@ def test_same_as_single_searches(spark, data_dir):
         if term.strip():
             assert found.get(term.strip(), []) == [r.id for r in product_search(products, term).select("id").collect()], term
     assert set(found) <= {t.strip() for t in terms}
+
+
+def test_runs_of_characters_are_not_sent_whole_to_every_executor(spark, data_dir):
+    products = load(spark, os.path.join(data_dir, "odd"), "products")
+    found = search_terms(products, products.select(products.name.alias("term")))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
