@@ -40,6 +40,9 @@ def read_batches(spark: SparkSession, path: str, schema: str, where: Column | No
 
     ``schema`` names the written columns; ``batch_id`` is added. ``where`` may restrict partition
     columns. Of a store made by :func:`accept`, only the folders of ``parts`` are listed.
+
+    The chosen attempts, one short row per batch, go to every executor: dealt by batch instead, all
+    rows of a large batch would be read by one task.
     """
     full = f"{schema}, batch_id long, attempt string"
     folders = path if parts is None else os.path.join(path, f"part={{{','.join(map(str, parts))}}}")
@@ -52,7 +55,7 @@ def read_batches(spark: SparkSession, path: str, schema: str, where: Column | No
     if where is not None:
         df = df.filter(where)
     chosen = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def accept(batch: DataFrame, path: str, batch_id: int, keys: list[str], part: Column) -> tuple[DataFrame, DataFrame]:
