@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from tillsight.operators import chains
 from tillsight.operators.sessions import replay_logins
+from tillsight.session import settled
 from tillsight.sources import load
 from tillsight.sources.schemas import SCHEMAS
 
@@ -63,3 +65,18 @@ def test_crowded_role_without_quiet_hours(spark):
     make = lambda rows, name: spark.createDataFrame(rows + rows[:50], SCHEMAS[name])
     wanted = check([make(sessions, "staff_sessions"), make(audit, "audit_logs"), spark.createDataFrame(staff, SCHEMAS["staff"])])
     assert 100 < sum(ok for *_, ok in wanted.values()) < len(wanted) - 100
+
+
+def test_early_events_that_decide_all_later_ones(spark, monkeypatch):
+    """Nothing ends within 150 days, so each day hangs on all days before; passes must stay few."""
+    tables = []
+    monkeypatch.setattr(chains, "settled", lambda df: tables.append(1) or settled(df))
+    day, far = chains.DAY, 10**18
+
+    def count(live, at, kind, id_, until):
+        live.append([until])
+        return len(live) - 1
+
+    events = spark.range(150).selectExpr("'till' key", f"id * {day} at", "0 kind", "id", f"{far} until")
+    assert {r.id: r.answer for r in chains.chained(events, count).collect()} == {i: i for i in range(150)}
+    assert len(tables) < 20
