@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.fingerprints import combine, edit_fingerprints, fingerprints, packed
 from tillsight.llm.licenses import PHRASES, scan_licenses
-from tillsight.llm.lines import drop_repeated_lines, fingerprints, hashed_lines, repeated_runs
+from tillsight.llm.lines import drop_repeated_lines, hashed_lines, repeated_runs
+from tillsight.llm.lines import fingerprints as line_fingerprints
 from tillsight.llm.near_duplicates import candidate_links, near_duplicates, sketch_documents
 from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.packing import pack_documents
@@ -156,7 +157,7 @@ def test_matches_extend_from_fingerprints(spark):
     story = [f"sentence {i}" for i in range(40)]
     texts = ["\n".join(["head", *story, "tail"]), "\n".join(["other head", *story[3:33], "other tail"]), "\n".join(["third", *story[:3]])]
     hashed = hashed_lines(table(spark, texts))
-    assert fingerprints(hashed, 4).count() < 50
+    assert line_fingerprints(hashed, 4).count() < 50
     found = sorted(repeated_runs(hashed, 4).filter("doc_id = 1").select("n", "line").collect())
     assert found == [(i, i) for i in range(1, 31)]
 
@@ -210,6 +211,15 @@ def test_quality(spark):
     assert docs.limit(1).select(quality_score(F.col("text"), nothing)).first()[0] == 0.5
 
 
+def test_quality_is_learned_from_every_label(spark):
+    n = 20_500
+    docs = spark.range(n).selectExpr("id doc_id", "repeat(if(id % 2 = 0, 'some words ', 'SOLD! '), int(id % 7 + 1)) text")
+    model = learn_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2 = 0) quality"))
+    lengths = [np.log1p((i % 7 + 1) * (2 - i % 2)) for i in range(n)]
+    assert model.mean[12] == pytest.approx(np.mean(lengths), abs=1e-9)
+    assert docs.filter((quality_score(F.col("text"), model) >= 0.5) != (F.col("doc_id") % 2 == 0)).isEmpty()
+
+
 def test_fingerprints(spark):
     import pyarrow as pa
     a, b, both, turned = packed(fingerprints(pa.array(["one two three", "é four", "one two three\né four", "é four\n\none two three"]))).to_pylist()
