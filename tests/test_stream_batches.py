@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+
+from tillsight.streaming import live
 from tillsight.streaming.io import read_batches, write_batch
 
 
@@ -18,3 +21,16 @@ def test_rows_of_a_large_batch_are_not_dealt_by_batch(spark, scratch):
         assert sorted(r.id for r in rows.collect()) == list(range(1010))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("read, log, schema", [
+    (live.read_user_activity_sessions, "activity", live.ACTIVITY),
+])
+def test_results_of_a_large_batch_are_not_read_by_one_task(spark, scratch, read, log, schema):
+    write_batch(spark.createDataFrame([], schema), os.path.join(scratch, log), 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in read(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
