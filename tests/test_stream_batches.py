@@ -24,6 +24,7 @@ def test_rows_of_a_large_batch_are_not_dealt_by_batch(spark, scratch):
 
 
 @pytest.mark.parametrize("read, log, schema", [
+    (live.read_live_low_stock_alerts, "alert_log", live.ALERTS),
     (live.read_user_activity_sessions, "activity", live.ACTIVITY),
 ])
 def test_results_of_a_large_batch_are_not_read_by_one_task(spark, scratch, read, log, schema):
