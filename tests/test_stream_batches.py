@@ -1,6 +1,7 @@
 """Reading the log of a stream that took in many rows at once."""
 
 import os
+import re
 
 import pytest
 
@@ -35,3 +36,22 @@ def test_results_of_a_large_batch_are_not_read_by_one_task(spark, scratch, read,
         assert "SortMergeJoin" not in read(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_movements_of_a_busy_product_are_dealt_by_hour(spark, capsys):
+    movements = spark.sql("select id, 1L product_id, int(if(id % 2 = 0, 5, -5)) quantity, "
+                          "timestamp_seconds(id * 1200) created_at from range(12)")
+    sums = movements.selectExpr("product_id", "date_trunc('hour', created_at) hour", "bigint(quantity) units", "1L movements")
+    since = spark.sql("select 1L product_id, timestamp_seconds(3600) since, 0 minimum_stock")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        alerts = live.alerts_since(movements, sums, since)
+        capsys.readouterr()
+        alerts.explain("formatted")
+        dealt = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+        keys = [by for columns, by in dealt if "quantity#" in columns]
+        assert keys and all("hour#" in by for by in keys)
+        assert sorted((r.movement_id, r.balance) for r in alerts.collect()) == [(i, 0) for i in (3, 5, 7, 9, 11)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -226,6 +226,32 @@ ALERTS = ("movement_id long, product_id long, alert_at timestamp, balance long,
           "since timestamp")
 
 
+def alerts_since(movements: DataFrame, sums: DataFrame, since: DataFrame) -> DataFrame:
+    """Alerts of the products in ``since``, each from its hour ``since`` on.
+
+    ``sums`` holds every hour's units and number of movements. Movements meet their opening balance
+    by product and hour: dealt by product alone, those of a busy product would all go to one task.
+    """
+    by_hour = (Window.partitionBy("product_id", "minimum_stock").orderBy("hour")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    opening = (sums.join(since, "product_id").groupBy("product_id", "minimum_stock", "since", "hour")
+               .agg(F.sum("units").alias("units"), F.sum("movements").alias("movements"))
+               .select("product_id", "minimum_stock", "since", "hour",
+                       F.coalesce(F.sum("units").over(by_hour), F.lit(0)).alias("opening"),
+                       F.sum("movements").over(by_hour).isNull().alias("first_hour"))
+               .filter(F.col("hour") >= F.col("since")))
+    moved = (movements.select("id", "product_id", "quantity", "created_at", F.date_trunc("hour", "created_at").alias("hour"))
+             .join(opening, ["product_id", "hour"]))
+    in_hour = Window.partitionBy("product_id", "hour").orderBy("created_at", "id")
+    so_far = F.sum("quantity").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
+    balances = (moved.withColumn("balance", F.col("opening") + so_far)
+                .withColumn("first", F.col("first_hour") & (F.row_number().over(in_hour) == 1)))
+    low = F.col("balance") <= F.col("minimum_stock")
+    fell = F.col("first") | (F.col("balance") - F.col("quantity") > F.col("minimum_stock"))
+    return balances.filter(low & fell).select(
+        F.col("id").alias("movement_id"), "product_id", F.col("created_at").alias("alert_at"), "balance", "minimum_stock")
+
+
 def start_live_low_stock_alerts(spark, root, out_dir, trigger=None, max_files=None) -> StreamingQuery:
     """Alerts when a product's running balance falls to or below its minimum stock.
 
@@ -247,23 +273,9 @@ def start_live_low_stock_alerts(spark, root, out_dir, trigger=None, max_files=No
                                                         F.count("*").alias("movements")), sums, batch_id)
         since = (new.groupBy("product_id").agg(F.date_trunc("hour", F.min("created_at")).alias("since"))
                  .join(products, "product_id"))
-        by_hour = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-        opening = (read_batches(session, sums, HOUR_UNITS).join(since.select("product_id"), "product_id", "left_semi")
-                   .groupBy("product_id", "hour").agg(F.sum("units").alias("units"), F.sum("movements").alias("movements"))
-                   .select("product_id", "hour", F.coalesce(F.sum("units").over(by_hour), F.lit(0)).alias("opening"),
-                           F.sum("movements").over(by_hour).isNull().alias("first_hour")))
         earliest = new.agg(F.min("part")).first()[0]
-        moved = (read_batches(session, store, MOVEMENTS, F.col("part") >= F.lit(earliest))
-                 .select("id", "product_id", "quantity", "created_at", hour)
-                 .join(since, "product_id").filter(F.col("hour") >= F.col("since")).join(opening, ["product_id", "hour"]))
-        in_hour = Window.partitionBy("product_id", "hour").orderBy("created_at", "id")
-        so_far = F.sum("quantity").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
-        balances = (moved.withColumn("balance", F.col("opening") + so_far)
-                    .withColumn("first", F.col("first_hour") & (F.row_number().over(in_hour) == 1)))
-        low = F.col("balance") <= F.col("minimum_stock")
-        fell = F.col("first") | (F.col("balance") - F.col("quantity") > F.col("minimum_stock"))
-        alerts = balances.filter(low & fell).select(
-            F.col("id").alias("movement_id"), "product_id", F.col("created_at").alias("alert_at"), "balance", "minimum_stock")
+        alerts = alerts_since(read_batches(session, store, MOVEMENTS, F.col("part") >= F.lit(earliest)),
+                              read_batches(session, sums, HOUR_UNITS), since)
         write_batch(alerts.unionByName(since.select("product_id", "since"), allowMissingColumns=True), log, batch_id)
 
     return _start(rows, out_dir, "alerts", trigger, each)
