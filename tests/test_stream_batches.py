@@ -1,10 +1,12 @@
 """Reading the log of a stream that took in many rows at once."""
 
+import datetime as dt
 import os
 import re
 
 import pytest
 
+from tests.helpers import assert_same
 from tillsight.streaming import live
 from tillsight.streaming.io import read_batches, write_batch
 
@@ -55,3 +57,26 @@ def test_movements_of_a_busy_product_are_dealt_by_hour(spark, capsys):
         assert sorted((r.movement_id, r.balance) for r in alerts.collect()) == [(i, 0) for i in (3, 5, 7, 9, 11)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_top_sellers_are_ranked_before_they_are_laid_out_by_window(spark, scratch):
+    log = os.path.join(scratch, "rolling_units")
+    first = dt.datetime(2025, 3, 1)
+    # Products 1 to 3 by day: sold again after a gap, without a quantity, and in a later batch once more.
+    batches = [[(0, 1, 5), (40, 1, 2), (3, 2, None), (3, 3, 4), (None, 3, 9)], [(0, 1, 1), (20, 2, 7), (21, 3, -4)]]
+    for batch_id, rows in enumerate(batches):
+        days = [(None if day is None else first + dt.timedelta(day), product, units) for day, product, units in rows]
+        write_batch(spark.createDataFrame(days, live.DAY_UNITS), log, batch_id)
+    want = []
+    for start in range(-29, 41):
+        units = {}
+        for day, product, n in batches[0] + batches[1]:
+            if day is not None and start <= day < start + 30:
+                units.setdefault(product, []).append(n)
+        sums = {p: sum(n for n in ns if n is not None) if any(n is not None for n in ns) else None for p, ns in units.items()}
+        best = sorted(sums, key=lambda p: (sums[p] is None, -(sums[p] or 0), p))[:2]
+        want += [(first + dt.timedelta(start), first + dt.timedelta(start + 30), i, p, sums[p]) for i, p in enumerate(best, 1)]
+    got = live.read_live_rolling_top(spark, scratch, top=2)
+    assert_same(got.collect(), want)
+    # An Expand would copy every daily sum into its 30 windows.
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()

live_rolling_top: rank products before laying them out by window

Symptom: reading the top sellers of a long history spilled to disk; on 100 copies of the 0.1 tables 18.8 GB of rows were spilled from memory, 1,484 MB on disk.
Evidence: one stage copied each daily sum into its 30 windows and held the copies in a hash table: 62 MB of shuffled input, 1,325 MB in one task and 92 % of the spill.
Fix: units per window come from running sums per product; products are ranked per span of windows with equal units, and only the top of each span is laid out by window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1323 -> 564 s, shuffle 2.53 -> 1.59 GB, spill 1.26 -> 0.00 GB, read 0.53 -> 0.58 GB, longest task 60 -> 7 s, peak JVM execution memory of a task 918 -> 302 MB; at 6 GB of input CPU 6528 -> 1890 s, shuffle 17.02 -> 9.60 GB, spill 8.86 -> 0.02 GB, read 3.52 -> 3.52 GB, longest task 362 -> 31 s, peak JVM execution memory of a task 2080 -> 940 MB; with hot keys, at 1 GB of input CPU 1277 -> 472 s, shuffle 2.53 -> 1.15 GB, spill 0.92 -> 0.00 GB, read 0.56 -> 0.52 GB, longest task 56 -> 5 s, peak JVM execution memory of a task 927 -> 604 MB.

@@ -129,16 +129,33 @@ def start_live_rolling_top(spark, root, out_dir, trigger=None, max_files=None) -
 
 
 def read_live_rolling_top(spark: SparkSession, out_dir: str, top: int = 10) -> DataFrame:
-    """Top products of every 30-day window advancing by one UTC day."""
-    parts = read_batches(spark, os.path.join(out_dir, "rolling_units"), DAY_UNITS)
-    # Sum per day first: each day-product pair, not each line, is expanded into its 30 windows.
-    daily = parts.groupBy("day", "product_id").agg(F.sum("units").alias("units"))
-    units = (daily.groupBy(F.window("day", "30 days", "1 day"), "product_id").agg(F.sum("units").alias("units"))
-             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                     "product_id", "units"))
-    w = Window.partitionBy("window_start").orderBy(F.desc("units"), F.asc("product_id"))
-    return (units.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-            .select("window_start", "window_end", F.col("rank").cast("int"), "product_id", "units"))
+    """Top products of every 30-day window advancing by one UTC day.
+
+    A product's units stay the same from window to window until one gains or loses a day on which it
+    sold. Products are ranked first among those whose units hold for the same span of windows: who is
+    beaten there is beaten in each of them. Only the top of every span is then laid out by window.
+    """
+    sums = read_batches(spark, os.path.join(out_dir, "rolling_units"), DAY_UNITS).filter(F.col("day").isNotNull())
+    # A day joins the window that ends on it and leaves with the one that starts after it. Dealt by product
+    # before that, each sum is sent once.
+    changes = sums.repartition("product_id").withColumn("change", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumn(
+        "start", F.when(F.col("change") == 1, F.date_sub("day", 29)).otherwise(F.date_add("day", 1)))
+    so_far = Window.partitionBy("product_id").orderBy("start")
+    known = F.sum(F.when(F.col("units").isNotNull(), F.col("change"))).over(so_far)
+    spans = (changes.select("product_id", "start", F.lead("start").over(so_far).alias("until"),
+                            F.sum("change").over(so_far).alias("days"),
+                            F.when(known > 0, F.sum(F.col("change") * F.col("units")).over(so_far)).alias("units"))
+             .filter((F.col("days") > 0) & (F.col("start") < F.col("until"))))
+
+    def best(rows: DataFrame, *by: str) -> DataFrame:
+        ranked = Window.partitionBy(*by).orderBy(F.desc("units"), F.asc("product_id"))
+        return rows.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= top)
+
+    windows = best(spans, "start", "until").select(
+        F.explode(F.sequence("start", F.date_sub("until", 1))).alias("first_day"), "product_id", "units")
+    return best(windows, "first_day").select(
+        F.col("first_day").cast("timestamp").alias("window_start"),
+        F.date_add("first_day", 30).cast("timestamp").alias("window_end"), F.col("rank").cast("int"), "product_id", "units")
 
 
 # ---------------------------------------------------------------- stock on hand
