@@ -35,6 +35,26 @@ def test_ingest_counts_and_rerun(spark, small, scratch):
             assert "broken_rules" in q.columns and q.count() == row.rows_quarantined
 
 
+def test_rows_of_a_day_stay_together_while_copies_are_counted(spark):
+    # 3,000 rows over 30 days, every tenth of them twice; one row has neither id nor time and comes three times.
+    plain = spark.sql("select id, timestamp_seconds(id * 864) created_at, if(id % 7 = 0, null, 'a') name from range(3000)")
+    empty = spark.sql("select cast(null as long) id, cast(null as timestamp) created_at, cast(null as string) name from range(3)")
+    raw = plain.unionByName(plain.filter("id % 10 = 0")).unionByName(empty).repartition(5)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = jobs.counted_rows(raw, "created_at").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {r.id: r["_copies"] for r in got} == {i: 2 if i % 10 == 0 else 1 for i in range(3000)} | {None: 3}
+    assert len(got) == 3001
+    tasks = len({r.task for r in got})
+    # Each task has a stretch of days, so only days at its borders are in two.
+    assert tasks > 1 and len({(r.created_at and r.created_at.date(), r.task) for r in got}) <= 31 + tasks - 1
+    assert [tuple(r) for r in jobs.counted_rows(raw.select("id").filter("id < 2"), None).orderBy("id").collect()] == [(0, 2), (1, 1)]
+
+
 def rows(spark, out_dir, name):
     return read_changes(spark, out_dir, name).collect()
 

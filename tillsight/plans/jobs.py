ingest_pos_tables: deal out the rows of a table once, by time

Symptom: the job shuffled 3.6 times the size of its tables; on 10 copies of the 0.1 tables 365 MB were written and 365 MB read.
Evidence: every table went through two shuffles of whole rows, one to find copies and one to bring the rows of a day together for writing.
Fix: rows are dealt out by ranges of time and id. Copies meet there, counted in one sorted pass, and the rows of a day are already together, so they are written as they are.
Effect: at 1 GB of input CPU 1121 -> 934 s, shuffle 3.80 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.85 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 3428 -> 3025 s, shuffle 22.97 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 11.12 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 873 -> 1013 s, shuffle 3.82 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.84 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -16,7 +16,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.params import instant, ts
@@ -52,6 +52,19 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
         raise ValueError(f"{name}: schema differs from the declared one: {diff}")
 
 
+def counted_rows(raw: DataFrame, time: str | None) -> DataFrame:
+    """Distinct whole rows with the number of copies of each in ``_copies``.
+
+    Rows are dealt out once, by their ``time``: so copies meet, and the rows of a day are in few tasks,
+    ready to be written by day. A day with many rows is still shared by several tasks.
+    """
+    dealt = raw.repartitionByRange(time, "id") if time else raw
+    copies = Window.partitionBy(*raw.columns).orderBy("id")
+    # The last copy stands for all.
+    return (dealt.select("*", F.row_number().over(copies).alias("_copies"), F.lead(F.lit(1)).over(copies).alias("_next"))
+            .filter(F.col("_next").isNull()).drop("_next"))
+
+
 def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str, parallel_tables: int = 4) -> DataFrame:
     """Load the nine shop extracts, drop whole-row repeats, quarantine rule breakers, write
     clean tables partitioned by the UTC date of their main time column."""
@@ -61,16 +74,17 @@ def ingest_pos_tables(spark: SparkSession, root: str, out_dir: str, parallel_tab
         path = table_path(root, name)
         check_schema(spark, path, name)
         raw = load(spark, root, name)
+        time = TIME_COLUMNS[name]
         # One pass: distinct whole rows with the number of copies of each, and the rules they break.
-        rows = (raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+        rows = (counted_rows(raw, time)
                 .withColumn("_rules", broken_rules(raw, name)).checkpoint(eager=True))
         summary = rows.agg(F.sum("_copies").alias("n"), F.count("*").alias("d"),
                            F.count_if(F.size("_rules") > 0).alias("q")).first()
-        clean, part = with_day(rows.filter(F.size("_rules") == 0).drop("_rules", "_copies"), TIME_COLUMNS[name])
-        write_run(clean, table_dir(out_dir, name), run_id, part)
+        clean, part = with_day(rows.filter(F.size("_rules") == 0).drop("_rules", "_copies"), time)
+        write_run(clean, table_dir(out_dir, name), run_id, part, together=True)
         bad = rows.filter(F.size("_rules") > 0).drop("_copies").withColumnRenamed("_rules", "broken_rules")
-        bad, part_q = with_day(bad, TIME_COLUMNS[name])
-        write_run(bad, table_dir(out_dir, f"quarantine/{name}"), run_id, part_q)
+        bad, part_q = with_day(bad, time)
+        write_run(bad, table_dir(out_dir, f"quarantine/{name}"), run_id, part_q, together=True)
         n, d, q = int(summary["n"] or 0), int(summary["d"]), int(summary["q"])
         return (name, n, n - d, q, d - q)
 

@@ -26,21 +26,23 @@ def new_run_id() -> str:
 
 
 def write_run(df: DataFrame, path: str, run_id: str, partition_by: list[str] | None = None,
-              fixed: dict[str, str] | None = None) -> None:
+              fixed: dict[str, str] | None = None, together: bool = False) -> None:
     """Write ``df`` as run ``run_id`` of the table at ``path``, touching nothing existing.
 
     ``fixed`` names constant partition values (a batch, an instant) that come before the run in
     the folder layout: ``path/batch=<b>/run=<id>/``. The run folder is new, so the write never
     replaces files, and an empty result still leaves a file carrying the schema. Rows are
     rebalanced on ``partition_by`` first: adaptive execution then sizes the write tasks from the
-    data, so each output partition gets a few well-sized files instead of one per task.
+    data, so each output partition gets a few well-sized files instead of one per task. With
+    ``together`` the rows of each output partition are in few tasks already and are written as they are.
     """
     target = path
     for key, value in (fixed or {}).items():
         target = os.path.join(target, f"{key}={value}")
     target = os.path.join(target, f"{RUN}={run_id}")
     if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+        rows = df if together else df.hint("rebalance", *partition_by)
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     else:
         df.write.mode("errorifexists").parquet(target)
 
