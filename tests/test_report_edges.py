@@ -1,10 +1,13 @@
 """Edge cases of the reports on a few built rows."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
+from tests.helpers import assert_same
+from tillsight.operators import ledger
 from tillsight.operators import sales_reports as sr
 from tillsight.operators.sessions import expire_sessions
 from tillsight.sources.schemas import SCHEMAS
@@ -66,3 +69,18 @@ def test_empty_tables_give_zeros(make):
     none = {n: make(n, []) for n in ("products", "receipts", "staff_sessions", "staff")}
     row = sr.admin_summary(none["products"], none["receipts"], none["staff_sessions"], none["staff"], AS_OF).collect()
     assert len(row) == 1 and set(row[0]) == {0}
+
+
+def test_stockout_periods_work_out_balances_once(spark, scratch):
+    hours = lambda n: None if n is None else MIDNIGHT + dt.timedelta(hours=n)
+    moves = [(1, 1, 5, 0), (2, 1, -5, 1), (2, 1, -5, 1), (3, 1, None, 2), (4, 1, -2, 30), (5, 1, 4, 31), (6, 1, -2, 32),
+             (7, None, -1, 0), (8, None, 3, 5), (9, 0, -1, 0), (10, 0, 1, 40), (11, 2, 3, None), (12, 2, -3, 1)]
+    path = os.path.join(scratch, "movements")
+    spark.createDataFrame([(i, p, q, hours(h)) for i, p, q, h in moves],
+                          "id long, product_id long, quantity int, created_at timestamp").write.parquet(path)
+    periods = ledger.stockout_periods(spark.read.parquet(path))
+    # A movement without a time counts first. Movements without a product have a period that nothing ends.
+    assert_same(periods.collect(), [(1, hours(1), hours(31), -2), (1, hours(32), None, 0), (2, hours(1), None, 0),
+                                    (0, hours(0), None, -1), (None, hours(0), None, -1)])
+    # Periods come from the stored rows of low stock, not from all movements once more.
+    assert not [f for f in periods.inputFiles() if path in f]

stockout_periods: work out stock balances once

Symptom: the query shuffled many times what it reads; on 10 copies of the 0.1 tables 345 MB were written and 414 MB read for 0.02 GB of movements.
Evidence: the plan worked out the balances of all movements four times, for the start and the end of periods and for numbering each, and dealt out all rows anew for every join with their opening balance.
Fix: balances are worked out once, and only movements during or at the end of a stockout are stored and numbered. One grouping gives both ends of a period. Running sums join by plain equality where a key has no nulls, which leaves the rows where they are.
Effect: at 1 GB of input CPU 616 -> 290 s, shuffle 3.70 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2566 -> 1031 s, shuffle 22.44 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 1.62 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 501 -> 363 s, shuffle 3.52 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.30 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.running import hour_bucket, running
+from tillsight.session import settled
 
 
 def unique_movements(movements: DataFrame) -> DataFrame:
@@ -118,20 +119,26 @@ def stockout_periods(movements: DataFrame) -> DataFrame:
     Rows at or below zero form runs; a run starts where the balance falls from above zero (or
     at the first movement) and ends at the next movement that lifts it above zero.
     """
-    m = unique_movements(movements.select("id", "product_id", "quantity", "created_at")) \
-        .withColumn("_one", F.lit(1))
-    keys, order, bucket = ["product_id"], ["created_at", "id"], hour_bucket("created_at")
+    m = unique_movements(movements.select("id", "product_id", "quantity", "created_at"))
+    # Keys without nulls: rows then stay in the task of their product and hour for every step of a running sum.
+    m = m.select("id", "quantity", "created_at", F.coalesce("product_id", F.lit(0)).alias("_product"),
+                 F.col("product_id").isNull().alias("_none"), F.lit(1).alias("_one"))
+    keys, order, bucket = ["_product", "_none"], ["created_at", "id"], hour_bucket("created_at")
     led = running(m, keys, order, ["quantity", "_one"], ["bal", "_nth"], bucket)
     before = F.col("bal") - F.col("quantity")
     low = F.col("bal") <= 0
     led = led.withColumn("_start", (low & ((F.col("_nth") == 1) | (before > 0))).cast("int")) \
-        .withColumn("_end", ((F.col("bal") > 0) & (before <= 0) & (F.col("_nth") > 1)).cast("int"))
+        .withColumn("_end", (F.col("bal") > 0) & (before <= 0) & (F.col("_nth") > 1))
+    # Only rows in or at the end of a run are numbered; stored, so that the balances are worked out once.
+    led = settled(led.filter(low | F.col("_end")).select(*keys, *order, "bal", "_start"))
     led = running(led, keys, order, "_start", "_run", bucket)
-    runs = (led.filter(low).groupBy("product_id", "_run")
-            .agg(F.min("created_at").alias("start_at"), F.min("bal").cast("bigint").alias("lowest_balance")))
-    ends = led.filter(F.col("_end") == 1).select("product_id", "_run", F.col("created_at").alias("end_at"))
-    return runs.join(ends, ["product_id", "_run"], "left").select(
-        "product_id", "start_at", "end_at", "lowest_balance")
+    runs = led.groupBy(*keys, "_run").agg(
+        F.min(F.when(low, F.col("created_at"))).alias("start_at"), F.min(F.when(~low, F.col("created_at"))).alias("end_at"),
+        F.min(F.when(low, F.col("bal"))).cast("bigint").alias("lowest_balance"))
+    # Movements without a product are no product's stock, so nothing ends their periods.
+    return runs.filter(F.col("start_at").isNotNull()).select(
+        F.when(~F.col("_none"), F.col("_product")).alias("product_id"), "start_at",
+        F.when(~F.col("_none"), F.col("end_at")).alias("end_at"), "lowest_balance")
 
 
 def stock_discrepancies(movements: DataFrame, products: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], value: str | list[
     renamed = [f"_k{i}" for i in range(len(keys))]
     offsets = totals.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(b).alias("_ob"),
                             *[agg(f"_bt{i}").over(w_prev).alias(f"_off{i}") for i in range(len(values))])
-    cond = [inside[k].eqNullSafe(offsets[r]) for k, r in zip(keys, renamed)] + [inside[b] == offsets["_ob"]]
+    # Plain equality where a key can't be null: the join then takes the rows as the window has dealt them out.
+    cond = [inside[k].eqNullSafe(offsets[r]) if d.schema[k].nullable else inside[k] == offsets[r]
+            for k, r in zip(keys, renamed)] + [inside[b] == offsets["_ob"]]
     joined = inside.join(offsets, cond).drop(*renamed, "_ob")
     exprs = []
     for i, o in enumerate(outs):
